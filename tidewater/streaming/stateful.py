@@ -1,0 +1,205 @@
+"""Per-key state across micro-batches for one-output-per-input operators.
+
+Spark's streaming aggregations emit once per key and micro-batch, and its
+analytic windows are not available on streams.  The operators here emit
+one output per input instead, with ``applyInPandasWithState`` in append
+mode: for each key with new rows in a micro-batch, a function gets the
+key's rows (as pandas batches) and its state, sorts the rows by their order
+columns, folds them onto the state, yields the outputs and saves the new
+state.  State is part of the query checkpoint, so a restart resumes
+exactly where the last committed micro-batch ended.
+
+Results equal the batch operators whenever micro-batches arrive in order,
+which holds for a file or Kafka source read in order.  A key's rows of one
+micro-batch are handled by one task, so the trigger's batch size bounds
+that work (``maxFilesPerTrigger`` / ``maxOffsetsPerTrigger``).
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+
+_INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
+
+
+def _scalar(v, dtype: T.DataType):
+    """A pandas cell as a plain Python value of the column's Spark type."""
+    if v is None or pd.isna(v):
+        return None
+    if isinstance(dtype, _INTEGRAL):
+        return int(v)
+    return v.item() if hasattr(v, "item") else v
+
+
+def _constant(v, n: int, dtype: T.DataType) -> pd.Series:
+    if isinstance(dtype, _INTEGRAL):
+        return pd.Series(pd.array([v] * n, dtype="Int64"))
+    return pd.Series([v] * n, dtype="object")
+
+
+def _rows(pdfs: Iterator[pd.DataFrame], order: Sequence[str]) -> pd.DataFrame:
+    frame = pd.concat(list(pdfs), ignore_index=True)
+    return frame.sort_values(list(order), kind="stable").reset_index(drop=True)
+
+
+def running_sum_stream(
+    stream: DataFrame,
+    key: str,
+    order: Sequence[str],
+    value: str,
+    carry_first: Sequence[str] = (),
+    out: Sequence[str] = (),
+) -> DataFrame:
+    """Running bigint sum of ``value`` per ``key``, one output per input.
+
+    Output columns: ``out`` (default: order columns), ``key``, the
+    ``carry_first`` columns of the key's first row, and ``value`` (null
+    while all values so far are null).  Rows with a null key are dropped.
+    """
+    order = list(order)
+    carry_first = list(carry_first)
+    out = list(out) or order
+    schema = stream.schema
+    keyed = stream.filter(stream[key].isNotNull()).select(
+        *dict.fromkeys([*out, *order, key, *carry_first, value])
+    )
+    out_fields = [schema[c] for c in out] + [T.StructField(key, T.StringType())]
+    out_fields += [T.StructField(c, schema[c].dataType) for c in carry_first]
+    out_fields += [T.StructField(value, T.LongType())]
+    out_schema = T.StructType(out_fields)
+    state_schema = T.StructType(
+        [T.StructField("total", T.LongType()), T.StructField("seen", T.LongType())]
+        + [T.StructField(f"first_{c}", schema[c].dataType) for c in carry_first]
+    )
+
+    def fold(key_value: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        rows = _rows(pdfs, order)
+        if state.exists:
+            total, seen, *firsts = state.get
+        else:
+            total, seen = 0, 0
+            firsts = [_scalar(rows[c].iloc[0], schema[c].dataType) for c in carry_first]
+        vals = rows[value]
+        nonnull = vals.notna().to_numpy()
+        seen_run = seen + np.cumsum(nonnull)
+        sum_run = total + np.cumsum(np.where(nonnull, vals.fillna(0).to_numpy(dtype="int64"), 0))
+        result = pd.array(sum_run, dtype="Int64")
+        result[seen_run == 0] = pd.NA
+        frame = {c: rows[c] for c in out}
+        frame[key] = key_value[0]
+        for c, f in zip(carry_first, firsts):
+            frame[c] = _constant(f, len(rows), schema[c].dataType)
+        frame[value] = result
+        state.update((int(sum_run[-1]), int(seen_run[-1]), *firsts))
+        yield pd.DataFrame(frame)[[f.name for f in out_fields]]
+
+    return keyed.groupBy(key).applyInPandasWithState(
+        fold, out_schema, state_schema, "append", GroupStateTimeout.NoTimeout
+    )
+
+
+def running_count_stream(stream: DataFrame, key: str, name: str = "cnt") -> DataFrame:
+    """At every occurrence of a key, its count so far: ``key``, ``name``.
+
+    Only the number of a key's new rows matters, so the function never
+    gathers the rows themselves.
+    """
+    out_schema = T.StructType(
+        [T.StructField(key, stream.schema[key].dataType), T.StructField(name, T.LongType())]
+    )
+    state_schema = T.StructType([T.StructField("count", T.LongType())])
+
+    def count(key_value: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        seen = state.get[0] if state.exists else 0
+        for pdf in pdfs:
+            n = len(pdf)
+            if n == 0:
+                continue
+            yield pd.DataFrame(
+                {key: [key_value[0]] * n, name: np.arange(seen + 1, seen + n + 1, dtype="int64")}
+            )
+            seen += n
+        state.update((seen,))
+
+    return stream.select(key).groupBy(key).applyInPandasWithState(
+        count, out_schema, state_schema, "append", GroupStateTimeout.NoTimeout
+    )
+
+
+def count_windows_stream(
+    stream: DataFrame, key: str, order: str, size: int, value: str = "vc"
+) -> DataFrame:
+    """Tumbling count windows of ``size`` rows per key, across micro-batches.
+
+    The state keeps the number of fired windows and the (at most
+    ``size - 1``) pending rows.  Output: key, window_no, first_seq,
+    last_seq, vc_sum (bigint, null if all values are null).
+    """
+    out_schema = T.StructType(
+        [
+            T.StructField(key, T.StringType()),
+            T.StructField("window_no", T.LongType()),
+            T.StructField("first_seq", T.LongType()),
+            T.StructField("last_seq", T.LongType()),
+            T.StructField("vc_sum", T.LongType()),
+        ]
+    )
+    state_schema = T.StructType(
+        [
+            T.StructField("fired", T.LongType()),
+            T.StructField("pending_order", T.ArrayType(T.LongType())),
+            T.StructField("pending_value", T.ArrayType(T.LongType())),
+        ]
+    )
+    keyed = stream.filter(stream[key].isNotNull()).select(key, order, value)
+
+    def fire(key_value: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        rows = _rows(pdfs, [order])
+        if state.exists:
+            fired, p_order, p_value = state.get
+        else:
+            fired, p_order, p_value = 0, [], []
+        orders = np.concatenate(
+            [np.asarray(p_order, dtype="int64"), rows[order].to_numpy(dtype="int64")]
+        )
+        values = pd.array(
+            [None if v is None else int(v) for v in p_value]
+            + [None if pd.isna(v) else int(v) for v in rows[value]],
+            dtype="Int64",
+        )
+        full = len(orders) // size
+        rest = full * size
+        state.update(
+            (
+                fired + full,
+                orders[rest:].tolist(),
+                [None if pd.isna(v) else int(v) for v in values[rest:]],
+            )
+        )
+        if full == 0:
+            return
+        grid = orders[:rest].reshape(full, size)
+        present = (~values[:rest].isna()).reshape(full, size)
+        filled = values[:rest].fillna(0).to_numpy(dtype="int64").reshape(full, size)
+        sums = pd.array(filled.sum(axis=1), dtype="Int64")
+        sums[~present.any(axis=1)] = pd.NA
+        yield pd.DataFrame(
+            {
+                key: [key_value[0]] * full,
+                "window_no": np.arange(fired + 1, fired + full + 1, dtype="int64"),
+                "first_seq": grid[:, 0],
+                "last_seq": grid[:, -1],
+                "vc_sum": sums,
+            }
+        )
+
+    return keyed.groupBy(key).applyInPandasWithState(
+        fire, out_schema, state_schema, "append", GroupStateTimeout.NoTimeout
+    )
