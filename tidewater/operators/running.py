@@ -172,8 +172,10 @@ def keyed_running(
         else:
             result = F.least(carry, inner_v)
         joined = joined.withColumn(name, result)
-    helper = [c for c in joined.columns if c.startswith("__")]
-    return joined.drop(*helper)
+    own = {_BUCKET, "__cb", *[f"__ck{i}" for i in range(len(keys))]}
+    for v in vals.values():
+        own |= {v, f"__in_{v}", f"__carry_{v}"}
+    return joined.drop(*[c for c in joined.columns if c in own])
 
 
 def keyed_row_number(

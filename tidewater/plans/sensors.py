@@ -46,6 +46,8 @@ SENSOR_BAD_LINES_SQL = f"""
 SELECT line_id, value FROM ({PARSED_LINES_SQL}) WHERE NOT valid
 """
 
+SENSOR_READINGS_SQL = f"SELECT id, ts, vc FROM ({PARSED_LINES_SQL}) WHERE valid"
+
 SIDE_OUTPUT_ROUTING_SQL = f"""
 SELECT line_id,
        CASE WHEN id = 's1' THEN 's1' WHEN id = 's2' THEN 's2' ELSE 'main' END AS route,

@@ -193,3 +193,30 @@ def keyed_stream_join_streaming(spark: SparkSession, data_dir: str) -> DataFrame
     pairs = join_sides(left, right)
     spark, out = _run_to_files(pairs, "stream-join")
     return _read_sink(spark, out, pairs.schema)
+
+
+def live_clock_window_counts_job(
+    lines: DataFrame, updates: str, checkpoint: str, size: str = "5 seconds", trigger: str | None = "1 second"
+) -> StreamingQuery:
+    """Per sensor tumbling windows of the wall clock as lines reach the job.
+
+    Each valid reading is stamped with the time its micro-batch runs
+    (``current_timestamp()``), so all readings of one micro-batch share an
+    arrival time and event time plays no part.  Windows are counted in
+    update mode; each micro-batch writes the windows it changed to
+    ``updates/batch=<b>`` (replaced on replay), and the newest version of
+    each window is the result (:func:`latest_window_counts`).
+    """
+    readings = valid_readings(parse_sensor_lines(lines)).withColumn("arrival", F.current_timestamp())
+    counts = windowed(readings, ["id"], F.col("arrival"), size, count_and_sum())
+    return start_for_each_batch(
+        counts, lambda b, i: write_batch_folder(b, updates, i), checkpoint, mode="update", trigger=trigger
+    )
+
+
+def live_clock_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Wall-clock windows of 5 s per sensor over the lines as they stream in."""
+    folder = run_folder(spark, "live-clock")
+    lines = stream_table(spark, data_dir, "sensor_lines", max_files_per_trigger=1)
+    drain(live_clock_window_counts_job(lines, f"{folder}/updates", f"{folder}/checkpoint", trigger=None))
+    return latest_window_counts(spark, f"{folder}/updates")

@@ -52,8 +52,9 @@ def hour_bucket(ts: Column | str, zone: str = "UTC") -> Column:
 def write_text_buckets(df: DataFrame, path: str, bucket: str = "bucket", line: str = "value") -> str:
     """Write ``line`` as text, one folder per value of ``bucket``.
 
-    Rows of one bucket are gathered in one task (plus a spread factor for
-    large buckets), so each folder holds few files.
+    Rows are not shuffled by bucket: every task writes its own rows of each
+    bucket, so a busy hour is written by many tasks in parallel rather than
+    funnelled through one.
     """
     out = df.select(line, bucket)
     out.write.mode("errorifexists").partitionBy(bucket).text(path)
@@ -84,15 +85,11 @@ def roll_groups(
     """
     sized = df.withColumn("__bytes", F.octet_length(F.col(line)) + F.lit(1))
     totals = keyed_running(
-        sized.withColumn("__one", F.lit(1)),
-        ["__one"],
-        order,
-        {"__upto": ("sum", F.col("__bytes"))},
-        n_buckets=n_buckets,
+        sized, [], order, {"__upto": ("sum", F.col("__bytes"))}, n_buckets=n_buckets
     )
     return totals.withColumn(
         "roll", F.floor((F.col("__upto") - F.col("__bytes")) / F.lit(max_bytes)).cast("long")
-    ).drop("__bytes", "__upto", "__one")
+    ).drop("__bytes", "__upto")
 
 
 def write_rolling_text(
