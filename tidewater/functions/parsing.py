@@ -3,7 +3,9 @@
 A sensor line is ``<id>,<ts>,<vc>``.  The rules follow Java's
 ``String.split(",")`` followed by ``Long.parseLong``/``Integer.parseInt``:
 
-* the line is split at every comma and trailing empty fields are dropped;
+* the line is split at every comma and trailing empty fields are dropped
+  (only the first three fields matter, so :func:`sensor_field_texts`
+  splits into at most four);
 * at least three fields must remain; the first (possibly empty) is the id,
   kept exactly; fields after the third are ignored;
 * ts is an optional sign and ASCII digits within signed 64 bits, vc the
@@ -42,14 +44,23 @@ def strict_int(text: Column | str) -> Column:
     return F.when(t.rlike(SIGNED_DIGITS), t.try_cast("int"))
 
 
+def sensor_field_texts(line: Column | str) -> Column:
+    """The line split into at most four comma fields.
+
+    Java drops only *trailing* empty fields, so the first three fields of a
+    line are the same whether or not the rest is split further: splitting
+    into ``id``, ``ts``, ``vc`` and "the rest" needs no trailing-comma pass.
+    """
+    return F.split(_col(line), ",", 4)
+
+
 def sensor_fields(line: Column | str) -> Column:
     """Parse an ``id,ts,vc`` line into ``struct<valid, id, ts, vc>``.
 
     ``valid`` is never null; ``id``, ``ts`` and ``vc`` are null when the
     line is invalid.
     """
-    text = _col(line)
-    fields = F.split(F.regexp_replace(text, r",+\z", ""), ",", -1)
+    fields = sensor_field_texts(line)
     ts = strict_long(F.get(fields, 1))
     vc = strict_int(F.get(fields, 2))
     valid = F.coalesce(
@@ -61,4 +72,3 @@ def sensor_fields(line: Column | str) -> Column:
         F.when(valid, ts).alias("ts"),
         F.when(valid, vc).alias("vc"),
     )
-

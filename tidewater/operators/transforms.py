@@ -12,9 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.functions.parsing import sensor_fields, strict_int
-
-_PARSED = "__parsed"
+from tidewater.functions.parsing import sensor_field_texts, strict_int, strict_long
 
 
 def parse_sensor_lines(df: DataFrame, line: str = "value") -> DataFrame:
@@ -22,14 +20,27 @@ def parse_sensor_lines(df: DataFrame, line: str = "value") -> DataFrame:
 
     Every input row stays, so one pass can feed both the readings
     (:func:`valid_readings`) and the quarantine (:func:`malformed_lines`).
+    The split and the two number checks are separate projection steps, so
+    each runs once per row rather than once per output column.
     """
-    parsed = df.withColumn(_PARSED, sensor_fields(F.col(line)))
-    return parsed.select(
-        *[c for c in df.columns if c not in ("valid", "id", "ts", "vc")],
-        F.col(f"{_PARSED}.valid").alias("valid"),
-        F.col(f"{_PARSED}.id").alias("id"),
-        F.col(f"{_PARSED}.ts").alias("ts"),
-        F.col(f"{_PARSED}.vc").alias("vc"),
+    keep = [c for c in df.columns if c not in ("valid", "id", "ts", "vc")]
+    fields = df.select(*keep, sensor_field_texts(F.col(line)).alias("__fields"))
+    numbers = fields.select(
+        *keep,
+        F.get(F.col("__fields"), 0).alias("__id"),
+        strict_long(F.get(F.col("__fields"), 1)).alias("__ts"),
+        strict_int(F.get(F.col("__fields"), 2)).alias("__vc"),
+        (F.size(F.col("__fields")) >= 3).alias("__three"),
+    )
+    valid = F.coalesce(
+        F.col("__three") & F.col("__ts").isNotNull() & F.col("__vc").isNotNull(), F.lit(False)
+    )
+    return numbers.select(
+        *keep,
+        valid.alias("valid"),
+        F.when(valid, F.col("__id")).alias("id"),
+        F.when(valid, F.col("__ts")).alias("ts"),
+        F.when(valid, F.col("__vc")).alias("vc"),
     )
 
 

@@ -9,9 +9,20 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """The table ``name`` stored as ``<base_dir>/<name>.parquet``."""
-    return spark.read.parquet(table_path(base_dir, name))
+def read_table(spark: SparkSession, base_dir: str, name: str, spread: bool = True) -> DataFrame:
+    """The table ``name`` stored as ``<base_dir>/<name>.parquet``.
+
+    A large table scans as many partitions as it has file splits.  A table
+    that scans as fewer partitions than the cluster has cores (one small
+    file) is dealt round-robin over the cores first, so the work after the
+    scan is not confined to one task; with ``spread=False`` it is read as is.
+    """
+    df = spark.read.parquet(table_path(base_dir, name))
+    if spread:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df
 
 
 def stream_table(
