@@ -76,7 +76,7 @@ FROM sensor_readings WHERE id IS NOT NULL
 """
 
 FINAL_SUM_SQL = """
-SELECT id, arg_min(ts, seq) AS ts, CAST(sum(vc) AS BIGINT) AS vc
+SELECT id, first(ts ORDER BY seq) AS ts, CAST(sum(vc) AS BIGINT) AS vc
 FROM sensor_readings WHERE id IS NOT NULL GROUP BY id
 """
 
