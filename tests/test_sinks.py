@@ -83,3 +83,9 @@ def test_custom_sink_opens_and_closes_once_per_task(spark, tmp_path):
 
     write_with_sink(spark.range(0, 10).repartition(4).filter(F.col("id") < 0), Marking())
     assert sorted(p.name for p in marks.iterdir()) == sorted([f"open-{i}" for i in range(4)] + [f"close-{i}" for i in range(4)])
+
+
+def test_generated_records_start_at_zero(spark):
+    from tidewater.sources.generate import generate
+
+    assert [r.value for r in generate(spark, 10).collect()] == [f"Number:{i}" for i in range(10)]

@@ -51,9 +51,9 @@ def range_bucket(df: DataFrame, order_value: Column, n_buckets: int) -> Column:
     """
     lo, hi = df.agg(F.min(order_value), F.max(order_value)).first()
     if lo is None:
-        return F.lit(0)
+        return F.lit(0).cast("long")
     width = max(1.0, (float(hi) - float(lo) + 1.0) / n_buckets)
-    return F.floor((order_value - F.lit(lo)).cast("double") / F.lit(width))
+    return F.floor((order_value - F.lit(lo)).cast("double") / F.lit(width)).cast("long")
 
 
 def keyed_running(

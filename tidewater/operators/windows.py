@@ -14,10 +14,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewater.operators.running import keyed_running
+from tidewater.operators.running import default_buckets, keyed_running, range_bucket
 
 READING = ("id", "ts", "vc")
 
@@ -53,21 +53,100 @@ def windowed(
     )
 
 
-def sessions(df: DataFrame, keys: Sequence[str], time: Column, gap: str, aggs: Sequence[Column]) -> DataFrame:
+def sessions(
+    df: DataFrame,
+    keys: Sequence[str],
+    time: Column,
+    gap: str,
+    aggs: Sequence[Column],
+    order: Sequence[str] = (),
+) -> DataFrame:
     """Per-key sessions of ``time``: a gap longer than ``gap`` starts a new one.
 
     Each row opens ``[time, time + gap)``; overlapping or touching
     intervals merge.  Output: keys, ``session_start`` (first time),
     ``session_end`` (last time + gap) and the ``aggs``.
+
+    Spark's ``session_window`` merges sessions after shuffling every row of
+    a key to one task; that suits a stream's micro-batches, and is what this
+    uses on streaming input.  On a table, :func:`gap_sessions` does the same
+    without gathering a key.
     """
-    grouped = df.groupBy(*keys, F.session_window(time, gap).alias("__s")).agg(*aggs)
-    rest = [c for c in grouped.columns if c not in (*keys, "__s")]
-    return grouped.select(
-        *keys,
-        F.col("__s.start").alias("session_start"),
-        F.col("__s.end").alias("session_end"),
-        *rest,
+    if df.isStreaming:
+        grouped = df.groupBy(*keys, F.session_window(time, gap).alias("__s")).agg(*aggs)
+        rest = [c for c in grouped.columns if c not in (*keys, "__s")]
+        return grouped.select(
+            *keys,
+            F.col("__s.start").alias("session_start"),
+            F.col("__s.end").alias("session_end"),
+            *rest,
+        )
+    return gap_sessions(df, keys, time, gap, aggs, order)
+
+
+def gap_sessions(
+    df: DataFrame,
+    keys: Sequence[str],
+    time: Column,
+    gap: str,
+    aggs: Sequence[Column],
+    order: Sequence[str] = (),
+    n_buckets: int | None = None,
+) -> DataFrame:
+    """Sessions of a table, numbered without gathering a key in one task.
+
+    A row starts a new session when the previous time of its key is more
+    than ``gap`` before it (or there is none); the running count of starts
+    numbers the sessions, and each session is then a grouped aggregate.
+
+    The time order is cut into ranges (as in
+    :func:`tidewater.operators.running.keyed_running`).  Inside a
+    ``(key, range)`` a window finds each row's previous time and counts
+    session starts.  A small table with one row per ``(key, range)`` carries
+    what a range needs from earlier ones -- the last time before it and the
+    number of sessions started before it.  ``order`` breaks ties between
+    equal times.
+    """
+    keys = list(keys)
+    gap_us = F.expr(f"INTERVAL {gap}")
+    gap_micros = F.unix_micros(F.lit("1970-01-01 00:00:00").cast("timestamp") + gap_us)
+    stamped = df.withColumn("_t", time).withColumn("_tus", F.unix_micros(F.col("_t")))
+    for k in keys:
+        stamped = stamped.filter(F.col(k).isNotNull())
+    if n_buckets is None:
+        n_buckets = default_buckets(stamped)
+    stamped = stamped.withColumn("_b", range_bucket(stamped, F.col("_tus"), n_buckets))
+
+    w_in = Window.partitionBy(*keys, "_b").orderBy("_tus", *order)
+    prev_t = F.lag("_tus").over(w_in)
+    inner = stamped.withColumn(
+        "_local", F.when(prev_t.isNotNull() & (F.col("_tus") - prev_t > gap_micros), 1).otherwise(0)
+    ).withColumn(
+        "_local_run", F.sum("_local").over(w_in.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    )
+
+    per_range = inner.groupBy(*keys, "_b").agg(
+        F.min("_tus").alias("_first_t"), F.max("_tus").alias("_last_t"), F.sum("_local").alias("_starts_in")
+    )
+    w_ranges = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    carried = per_range.withColumn("_before_t", F.max("_last_t").over(w_ranges)).withColumn(
+        "_opens",
+        F.when(F.col("_before_t").isNull() | (F.col("_first_t") - F.col("_before_t") > gap_micros), 1).otherwise(0),
+    )
+    carried = carried.withColumn(
+        "_sessions_before", F.coalesce(F.sum(F.col("_opens") + F.col("_starts_in")).over(w_ranges), F.lit(0))
+    ).select(
+        *[F.col(k).alias(f"_ck{i}") for i, k in enumerate(keys)],
+        F.col("_b").alias("_cb"),
+        (F.col("_sessions_before") + F.col("_opens")).alias("_offset"),
+    )
+    cond = [F.col(k) == F.col(f"_ck{i}") for i, k in enumerate(keys)] + [F.col("_b") == F.col("_cb")]
+    numbered = inner.join(carried, cond, "left").withColumn(
+        "_session", F.col("_offset") + F.col("_local_run")
     )
+    return numbered.groupBy(*keys, "_session").agg(
+        F.min("_t").alias("session_start"), (F.max("_t") + gap_us).alias("session_end"), *aggs
+    ).drop("_session")
 
 
 def count_and_sum(value: str = "vc") -> list[Column]:

@@ -193,7 +193,7 @@ def arrival_window_aggregate_report(spark: SparkSession, data_dir: str) -> DataF
 def arrival_session_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sensor arrival sessions closed by a gap over 5 s: count and sum."""
     readings = _arrival_readings(spark, data_dir)
-    return sessions(readings, ["id"], F.col("arrived_at"), "5 seconds", count_and_sum())
+    return sessions(readings, ["id"], F.col("arrived_at"), "5 seconds", count_and_sum(), order=["line_id"])
 
 
 # -- event-time windows over the complete readings table ---------------------
