@@ -38,6 +38,13 @@ _BUCKET = "__bucket"
 KINDS = ("sum", "count", "max", "min", "first")
 
 
+def _first_by(value: Column, order: Sequence[str]) -> Column:
+    """Aggregate: ``value`` of the row first in ``order`` (null if that value is)."""
+    if len(order) == 1:
+        return F.min_by(value, F.col(order[0]))
+    return F.min(F.struct(*[F.col(o) for o in order], value.alias("__x")))["__x"]
+
+
 def default_buckets(df: DataFrame) -> int:
     """Enough buckets that a hot key spreads over every shuffle partition."""
     return max(64, 4 * shuffle_partitions(df.sparkSession))
@@ -120,8 +127,7 @@ def keyed_running(
     for name, (kind, _) in aggs.items():
         v = F.col(vals[name])
         if kind == "first":
-            first_row = F.min(F.struct(*[F.col(o) for o in order], v.alias("__x")))
-            total_exprs.append(first_row["__x"].alias(f"__tot_{vals[name]}"))
+            total_exprs.append(_first_by(v, order).alias(f"__tot_{vals[name]}"))
         else:
             fn = {"sum": F.sum, "count": F.count, "max": F.max, "min": F.min}[kind]
             total_exprs.append(fn(v).alias(f"__tot_{vals[name]}"))
@@ -253,10 +259,7 @@ def final_per_key(df: DataFrame, key: str, order: str, value: str, carry_first:
     aggregate, so Spark combines partial sums before the shuffle and a hot
     key costs nothing extra.
     """
-    firsts = [
-        F.min(F.struct(F.col(order), F.col(c).alias("__x")))["__x"].alias(c)
-        for c in carry_first
-    ]
+    firsts = [_first_by(F.col(c), [order]).alias(c) for c in carry_first]
     return (
         df.filter(F.col(key).isNotNull())
         .groupBy(key)
