@@ -13,6 +13,7 @@ from tidewater.plans.streams import (
     latest_window_counts,
     line_ingest_job,
     read_readings,
+    read_word_counts,
     sensor_ingest_job,
     window_counts_upsert_job,
     word_count_stream_job,
@@ -155,5 +156,17 @@ def test_word_count_stream_job(spark, tmp_path):
     _line_files(watched, [("d/1.txt", ["hello java", "hello flink"]), ("d/2.txt", ["hello spark", "", "  "])])
     out = str(tmp_path / "out")
     drain(word_count_stream_job(spark, watched, out, str(tmp_path / "ckpt"), max_files_per_trigger=1))
-    got = sorted(tuple(r) for r in spark.read.parquet(out).collect())
+    got = sorted(tuple(r) for r in read_word_counts(spark, out).collect())
     assert got == [("", 1), ("flink", 1), ("hello", 1), ("hello", 2), ("hello", 3), ("java", 1), ("spark", 1)]
+
+
+def test_word_count_stream_restart_neither_loses_nor_recounts(spark, tmp_path):
+    watched = str(tmp_path / "watched")
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    _line_files(watched, [("1.txt", ["a b a"]), ("2.txt", ["b a"])])
+    drain(word_count_stream_job(spark, watched, out, ckpt, max_files_per_trigger=1))
+    _line_files(watched, [("3.txt", ["a c"])])
+    os.utime(os.path.join(watched, "3.txt"), (1_700_000_100, 1_700_000_100))
+    drain(word_count_stream_job(spark, watched, out, ckpt, max_files_per_trigger=1))
+    got = sorted(tuple(r) for r in read_word_counts(spark, out).collect())
+    assert got == [("a", 1), ("a", 2), ("a", 3), ("a", 4), ("b", 1), ("b", 2), ("c", 1)]

@@ -30,11 +30,8 @@ from tidewater.streaming.runner import (
     start_to_files,
     write_batch_folder,
 )
-from tidewater.streaming.stateful import (
-    count_windows_stream,
-    running_count_stream,
-    running_sum_stream,
-)
+from tidewater.streaming.stateful import count_windows_stream, running_sum_stream
+from tidewater.streaming.versioned import VersionedTable
 
 READING_SCHEMA = T.StructType(
     [
@@ -135,14 +132,60 @@ def latest_window_counts(spark: SparkSession, updates: str) -> DataFrame:
     )
 
 
+def counts_to_occurrences(counts: DataFrame, key: str, chunk: int = 100_000) -> DataFrame:
+    """Rows ``(key, cnt)`` for ``cnt`` in ``base + 1 .. base + n`` per key.
+
+    ``counts`` has ``key``, ``n`` (new occurrences) and ``base`` (earlier
+    total).  A key with many new occurrences is cut into chunks that are
+    spread over tasks before the rows are generated.
+    """
+    chunks = counts.withColumn(
+        "_chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("n") - 1) / chunk).cast("long")))
+    )
+    first = F.col("base") + 1 + F.col("_chunk") * chunk
+    last = F.least(F.col("base") + F.col("n"), F.col("base") + (F.col("_chunk") + 1) * chunk)
+    return chunks.repartition(key, "_chunk").select(key, F.explode(F.sequence(first, last)).alias("cnt"))
+
+
 def word_count_stream_job(
     spark: SparkSession, watched: str, out: str, checkpoint: str,
     max_files_per_trigger: int = 1000, trigger: str | None = None,
 ) -> StreamingQuery:
-    """Running count of each word at every occurrence, over new line files."""
+    """Running count of each word at every occurrence, over new line files.
+
+    Each micro-batch counts its words (a grouped count, combined per task
+    before the shuffle), adds the totals of earlier batches from a
+    versioned totals table, writes one ``(word, cnt)`` row per occurrence to
+    ``out/batch=<b>`` and the new totals as the next version.  Both writes
+    are replaced if the batch is replayed.  Occurrences of a word within one
+    micro-batch get consecutive counts in no particular order.
+    """
     lines = read_line_stream(spark, watched, max_files_per_trigger, with_file=False)
-    counts = running_count_stream(tokenize(lines, "value"), "word")
-    return start_to_files(counts, out, checkpoint, trigger=trigger)
+    totals_schema = T.StructType([T.StructField("word", T.StringType()), T.StructField("total", T.LongType())])
+    totals = VersionedTable(spark, f"{checkpoint}-totals", totals_schema)
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        counts = tokenize(batch, "value").groupBy("word").agg(F.count(F.lit(1)).alias("n")).persist()
+        try:
+            before = totals.read_before(batch_id)
+            based = counts.join(before, "word", "left").select(
+                "word", "n", F.coalesce(F.col("total"), F.lit(0)).alias("base")
+            )
+            write_batch_folder(counts_to_occurrences(based, "word"), out, batch_id)
+            updated = before.join(counts, "word", "full_outer").select(
+                "word", (F.coalesce(F.col("total"), F.lit(0)) + F.coalesce(F.col("n"), F.lit(0))).alias("total")
+            )
+            totals.write(updated, batch_id)
+        finally:
+            counts.unpersist()
+
+    return start_for_each_batch(lines, step, checkpoint, trigger=trigger)
+
+
+def read_word_counts(spark: SparkSession, out: str) -> DataFrame:
+    """The ``(word, cnt)`` rows written by :func:`word_count_stream_job`."""
+    schema = T.StructType([T.StructField("word", T.StringType()), T.StructField("cnt", T.LongType())])
+    return read_batch_folders(spark, out, schema).select("word", "cnt")
 
 
 def watermark_window_counts(lines: DataFrame, delay: str = "3 seconds", size: str = "10 seconds") -> DataFrame:
