@@ -1,4 +1,4 @@
-"""The ready-made jobs against their reference SQL, on the sf0.01 tables and
+"""The ready-made jobs against their expected-result SQL, on the sf0.01 tables and
 on the small tables with nulls, repeated rows and repeated keys."""
 
 import os

@@ -38,7 +38,7 @@ def test_sums_do_not_wrap_and_nulls_add_nothing(spark):
     assert got == [(None, None), (None, 2147483647), (None, 2147483648), (None, 2147483648)]
 
 
-def _brute(rows, key_of, kinds):
+def _brute(rows):
     """Per-key running values computed row by row, in order."""
     state, out = {}, {}
     for order, key, value in sorted(rows, key=lambda r: r[0]):
@@ -70,7 +70,7 @@ def test_keyed_running_equals_row_by_row(spark, rows, buckets):
          "m": ("max", F.col("v")), "f": ("first", F.col("v"))},
         n_buckets=buckets,
     ).collect()
-    want = _brute(data, None, None)
+    want = _brute(data)
     assert {r.o: (r.s, r.c, r.m, r.f) for r in got} == want
 
 
@@ -89,12 +89,12 @@ def test_row_numbers_of_hot_key_across_buckets(spark):
 
 
 def test_word_counts_on_text_file(spark):
-    lines = ["hello java", "hello flink", "hello spark", "hello storm", "hello c"]
+    lines = ["hello rain", "hello river", "hello lake", "hello tide", "hello c"]
     df = spark.createDataFrame([(i, v) for i, v in enumerate(lines)], "line_id long, value string")
     tokens = tokenize(df, "value", keep=("line_id",))
     assert tokens.count() == 10
     counts = {r.word: r.cnt for r in word_counts(tokens).collect()}
-    assert counts == {"hello": 5, "java": 1, "flink": 1, "spark": 1, "storm": 1, "c": 1}
+    assert counts == {"hello": 5, "rain": 1, "river": 1, "lake": 1, "tide": 1, "c": 1}
     running = sorted((r.word, r.cnt) for r in running_word_counts(tokens).collect())
     assert [c for w, c in running if w == "hello"] == [1, 2, 3, 4, 5]
     assert len(running) == 10

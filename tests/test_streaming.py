@@ -153,11 +153,11 @@ def test_window_counts_upsert_keeps_latest_version(spark, tmp_path):
 
 def test_word_count_stream_job(spark, tmp_path):
     watched = str(tmp_path / "watched")
-    _line_files(watched, [("d/1.txt", ["hello java", "hello flink"]), ("d/2.txt", ["hello spark", "", "  "])])
+    _line_files(watched, [("d/1.txt", ["hello rain", "hello river"]), ("d/2.txt", ["hello lake", "", "  "])])
     out = str(tmp_path / "out")
     drain(word_count_stream_job(spark, watched, out, str(tmp_path / "ckpt"), max_files_per_trigger=1))
     got = sorted(tuple(r) for r in read_word_counts(spark, out).collect())
-    assert got == [("", 1), ("flink", 1), ("hello", 1), ("hello", 2), ("hello", 3), ("java", 1), ("spark", 1)]
+    assert got == [("", 1), ("hello", 1), ("hello", 2), ("hello", 3), ("lake", 1), ("rain", 1), ("river", 1)]
 
 
 def test_word_count_stream_restart_neither_loses_nor_recounts(spark, tmp_path):

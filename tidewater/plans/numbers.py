@@ -21,7 +21,7 @@ from tidewater.session import run_folder
 from tidewater.sinks.files import read_partitioned, write_partitioned
 from tidewater.sources.tables import read_table
 
-# Reference SQL: the integer lines, parsed strictly.
+# Expected-result SQL (DuckDB): the integer lines, parsed strictly.
 INT_LINES_SQL = """
 SELECT seq, channel, CASE WHEN regexp_full_match(value, '[+-]?[0-9]+')
                           THEN TRY_CAST(value AS INTEGER) END AS v

@@ -24,7 +24,7 @@ from tidewater.sinks.jdbc import rows_for_table
 from tidewater.sinks.kafka import keyed_records, unkeyed_records
 from tidewater.sources.tables import read_table
 
-# Reference SQL.  A line read back from a text file loses a trailing "\r",
+# Expected-result SQL (DuckDB).  A line read back from a text file loses a trailing "\r",
 # which ends the line together with the newline written after it.
 SENSOR_LINES_HOURLY_FILES_SQL = r"""
 SELECT strftime(arrived_at AT TIME ZONE 'UTC', '%Y-%m-%d %H') AS bucket,

@@ -19,7 +19,7 @@ from tidewater.session import run_folder
 from tidewater.sinks.files import read_partitioned, write_partitioned
 from tidewater.sources.tables import read_table
 
-# Reference SQL for line validation: split at commas after dropping
+# Expected-result SQL (DuckDB) for line validation: split at commas after dropping
 # trailing empty fields; ts and vc are a sign plus ASCII digits in range.
 PARSED_LINES_SQL = r"""
 WITH f AS (

@@ -32,7 +32,7 @@ from tidewater.plans.sensors import (
 
 ARRIVAL = ("arrived_at", "line_id")
 
-# Valid readings of the sensor lines, for the reference SQL below.
+# Valid readings of the sensor lines, for the expected-result SQL below.
 _VALID = f"(SELECT line_id, arrived_at, id, ts, vc FROM ({PARSED_LINES_SQL}) WHERE valid)"
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tidewater.operators.words import running_word_counts, tokenize, word_counts
 from tidewater.sources.tables import read_table
 
-# Reference SQL for the tokenizer: Java-style split on runs of the six ASCII
+# Expected-result SQL (DuckDB) for the tokenizer: Java-style split on runs of the six ASCII
 # whitespace characters, with a leading empty token, trailing empties
 # dropped and whitespace-only lines giving nothing.
 TOKENS_SQL = r"""
