@@ -33,12 +33,15 @@ def mark_late(
     size_seconds: int = 10,
     delay_seconds: int = 3,
     n_buckets: int | None = None,
+    bounds: tuple | None = None,
 ) -> DataFrame:
     """Add ``window_start``/``window_end`` (epoch seconds), ``max_ts`` and ``late``.
 
     ``arrival_order`` orders all rows uniquely; its first column is a
     timestamp (or number) that never decreases along it.  Windows are
     tumbling windows of ``size_seconds`` on ``ts`` (epoch seconds).
+    ``bounds`` optionally covers the arrival order's first column (micros
+    for a timestamp), e.g. from the raw table before parsing.
     """
     order = list(arrival_order)
     first = df.schema[order[0]].dataType.typeName()
@@ -51,6 +54,7 @@ def mark_late(
         order_value=order_value,
         include_current=False,
         n_buckets=n_buckets,
+        bounds=bounds,
     )
     t = F.col(ts)
     start = t - F.pmod(t, F.lit(size_seconds))

@@ -50,17 +50,33 @@ def default_buckets(df: DataFrame) -> int:
     return max(64, 4 * shuffle_partitions(df.sparkSession))
 
 
-def range_bucket(df: DataFrame, order_value: Column, n_buckets: int) -> Column:
-    """A bucket number that never decreases as ``order_value`` grows.
+def order_bounds(df: DataFrame, order_value: Column) -> tuple | None:
+    """``(min, max)`` of ``order_value`` over ``df`` as a one-row aggregate.
 
-    The value range is cut into ``n_buckets`` equal widths.  Only its min
-    and max are computed up front, as a one-row aggregate.
+    Any range that covers the values works as bounds, so callers may take
+    them from a cheaper superset -- the raw column of the table a derived
+    input comes from -- instead of re-running the derivation.
     """
     lo, hi = df.agg(F.min(order_value), F.max(order_value)).first()
-    if lo is None:
+    return None if lo is None else (lo, hi)
+
+
+def range_bucket(
+    df: DataFrame, order_value: Column, n_buckets: int, bounds: tuple | None = None
+) -> Column:
+    """A bucket number that never decreases as ``order_value`` grows.
+
+    The range ``bounds`` (computed with :func:`order_bounds` when not given)
+    is cut into ``n_buckets`` equal widths; values outside it are clamped.
+    """
+    if bounds is None:
+        bounds = order_bounds(df, order_value)
+    if bounds is None:
         return F.lit(0).cast("long")
-    width = max(1.0, (float(hi) - float(lo) + 1.0) / n_buckets)
-    return F.floor((order_value - F.lit(lo)).cast("double") / F.lit(width)).cast("long")
+    lo, hi = float(bounds[0]), float(bounds[1])
+    width = max(1.0, (hi - lo + 1.0) / n_buckets)
+    raw = F.floor((order_value.cast("double") - F.lit(lo)) / F.lit(width)).cast("long")
+    return F.least(F.greatest(raw, F.lit(0)), F.lit(n_buckets - 1))
 
 
 def keyed_running(
@@ -71,6 +87,7 @@ def keyed_running(
     order_value: Column | None = None,
     include_current: bool = True,
     n_buckets: int | None = None,
+    bounds: tuple | None = None,
 ) -> DataFrame:
     """Add one running-aggregate column per entry of ``aggs``.
 
@@ -80,6 +97,8 @@ def keyed_running(
     order).  ``order_value`` is a numeric column that never decreases along
     ``order``; it defaults to the first order column.  With
     ``include_current=False`` the frame ends just before the current row.
+    ``bounds`` optionally gives a range covering ``order_value`` (see
+    :func:`order_bounds`).
 
     Rows with a null key have no key and are left out.
     """
@@ -96,7 +115,7 @@ def keyed_running(
         df = df.filter(F.col(k).isNotNull())
 
     vals = {name: f"__v_{i}" for i, name in enumerate(aggs)}
-    base = df.withColumn(_BUCKET, range_bucket(df, order_value, n_buckets))
+    base = df.withColumn(_BUCKET, range_bucket(df, order_value, n_buckets, bounds))
     for name, (_, value) in aggs.items():
         base = base.withColumn(vals[name], value)
 
@@ -191,6 +210,7 @@ def keyed_row_number(
     name: str = "rn",
     order_value: Column | None = None,
     n_buckets: int | None = None,
+    bounds: tuple | None = None,
 ) -> DataFrame:
     """``row_number()`` per key in ``order``, without a task per key."""
     return keyed_running(
@@ -200,6 +220,7 @@ def keyed_row_number(
         {name: ("count", F.lit(1))},
         order_value=order_value,
         n_buckets=n_buckets,
+        bounds=bounds,
     )
 
 

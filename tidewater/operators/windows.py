@@ -60,6 +60,7 @@ def sessions(
     gap: str,
     aggs: Sequence[Column],
     order: Sequence[str] = (),
+    bounds: tuple | None = None,
 ) -> DataFrame:
     """Per-key sessions of ``time``: a gap longer than ``gap`` starts a new one.
 
@@ -81,7 +82,7 @@ def sessions(
             F.col("__s.end").alias("session_end"),
             *rest,
         )
-    return gap_sessions(df, keys, time, gap, aggs, order)
+    return gap_sessions(df, keys, time, gap, aggs, order, bounds=bounds)
 
 
 def gap_sessions(
@@ -92,6 +93,7 @@ def gap_sessions(
     aggs: Sequence[Column],
     order: Sequence[str] = (),
     n_buckets: int | None = None,
+    bounds: tuple | None = None,
 ) -> DataFrame:
     """Sessions of a table, numbered without gathering a key in one task.
 
@@ -105,7 +107,7 @@ def gap_sessions(
     session starts.  A small table with one row per ``(key, range)`` carries
     what a range needs from earlier ones -- the last time before it and the
     number of sessions started before it.  ``order`` breaks ties between
-    equal times.
+    equal times.  ``bounds`` optionally covers ``time`` in epoch micros.
     """
     keys = list(keys)
     gap_us = F.expr(f"INTERVAL {gap}")
@@ -115,7 +117,7 @@ def gap_sessions(
         stamped = stamped.filter(F.col(k).isNotNull())
     if n_buckets is None:
         n_buckets = default_buckets(stamped)
-    stamped = stamped.withColumn("_b", range_bucket(stamped, F.col("_tus"), n_buckets))
+    stamped = stamped.withColumn("_b", range_bucket(stamped, F.col("_tus"), n_buckets, bounds))
 
     w_in = Window.partitionBy(*keys, "_b").orderBy("_tus", *order)
     prev_t = F.lag("_tus").over(w_in)

@@ -29,10 +29,13 @@ def word_counts(tokens: DataFrame, word: str = "word") -> DataFrame:
     return tokens.groupBy(word).agg(F.count(F.lit(1)).alias("cnt"))
 
 
-def running_word_counts(tokens: DataFrame, order: tuple[str, ...] = ("line_id", "pos")) -> DataFrame:
+def running_word_counts(
+    tokens: DataFrame, order: tuple[str, ...] = ("line_id", "pos"), bounds: tuple | None = None
+) -> DataFrame:
     """At every occurrence of a word, its count so far in ``order``.
 
     The running count is a per-word row number; :mod:`running` spreads a
-    common word over many tasks instead of giving it one.
+    common word over many tasks instead of giving it one.  ``bounds``
+    optionally covers the first order column.
     """
-    return keyed_row_number(tokens, ["word"], list(order), name="cnt")
+    return keyed_row_number(tokens, ["word"], list(order), name="cnt", bounds=bounds)

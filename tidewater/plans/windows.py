@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.operators.lateness import mark_late
+from tidewater.operators.running import order_bounds
 from tidewater.operators.windows import (
     count_and_sum,
     count_windows,
@@ -29,6 +30,7 @@ from tidewater.plans.sensors import (
     sensor_readings_from_lines,
     sensor_readings_table,
 )
+from tidewater.sources.tables import read_table
 
 ARRIVAL = ("arrived_at", "line_id")
 
@@ -166,6 +168,16 @@ def _arrival_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return sensor_readings_from_lines(spark, data_dir)
 
 
+def arrival_bounds(spark: SparkSession, data_dir: str) -> tuple | None:
+    """Range of arrival times (epoch micros) of all lines, valid or not.
+
+    Taken from the raw column, so it costs a one-column scan instead of a
+    second pass of the line parser.
+    """
+    lines = read_table(spark, data_dir, "sensor_lines")
+    return order_bounds(lines, F.unix_micros("arrived_at"))
+
+
 def arrival_window_reduce(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sensor and 5 s arrival window: last-arrived ts and level sum."""
     readings = _arrival_readings(spark, data_dir)
@@ -193,7 +205,10 @@ def arrival_window_aggregate_report(spark: SparkSession, data_dir: str) -> DataF
 def arrival_session_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sensor arrival sessions closed by a gap over 5 s: count and sum."""
     readings = _arrival_readings(spark, data_dir)
-    return sessions(readings, ["id"], F.col("arrived_at"), "5 seconds", count_and_sum(), order=["line_id"])
+    return sessions(
+        readings, ["id"], F.col("arrived_at"), "5 seconds", count_and_sum(),
+        order=["line_id"], bounds=arrival_bounds(spark, data_dir),
+    )
 
 
 # -- event-time windows over the complete readings table ---------------------
@@ -255,7 +270,10 @@ def global_window_trigger(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_marked_readings(spark: SparkSession, data_dir: str, delay_seconds: int) -> DataFrame:
     """Valid readings in arrival order, marked late by the watermark rule."""
     readings = sensor_readings_from_lines(spark, data_dir)
-    return mark_late(readings, ARRIVAL, "ts", size_seconds=10, delay_seconds=delay_seconds)
+    return mark_late(
+        readings, ARRIVAL, "ts", size_seconds=10, delay_seconds=delay_seconds,
+        bounds=arrival_bounds(spark, data_dir),
+    )
 
 
 def _kept_windows(spark: SparkSession, data_dir: str, delay_seconds: int, aggs) -> DataFrame:

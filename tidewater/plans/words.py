@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tidewater.operators.running import order_bounds
 from tidewater.operators.words import running_word_counts, tokenize, word_counts
 from tidewater.sources.tables import read_table
 
@@ -48,7 +50,11 @@ def word_count_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def word_count_running(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The running count of a word at each occurrence: line_id, pos, word, cnt."""
-    return running_word_counts(text_tokens(spark, data_dir)).select(
+    """The running count of a word at each occurrence: line_id, pos, word, cnt.
+
+    The line-id range comes from the raw lines, not from the tokens.
+    """
+    bounds = order_bounds(read_table(spark, data_dir, "text_lines"), F.col("line_id"))
+    return running_word_counts(text_tokens(spark, data_dir), bounds=bounds).select(
         "line_id", "pos", "word", "cnt"
     )
