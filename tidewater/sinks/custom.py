@@ -18,7 +18,9 @@ from __future__ import annotations
 import json
 from collections.abc import Iterator
 
+import pandas as pd
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidewater.operators.lifecycle import TaskInfo, current_task
@@ -31,6 +33,7 @@ class RowSink:
         """Runs once per task before its first row."""
 
     def process(self, row: Row) -> None:
+        """One row; read its fields by attribute (``row.value``)."""
         raise NotImplementedError
 
     def close(self, error: BaseException | None) -> None:
@@ -38,21 +41,29 @@ class RowSink:
 
 
 def write_with_sink(df: DataFrame, sink: RowSink, epoch: int = 0) -> None:
-    """Hand every row of ``df`` to ``sink``, task by task."""
+    """Hand every row of ``df`` to ``sink``, task by task.
 
-    def run(rows: Iterator[Row]) -> None:
+    Rows reach the task as Arrow batches and are handed to ``process`` one
+    at a time as named tuples (read fields by attribute).
+    """
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sink.open(current_task(), epoch)
         error: BaseException | None = None
+        rows = 0
         try:
-            for row in rows:
-                sink.process(row)
+            for batch in batches:
+                for row in batch.itertuples(index=False, name="Row"):
+                    sink.process(row)
+                    rows += 1
         except BaseException as exc:
             error = exc
             raise
         finally:
             sink.close(error)
+        yield pd.DataFrame({"rows": [rows]})
 
-    df.foreachPartition(run)
+    df.mapInPandas(run, "rows long").agg(F.sum("rows")).collect()
 
 
 class _ForeachAdapter:
@@ -98,7 +109,7 @@ class JsonLineSink(RowSink):
         self._out = fs.open_output_stream(f"{base}/epoch-{epoch:06d}-part-{task.partition:05d}.json")
 
     def process(self, row: Row) -> None:
-        line = json.dumps({self.column: row[self.column]}, ensure_ascii=False)
+        line = json.dumps({self.column: getattr(row, self.column)}, ensure_ascii=False)
         self._out.write(line.encode("utf-8") + b"\n")
 
     def close(self, error: BaseException | None) -> None:
