@@ -106,3 +106,26 @@ def test_late_rule_without_disorder(spark):
     kept, dropped = _late(spark, 0)
     assert [t for w, t in kept if w == 0] == [1]
     assert dropped == [5, 6, 7]
+
+
+def test_arrival_delay_profile_counts_late_arrivals(spark, tmp_path):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from tidewater.plans.windows import arrival_delay_profile
+
+    base = dt.datetime(2026, 5, 4, 6, 0, 0, tzinfo=UTC)
+    # Made-up sensor lines: event time 0 s after base, arriving 1, 5, 20 and 400 s later.
+    ts = int(base.timestamp())
+    rows = [(i, base + dt.timedelta(seconds=d), "f", f"s1,{ts},1") for i, d in enumerate([1, 5, 20, 400])]
+    rows.append((9, base, "f", "not a reading"))
+    table = pa.table({
+        "line_id": pa.array([r[0] for r in rows], pa.int64()),
+        "arrived_at": pa.array([r[1] for r in rows], pa.timestamp("us", tz="UTC")),
+        "source": [r[2] for r in rows],
+        "value": [r[3] for r in rows],
+    })
+    pq.write_table(table, str(tmp_path / "sensor_lines.parquet"))
+    row = arrival_delay_profile(spark, str(tmp_path)).collect()[0]
+    assert (row.id, row.readings, row.max_delay) == ("s1", 4, 400.0)
+    assert (row.over_3s, row.over_10s, row.over_300s) == (3, 2, 1)

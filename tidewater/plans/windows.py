@@ -311,3 +311,37 @@ def late_rows_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return late.select(
         "line_id", "id", "ts", "vc", event_time("window_end").alias("window_end"), "max_ts"
     )
+
+
+# -- arrival delay, for choosing a watermark delay ----------------------------
+
+DELAY_BOUNDS = (3, 10, 300)
+
+
+def arrival_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sensor: how late readings arrive relative to their event time.
+
+    ``delay`` is ``arrived_at - ts`` in seconds (negative when a sender's
+    clock runs ahead).  One row per sensor: ``readings``, ``p50``, ``p90`` and
+    ``p99`` of the delay (approximate percentiles), ``max_delay``, and for
+    each bound in :data:`DELAY_BOUNDS` how many readings arrived more than
+    that many seconds after their event time -- the readings a watermark of
+    that delay could drop.  A grouped aggregate with partial aggregation,
+    so a busy sensor is combined per task before the shuffle.
+    """
+    readings = sensor_readings_from_lines(spark, data_dir)
+    delay = (F.unix_micros("arrived_at") - F.col("ts") * 1_000_000) / F.lit(1_000_000.0)
+    with_delay = readings.select("id", delay.alias("delay"))
+    quantiles = F.percentile_approx("delay", [0.5, 0.9, 0.99], 1000)
+    over = [
+        F.count(F.when(F.col("delay") > b, 1)).alias(f"over_{b}s") for b in DELAY_BOUNDS
+    ]
+    return (
+        with_delay.groupBy("id")
+        .agg(F.count(F.lit(1)).alias("readings"), quantiles.alias("q"), F.max("delay").alias("max_delay"), *over)
+        .select(
+            "id", "readings",
+            F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99"),
+            "max_delay", *[f"over_{b}s" for b in DELAY_BOUNDS],
+        )
+    )
