@@ -170,3 +170,39 @@ def test_word_count_stream_restart_neither_loses_nor_recounts(spark, tmp_path):
     drain(word_count_stream_job(spark, watched, out, ckpt, max_files_per_trigger=1))
     got = sorted(tuple(r) for r in read_word_counts(spark, out).collect())
     assert got == [("a", 1), ("a", 2), ("a", 3), ("a", 4), ("b", 1), ("b", 2), ("c", 1)]
+
+
+def test_carried_running_sum_job_equals_batch_across_restarts(spark, tmp_path):
+    from tidewater.streaming.carried import running_sum_job
+
+    rows = _readings_rows()
+    src, out, ckpt = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    spark_schema = "seq long, id string, ts long, vc int"
+    _write_slices(src, rows[:20], READINGS, [5, 1, 14])
+    drain(running_sum_job(_stream(spark, src, spark_schema), "id", ["seq"], "vc", out, ckpt, carry_first=["ts"], keep=["seq"]))
+    _write_slices(src + "2", rows[20:], READINGS, [3, len(rows) - 23])
+    for name in sorted(os.listdir(src + "2")):
+        os.rename(os.path.join(src + "2", name), os.path.join(src, "z" + name))
+    drain(running_sum_job(_stream(spark, src, spark_schema), "id", ["seq"], "vc", out, ckpt, carry_first=["ts"], keep=["seq"]))
+    got = sorted(tuple(r) for r in spark.read.parquet(out).select("seq", "id", "ts", "vc").collect())
+    batch = spark.createDataFrame(rows, spark_schema)
+    want = sorted(tuple(r) for r in running_sum(batch, "id", "seq", "vc", carry_first=("ts",)).select("seq", "id", "ts", "vc").collect())
+    assert got == want
+
+
+def test_carried_count_windows_job_equals_batch_across_restarts(spark, tmp_path):
+    from tidewater.streaming.carried import count_windows_job
+
+    rows = _readings_rows()
+    src, out, ckpt = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    schema = "seq long, id string, ts long, vc int"
+    _write_slices(src, rows[:17], READINGS, [4, 9, 4])
+    drain(count_windows_job(_stream(spark, src, schema), "id", "seq", 5, out, ckpt))
+    _write_slices(src + "2", rows[17:], READINGS, [2, len(rows) - 19])
+    for name in sorted(os.listdir(src + "2")):
+        os.rename(os.path.join(src + "2", name), os.path.join(src, "z" + name))
+    drain(count_windows_job(_stream(spark, src, schema), "id", "seq", 5, out, ckpt))
+    got = sorted(tuple(r) for r in spark.read.parquet(out).select("id", "window_no", "first_seq", "last_seq", "vc_sum").collect())
+    batch = spark.createDataFrame(rows, schema)
+    want = sorted(tuple(r) for r in count_windows(batch, "id", "seq", 5).select("id", "window_no", "first_seq", "last_seq", "vc_sum").collect())
+    assert got == want

@@ -28,7 +28,7 @@ from tidewater.streaming.runner import (
     start_to_files,
     write_batch_folder,
 )
-from tidewater.streaming.stateful import running_sum_stream
+from tidewater.streaming.carried import running_sum_job
 
 KAFKA_ORDER = ("timestamp", "topic", "partition", "offset")
 
@@ -92,26 +92,26 @@ def kafka_running_sum_batch(records: DataFrame) -> DataFrame:
 def kafka_running_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running level sum per sensor at every record, as a stream.
 
-    One stateful query keeps each sensor's total across micro-batches; a
-    second one quarantines tombstones and invalid values.
+    One query keeps each sensor's running total across micro-batches (see
+    :mod:`tidewater.streaming.carried`); a second one quarantines tombstones
+    and invalid values.
     """
     folder = run_folder(spark, "kafka-running-sum")
     records = stream_table(spark, data_dir, "kafka_records", max_files_per_trigger=1)
     parsed = parsed_records(records, keep=("timestamp",))
     readings = valid_readings(parsed, keep=(*RECORD_ID, "timestamp"))
-    running = running_sum_stream(
-        readings, "id", list(KAFKA_ORDER), "vc", carry_first=["ts"], out=list(RECORD_ID)
-    )
     bad = malformed_lines(parsed, keep=(*RECORD_ID, "value"))
     queries = [
-        start_to_files(running, f"{folder}/out", f"{folder}/checkpoint"),
+        running_sum_job(
+            readings, "id", list(KAFKA_ORDER), "vc", f"{folder}/out", f"{folder}/checkpoint",
+            carry_first=["ts"], keep=list(RECORD_ID), order_value=F.unix_micros("timestamp"),
+        ),
         start_to_files(bad, f"{folder}/quarantine", f"{folder}/quarantine-checkpoint"),
     ]
     for q in queries:
         drain(q)
-    return spark.read.schema(running.schema).parquet(f"{folder}/out").select(
-        *RECORD_ID, "id", "ts", "vc"
-    )
+    schema = T.StructType(READING_FIELDS[:4] + [T.StructField("ts", T.LongType()), T.StructField("vc", T.LongType())])
+    return read_batch_folders(spark, f"{folder}/out", schema).select(*RECORD_ID, "id", "ts", "vc")
 
 
 def kafka_lines_hourly_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,7 +30,7 @@ from tidewater.streaming.runner import (
     start_to_files,
     write_batch_folder,
 )
-from tidewater.streaming.stateful import count_windows_stream, running_sum_stream
+from tidewater.streaming.carried import count_windows_job, running_sum_job
 from tidewater.streaming.versioned import VersionedTable
 
 READING_SCHEMA = T.StructType(
@@ -216,17 +216,42 @@ def run_watermark_window_counts(spark: SparkSession, slices: str, delay: str = "
 def sensor_running_sum_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running level sum per sensor, one output per reading, as a stream."""
     readings = stream_table(spark, data_dir, "sensor_readings", max_files_per_trigger=1)
-    running = running_sum_stream(readings, "id", ["seq"], "vc", carry_first=["ts"], out=["seq"])
-    spark, out = _run_to_files(running, "running-sum")
-    return _read_sink(spark, out, running.schema).select("seq", "id", "ts", "vc")
+    folder = run_folder(spark, "running-sum")
+    drain(
+        running_sum_job(
+            readings, "id", ["seq"], "vc", f"{folder}/out", f"{folder}/checkpoint",
+            carry_first=["ts"], keep=["seq"],
+        )
+    )
+    return read_batch_folders(spark, f"{folder}/out", RUNNING_SUM_SCHEMA).select("seq", "id", "ts", "vc")
+
+
+RUNNING_SUM_SCHEMA = T.StructType(
+    [
+        T.StructField("seq", T.LongType()),
+        T.StructField("id", T.StringType()),
+        T.StructField("ts", T.LongType()),
+        T.StructField("vc", T.LongType()),
+    ]
+)
+
+COUNT_WINDOW_SCHEMA = T.StructType(
+    [
+        T.StructField("id", T.StringType()),
+        T.StructField("window_no", T.LongType()),
+        T.StructField("first_seq", T.LongType()),
+        T.StructField("last_seq", T.LongType()),
+        T.StructField("vc_sum", T.LongType()),
+    ]
+)
 
 
 def count_window_tumbling_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count windows of five readings per sensor, as a stream."""
     readings = stream_table(spark, data_dir, "sensor_readings", max_files_per_trigger=1)
-    windows = count_windows_stream(readings, "id", "seq", 5)
-    spark, out = _run_to_files(windows, "count-windows")
-    return _read_sink(spark, out, windows.schema)
+    folder = run_folder(spark, "count-windows")
+    drain(count_windows_job(readings, "id", "seq", 5, f"{folder}/out", f"{folder}/checkpoint"))
+    return read_batch_folders(spark, f"{folder}/out", COUNT_WINDOW_SCHEMA).drop("batch")
 
 
 def keyed_stream_join_streaming(spark: SparkSession, data_dir: str) -> DataFrame:
