@@ -206,3 +206,48 @@ def test_carried_count_windows_job_equals_batch_across_restarts(spark, tmp_path)
     batch = spark.createDataFrame(rows, schema)
     want = sorted(tuple(r) for r in count_windows(batch, "id", "seq", 5).select("id", "window_no", "first_seq", "last_seq", "vc_sum").collect())
     assert got == want
+
+
+def _stream_vs_batch(spark, tmp_path, start_job, batch_result, columns, sizes):
+    rows = _readings_rows()
+    src, out, ckpt = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    schema = "seq long, id string, ts long, vc int"
+    first = sum(sizes[:2])
+    _write_slices(src, rows[:first], READINGS, sizes[:2])
+    drain(start_job(_stream(spark, src, schema), out, ckpt))
+    _write_slices(src + "2", rows[first:], READINGS, [len(rows) - first])
+    for name in sorted(os.listdir(src + "2")):
+        os.rename(os.path.join(src + "2", name), os.path.join(src, "z" + name))
+    drain(start_job(_stream(spark, src, schema), out, ckpt))
+    got = sorted(tuple(r) for r in spark.read.parquet(out).select(*columns).collect())
+    want = sorted(tuple(r) for r in batch_result(spark.createDataFrame(rows, schema)).select(*columns).collect())
+    assert got == want
+
+
+def test_trigger_windows_job_equals_batch(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from tidewater.operators.windows import trigger_windows
+    from tidewater.streaming.carried import trigger_windows_job
+
+    fires = F.col("vc") % 3 == 0
+    _stream_vs_batch(
+        spark, tmp_path,
+        lambda s, out, ckpt: trigger_windows_job(s, "id", "seq", fires, out, ckpt),
+        lambda df: trigger_windows(df, "id", "seq", fires),
+        ["id", "fire_no", "last_seq", "cnt", "vc_sum"],
+        [7, 6],
+    )
+
+
+def test_sliding_count_windows_job_equals_batch(spark, tmp_path):
+    from tidewater.operators.windows import sliding_count_windows
+    from tidewater.streaming.carried import sliding_count_windows_job
+
+    _stream_vs_batch(
+        spark, tmp_path,
+        lambda s, out, ckpt: sliding_count_windows_job(s, "id", "seq", 5, 2, out, ckpt),
+        lambda df: sliding_count_windows(df, "id", "seq", 5, 2),
+        ["id", "fire_no", "last_seq", "cnt", "vc_sum"],
+        [3, 8],
+    )

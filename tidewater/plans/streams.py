@@ -30,7 +30,12 @@ from tidewater.streaming.runner import (
     start_to_files,
     write_batch_folder,
 )
-from tidewater.streaming.carried import count_windows_job, running_sum_job
+from tidewater.streaming.carried import (
+    count_windows_job,
+    running_sum_job,
+    sliding_count_windows_job,
+    trigger_windows_job,
+)
 from tidewater.streaming.versioned import VersionedTable
 
 READING_SCHEMA = T.StructType(
@@ -288,3 +293,34 @@ def live_clock_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = stream_table(spark, data_dir, "sensor_lines", max_files_per_trigger=1)
     drain(live_clock_window_counts_job(lines, f"{folder}/updates", f"{folder}/checkpoint", trigger=None))
     return latest_window_counts(spark, f"{folder}/updates")
+
+
+SLIDING_FIRE_SCHEMA = T.StructType(
+    [
+        T.StructField("id", T.StringType()),
+        T.StructField("fire_no", T.LongType()),
+        T.StructField("last_seq", T.LongType()),
+        T.StructField("cnt", T.LongType()),
+        T.StructField("vc_sum", T.LongType()),
+    ]
+)
+
+
+def count_window_sliding_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sensor, at every second reading, the last five readings, as a stream."""
+    readings = stream_table(spark, data_dir, "sensor_readings", max_files_per_trigger=1)
+    folder = run_folder(spark, "sliding-count-windows")
+    drain(sliding_count_windows_job(readings, "id", "seq", 5, 2, f"{folder}/out", f"{folder}/checkpoint"))
+    return read_batch_folders(spark, f"{folder}/out", SLIDING_FIRE_SCHEMA).drop("batch")
+
+
+def global_window_trigger_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sensor open window that fires and clears when vc % 3 == 0, as a stream."""
+    readings = stream_table(spark, data_dir, "sensor_readings", max_files_per_trigger=1)
+    folder = run_folder(spark, "trigger-windows")
+    drain(
+        trigger_windows_job(
+            readings, "id", "seq", F.col("vc") % 3 == 0, f"{folder}/out", f"{folder}/checkpoint"
+        )
+    )
+    return read_batch_folders(spark, f"{folder}/out", SLIDING_FIRE_SCHEMA).drop("batch")

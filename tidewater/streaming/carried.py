@@ -166,3 +166,157 @@ def count_windows_job(
             numbered.unpersist()
 
     return start_for_each_batch(stream, step, checkpoint, trigger=trigger)
+
+
+def trigger_windows_job(
+    stream: DataFrame,
+    key: str,
+    order: str,
+    fires: Column,
+    out: str,
+    checkpoint: str,
+    value: str = "vc",
+    trigger: str | None = None,
+) -> StreamingQuery:
+    """Per-key open windows that fire and clear when ``fires`` holds, as a stream.
+
+    The carry per key is the number of firings so far and the open window's
+    count, sum and non-null count.  Writes key, fire_no, last_seq, cnt and
+    vc_sum for every window that fires.
+    """
+    schema = stream.schema
+    state_schema = T.StructType(
+        [schema[key]]
+        + [T.StructField(n, T.LongType()) for n in ("_fired", "_ocnt", "_osum", "_oseen")]
+    )
+    state = VersionedTable(stream.sparkSession, f"{checkpoint}-state", state_schema)
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.filter(F.col(key).isNotNull()).withColumn(
+            "_fire", F.coalesce(fires, F.lit(False)).cast("int")
+        )
+        before = state.read_before(batch_id)
+        numbered = keyed_running(rows, [key], [order], {"_fired_in": ("sum", F.col("_fire"))})
+        groups = (
+            numbered.withColumn("_local", F.col("_fired_in") - F.col("_fire"))
+            .groupBy(key, "_local")
+            .agg(
+                F.count(F.lit(1)).alias("_cnt"),
+                F.sum(F.col(value).cast("bigint")).alias("_sum"),
+                F.count(F.col(value)).alias("_seen"),
+                F.max(order).alias("last_seq"),
+                F.max("_fire").alias("_closed"),
+            )
+        )
+        continues = F.col("_local") == 0
+        merged = groups.join(before, key, "left").select(
+            key,
+            "_local",
+            "_closed",
+            "last_seq",
+            (F.col("_cnt") + F.when(continues, F.coalesce("_ocnt", F.lit(0))).otherwise(0)).alias("cnt"),
+            (F.coalesce("_sum", F.lit(0)) + F.when(continues, F.coalesce("_osum", F.lit(0))).otherwise(0)).alias("_s"),
+            (F.col("_seen") + F.when(continues, F.coalesce("_oseen", F.lit(0))).otherwise(0)).alias("_sn"),
+            F.coalesce("_fired", F.lit(0)).alias("_prev"),
+        ).persist()
+        try:
+            closed = merged.filter(F.col("_closed") == 1).select(
+                key,
+                (F.col("_prev") + F.col("_local") + 1).alias("fire_no"),
+                "last_seq",
+                "cnt",
+                F.when(F.col("_sn") > 0, F.col("_s")).alias("vc_sum"),
+            )
+            write_batch_folder(closed, out, batch_id)
+            last = F.max_by(F.struct("_closed", "cnt", "_s", "_sn"), F.col("_local"))
+            summary = merged.groupBy(key).agg(F.sum("_closed").alias("_new"), last.alias("_last"))
+            is_open = F.col("_last._closed") == 0
+            updated = before.join(summary.withColumn("_in_batch", F.lit(True)), key, "full_outer").select(
+                key,
+                (F.coalesce("_fired", F.lit(0)) + F.coalesce("_new", F.lit(0))).alias("_fired"),
+                *[
+                    F.when(F.col("_in_batch").isNull(), F.col(old))
+                    .when(is_open, F.col(f"_last.{new}"))
+                    .otherwise(F.lit(0))
+                    .cast("long")
+                    .alias(old)
+                    for old, new in (("_ocnt", "cnt"), ("_osum", "_s"), ("_oseen", "_sn"))
+                ],
+            )
+            state.write(updated, batch_id)
+        finally:
+            merged.unpersist()
+
+    return start_for_each_batch(stream, step, checkpoint, trigger=trigger)
+
+
+def sliding_count_windows_job(
+    stream: DataFrame,
+    key: str,
+    order: str,
+    size: int,
+    slide: int,
+    out: str,
+    checkpoint: str,
+    value: str = "vc",
+    trigger: str | None = None,
+) -> StreamingQuery:
+    """Sliding count windows per key as a stream: fire at every ``slide``-th
+    row over the last ``size`` rows.
+
+    The carry per key is its row count and its last ``size - 1`` rows.
+    Writes key, fire_no, last_seq, cnt and vc_sum.
+    """
+    schema = stream.schema
+    spark = stream.sparkSession
+    counts_state = VersionedTable(
+        spark, f"{checkpoint}-counts", T.StructType([schema[key], T.StructField("_count", T.LongType())])
+    )
+    tail_schema = T.StructType(
+        [schema[key], schema[order], T.StructField(value, schema[value].dataType), T.StructField("_rn", T.LongType())]
+    )
+    tail_state = VersionedTable(spark, f"{checkpoint}-tail", tail_schema)
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.filter(F.col(key).isNotNull()).select(key, order, value)
+        counts = counts_state.read_before(batch_id)
+        tail = tail_state.read_before(batch_id)
+        local = keyed_row_number(rows, [key], [order], name="_local")
+        fresh = local.join(counts, key, "left").select(
+            key, order, value, (F.coalesce("_count", F.lit(0)) + F.col("_local")).alias("_rn")
+        )
+        numbered = fresh.withColumn("_new", F.lit(True)).unionByName(tail.withColumn("_new", F.lit(False))).persist()
+        try:
+            rn = F.col("_rn")
+            first_fire = F.ceil(rn / slide).cast("long")
+            last_fire = F.floor((rn + size - 1) / slide).cast("long")
+            fired = (
+                numbered.withColumn("fire_no", F.explode(F.sequence(first_fire, F.greatest(first_fire, last_fire))))
+                .filter(F.col("fire_no") * slide <= rn + size - 1)
+                .groupBy(key, "fire_no")
+                .agg(
+                    F.max(rn).alias("_last_rn"),
+                    F.max_by(F.col("_new"), rn).alias("_last_new"),
+                    F.max_by(F.col(order), rn).alias("last_seq"),
+                    F.count(F.lit(1)).alias("cnt"),
+                    F.sum(F.col(value).cast("bigint")).alias("vc_sum"),
+                )
+                .filter((F.col("_last_rn") == F.col("fire_no") * slide) & F.col("_last_new"))
+                .select(key, "fire_no", "last_seq", "cnt", "vc_sum")
+            )
+            write_batch_folder(fired, out, batch_id)
+            totals = numbered.groupBy(key).agg(F.max("_rn").alias("_count"))
+            kept = numbered.join(totals.withColumnRenamed("_count", "_top"), key).filter(
+                F.col("_rn") > F.col("_top") - (size - 1)
+            )
+            tail_state.write(kept.select(key, order, value, "_rn"), batch_id)
+            counts_state.write(
+                counts.join(totals.withColumnRenamed("_count", "_n"), key, "full_outer").select(
+                    key, F.coalesce("_n", "_count").alias("_count")
+                ),
+                batch_id,
+            )
+        finally:
+            numbered.unpersist()
+
+    return start_for_each_batch(stream, step, checkpoint, trigger=trigger)
