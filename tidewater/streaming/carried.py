@@ -132,7 +132,7 @@ def count_windows_job(
     fired_state = VersionedTable(spark, f"{checkpoint}-fired", fired_schema)
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.filter(F.col(key).isNotNull()).select(key, order, value)
+        rows = batch.filter(F.col(key).isNotNull()).select(key, order, value).persist()
         pending = pending_state.read_before(batch_id)
         fired = fired_state.read_before(batch_id)
         numbered = keyed_row_number(rows.unionByName(pending), [key], [order], name="_rn")
@@ -164,6 +164,7 @@ def count_windows_job(
             )
         finally:
             numbered.unpersist()
+            rows.unpersist()
 
     return start_for_each_batch(stream, step, checkpoint, trigger=trigger)
 
@@ -192,8 +193,10 @@ def trigger_windows_job(
     state = VersionedTable(stream.sparkSession, f"{checkpoint}-state", state_schema)
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.filter(F.col(key).isNotNull()).withColumn(
-            "_fire", F.coalesce(fires, F.lit(False)).cast("int")
+        rows = (
+            batch.filter(F.col(key).isNotNull())
+            .withColumn("_fire", F.coalesce(fires, F.lit(False)).cast("int"))
+            .persist()
         )
         before = state.read_before(batch_id)
         numbered = keyed_running(rows, [key], [order], {"_fired_in": ("sum", F.col("_fire"))})
@@ -246,6 +249,7 @@ def trigger_windows_job(
             state.write(updated, batch_id)
         finally:
             merged.unpersist()
+            rows.unpersist()
 
     return start_for_each_batch(stream, step, checkpoint, trigger=trigger)
 
@@ -278,7 +282,7 @@ def sliding_count_windows_job(
     tail_state = VersionedTable(spark, f"{checkpoint}-tail", tail_schema)
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.filter(F.col(key).isNotNull()).select(key, order, value)
+        rows = batch.filter(F.col(key).isNotNull()).select(key, order, value).persist()
         counts = counts_state.read_before(batch_id)
         tail = tail_state.read_before(batch_id)
         local = keyed_row_number(rows, [key], [order], name="_local")
@@ -318,5 +322,6 @@ def sliding_count_windows_job(
             )
         finally:
             numbered.unpersist()
+            rows.unpersist()
 
     return start_for_each_batch(stream, step, checkpoint, trigger=trigger)
