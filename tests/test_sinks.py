@@ -89,3 +89,26 @@ def test_generated_records_start_at_zero(spark):
     from tidewater.sources.generate import generate
 
     assert [r.value for r in generate(spark, 10).collect()] == [f"Number:{i}" for i in range(10)]
+
+
+def test_rolling_text_stream_rolls_per_micro_batch(spark, tmp_path):
+    import os
+
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from tidewater.sinks.files import start_rolling_text_stream
+
+    src = tmp_path / "in"
+    src.mkdir()
+    for n, chunk in enumerate([["a", "b", "c"], ["d", "e"]]):
+        path = str(src / f"part-{n}.parquet")
+        pq.write_table(pa.table({"value": chunk}), path)
+        os.utime(path, (1_700_000_000 + n, 1_700_000_000 + n))
+    lines = spark.readStream.schema("value string").option("maxFilesPerTrigger", 1).parquet(str(src))
+    query = start_rolling_text_stream(lines, str(tmp_path / "out"), str(tmp_path / "ckpt"), max_records_per_file=2, idle_roll="1 second")
+    query.processAllAvailable()
+    query.stop()
+    files = [f for f in os.listdir(tmp_path / "out") if f.endswith(".txt")]
+    assert len(files) >= 3
+    assert sorted(r.value for r in spark.read.text(str(tmp_path / "out")).collect()) == ["a", "b", "c", "d", "e"]

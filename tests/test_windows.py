@@ -129,3 +129,22 @@ def test_arrival_delay_profile_counts_late_arrivals(spark, tmp_path):
     row = arrival_delay_profile(spark, str(tmp_path)).collect()[0]
     assert (row.id, row.readings, row.max_delay) == ("s1", 4, 400.0)
     assert (row.over_3s, row.over_10s, row.over_300s) == (3, 2, 1)
+
+
+def test_process_windows_runs_user_code_per_window(spark):
+    import pandas as pd
+
+    from tidewater.operators.windows import process_windows
+
+    df = _readings(spark, [1, 4, 9, 12, 15], [5, 1, 3, 7, 2])
+
+    def spread(start, end, rows):
+        return pd.DataFrame({
+            "id": [rows["id"].iloc[0]],
+            "start": [int(pd.Timestamp(start).timestamp())],
+            "spread": [int(rows["vc"].max() - rows["vc"].min())],
+        })
+
+    got = sorted(tuple(r) for r in process_windows(df, ["id"], event_time("ts"), "10 seconds", spread, "id string, start long, spread long").collect())
+    assert got == [("s1", 0, 4), ("s1", 10, 5)]
+

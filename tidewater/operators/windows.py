@@ -282,3 +282,31 @@ def trigger_windows(
         .filter(F.col("__closed") == 1)
         .drop("__closed")
     )
+
+
+def process_windows(
+    df: DataFrame,
+    keys: Sequence[str],
+    time: Column,
+    size: str,
+    fn,
+    schema: str,
+) -> DataFrame:
+    """Run user code over the rows of each key and tumbling time window.
+
+    ``fn(window_start, window_end, rows)`` gets one window's rows as a pandas
+    DataFrame (with the key columns) and returns a pandas DataFrame matching
+    ``schema``.  One group is one key's window, so its size is bounded by
+    the window length.  Use the built-in aggregates above when they can
+    express the result; this is for logic they cannot.
+    """
+    import pandas as pd
+
+    w = F.window(time, size)
+    grouped = df.withColumn("_window_start", w.start).withColumn("_window_end", w.end)
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        start, end = pdf["_window_start"].iloc[0], pdf["_window_end"].iloc[0]
+        return fn(start, end, pdf.drop(columns=["_window_start", "_window_end"]))
+
+    return grouped.groupBy(*keys, "_window_start", "_window_end").applyInPandas(run, schema)

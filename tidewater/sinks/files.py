@@ -141,3 +141,30 @@ def written_files(spark: SparkSession, path: str, suffix: str = ".txt") -> DataF
         F.col("bytes").cast("bigint").alias("bytes"),
         F.col("lines").cast("bigint").alias("lines"),
     )
+
+
+def start_rolling_text_stream(
+    lines: DataFrame,
+    path: str,
+    checkpoint: str,
+    line: str = "value",
+    max_records_per_file: int = 100_000,
+    idle_roll: str = "10 seconds",
+):
+    """Append a stream of lines as text part files.
+
+    Spark's file sink starts new files at every micro-batch, so a file is
+    rolled after at most ``idle_roll`` (the trigger interval), and within a
+    micro-batch after ``max_records_per_file`` lines.  The sink's own log
+    records which files belong to committed micro-batches, so a restart
+    neither loses nor repeats lines.
+    """
+    return (
+        lines.select(line)
+        .writeStream.format("text")
+        .option("path", path)
+        .option("checkpointLocation", checkpoint)
+        .option("maxRecordsPerFile", max_records_per_file)
+        .trigger(processingTime=idle_roll)
+        .start()
+    )
