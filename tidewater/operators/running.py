@@ -119,28 +119,38 @@ def keyed_running(
     for name, (_, value) in aggs.items():
         base = base.withColumn(vals[name], value)
 
-    # Step 2: running values inside each (key, bucket), and each bucket's
-    # total over the same partitioning -- so the input is scanned and
-    # shuffled once, and the totals below need no second pass over it.
+    # Step 2: running values inside each (key, bucket).
     last = Window.currentRow if include_current else -1
-    w_part = Window.partitionBy(*keys, _BUCKET)
-    w_in = w_part.orderBy(*order).rowsBetween(Window.unboundedPreceding, last)
-    w_all = w_part.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    fns = {"sum": F.sum, "count": F.count, "max": F.max, "min": F.min}
+    w_in = (
+        Window.partitionBy(*keys, _BUCKET)
+        .orderBy(*order)
+        .rowsBetween(Window.unboundedPreceding, last)
+    )
     inner = base
+    for name, (kind, _) in aggs.items():
+        v = F.col(vals[name])
+        if kind == "sum":
+            expr = F.sum(v)
+        elif kind == "count":
+            expr = F.count(v)
+        elif kind == "max":
+            expr = F.max(v)
+        elif kind == "min":
+            expr = F.min(v)
+        else:  # first: taken from the totals table below
+            continue
+        inner = inner.withColumn(f"__in_{vals[name]}", expr.over(w_in))
+
+    # Step 3: per (key, bucket) totals, then the total of earlier buckets.
+    total_exprs = []
     for name, (kind, _) in aggs.items():
         v = F.col(vals[name])
         if kind == "first":
-            total = F.first(v, ignorenulls=False).over(w_all)
+            total_exprs.append(_first_by(v, order).alias(f"__tot_{vals[name]}"))
         else:
-            inner = inner.withColumn(f"__in_{vals[name]}", fns[kind](v).over(w_in))
-            total = fns[kind](v).over(w_part)
-        inner = inner.withColumn(f"__tot_{vals[name]}", total)
-
-    # Step 3: one row per (key, bucket), then the total of earlier buckets.
-    totals = inner.groupBy(*keys, _BUCKET).agg(
-        *[F.first(f"__tot_{vals[name]}").alias(f"__tot_{vals[name]}") for name in aggs]
-    )
+            fn = {"sum": F.sum, "count": F.count, "max": F.max, "min": F.min}[kind]
+            total_exprs.append(fn(v).alias(f"__tot_{vals[name]}"))
+    totals = base.groupBy(*keys, _BUCKET).agg(*total_exprs)
     w_prev = Window.partitionBy(*keys).orderBy(_BUCKET)
     w_before = w_prev.rowsBetween(Window.unboundedPreceding, -1)
     w_upto = w_prev.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -189,7 +199,7 @@ def keyed_running(
         joined = joined.withColumn(name, result)
     own = {_BUCKET, "__cb", *[f"__ck{i}" for i in range(len(keys))]}
     for v in vals.values():
-        own |= {v, f"__in_{v}", f"__carry_{v}", f"__tot_{v}"}
+        own |= {v, f"__in_{v}", f"__carry_{v}"}
     return joined.drop(*[c for c in joined.columns if c in own])
 
 
