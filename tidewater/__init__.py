@@ -17,4 +17,13 @@ Subpackages:
 * ``plans``      -- the ready-made jobs, one function per job
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 __all__ = ["functions", "operators", "sources", "sinks", "streaming", "plans"]
+
+# Functions and classes of this package that run inside tasks (task
+# lifecycle hooks, user sinks, per-window code) are shipped by value, so
+# executors do not need the package installed to run them.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
