@@ -125,3 +125,26 @@ def test_map_with_lifecycle_runs_hooks_once_per_task(spark, tmp_path):
     assert sorted(tuple(r) for r in out.collect()) == [(-5, -4), (1, 2), (2147483647, 2147483648)]
     names = sorted(p.name for p in marks.iterdir())
     assert names == sorted([f"setup-{i}" for i in range(3)] + [f"teardown-{i}" for i in range(3)])
+
+
+def test_task_code_unpickles_where_the_package_is_not_installed(tmp_path):
+    import subprocess
+    import sys
+
+    from pyspark import cloudpickle
+
+    from tidewater.plans.numbers import PlusOne
+    from tidewater.sinks.custom import JsonLineSink
+
+    payload = tmp_path / "hooks.pkl"
+    payload.write_bytes(cloudpickle.dumps([PlusOne(), JsonLineSink(str(tmp_path / "out"))]))
+    probe = (
+        "import pickle, sys\n"
+        "assert not any(p.endswith('repo') for p in sys.path)\n"
+        f"hooks = pickle.loads(open({str(payload)!r}, 'rb').read())\n"
+        "print(type(hooks[0]).__name__, type(hooks[1]).__name__)\n"
+    )
+    env = {"PATH": "/usr/bin:/bin", "PYTHONPATH": ""}
+    done = subprocess.run([sys.executable, "-c", probe], cwd=tmp_path, env=env, capture_output=True, text=True, timeout=120)
+    assert done.returncode == 0, done.stderr
+    assert done.stdout.split() == ["PlusOne", "JsonLineSink"]
