@@ -23,15 +23,16 @@ from tidewater.llm.tables import stored
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 PACKED = PIECES + ", sequence_id long, offset long"
 
-#: Distinct words whose ids a task remembers before it starts afresh.
-KNOWN_WORDS = 300_000
+#: Distinct words whose ids a worker remembers before it starts afresh.
+KNOWN_WORDS = 1_000_000
 
 
 class WordEncoder:
     """Ids of texts as little-endian 32-bit bytes, by a ``tokenizers`` file.
 
-    For vocabularies that drop white space: no token spans a space or a line
-    break, so every distinct word is encoded once and its ids are reused.
+    For vocabularies that ignore case and white space and never join letters
+    with punctuation: every distinct word is encoded once and its ids are
+    reused, also by later tasks of the same Python worker.
     """
 
     def __init__(self, definition: str):
@@ -39,18 +40,34 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.known: dict[str, bytes] = {"": b""}
+        self.known: dict[str, bytes] = {}
+        self.stops = dict(zip(",.", self.encode([",", "."]), strict=True))
+        self.known[""] = b""
+
+    def encode(self, words: list[str]) -> list[bytes]:
+        found = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
+        return [np.asarray(e.ids, "<u4").tobytes() for e in found]
+
+    def learn(self, words: set[str]) -> None:
+        """Remember ``words``; case and a closing stop don't need a new encoding."""
+        plain = {}
+        for word in words:
+            stem = word.lower() if word.isascii() else word
+            stop = stem[-1] if stem[-1] in self.stops and stem[-2:-1].isalpha() else ""
+            plain[word] = stem.removesuffix(stop), stop
+        known = self.known
+        new = list({stem for stem, _ in plain.values()}.difference(known))
+        known.update(zip(new, self.encode(new), strict=True))
+        for word, (stem, stop) in plain.items():
+            known[word] = known[stem] + self.stops[stop] if stop else known[stem]
 
     def __call__(self, text: str) -> bytes:
         words = text.replace("\n", " ").split(" ")
-        if new := list(set(words).difference(self.known)):
+        if new := set(words).difference(self.known):
             if len(self.known) > KNOWN_WORDS:
                 self.known = {"": b""}
-                new = [w for w in set(words) if w]
-            found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            self.known.update(
-                (w, np.asarray(e.ids, "<u4").tobytes()) for w, e in zip(new, found, strict=True)
-            )
+                new = set(words) - {""}
+            self.learn(new)
         return b"".join(map(self.known.__getitem__, words))
 
 
@@ -89,12 +106,14 @@ def token_pieces(
     as little-endian unsigned 32-bit integers.
     """
     with open(tokenizer_path, encoding="utf-8") as f:
-        definition = docs.sparkSession.sparkContext.broadcast(f.read())
+        definition = docs.sparkSession.sparkContext.broadcast({"definition": f.read()})
     end = np.asarray([end_id], "<u4").tobytes()
     width = 4 * capacity
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = WordEncoder(definition.value)
+        shared = definition.value  # one object for all tasks of a worker
+        encode = shared.setdefault("encoder", None) or WordEncoder(shared["definition"])
+        shared["encoder"] = encode
         for batch in batches:
             doc, start, length, crc, total = [], [], [], [], []
             for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):

@@ -4,11 +4,24 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidewater.llm.chats import format_chats
 from tidewater.llm.packing import pack
-from tidewater.llm.tables import read_table, tokenizer_file
+from tidewater.llm.tables import read_table, stored, tokenizer_file
+from tidewater.llm.topk import quantized, top_k
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's tokens, packed into sequences of 4096."""
     docs = read_table(spark, data_dir, "documents")
     return pack(docs, tokenizer_file("word_bpe_49k.json"))
+
+
+def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every logged conversation that no longer one begins with, in ChatML."""
+    return format_chats(read_table(spark, data_dir, "conversations"))
+
+
+def top_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five best matches among all embeddings for every fiftieth one."""
+    vectors = stored(quantized(read_table(spark, data_dir, "embeddings")), "vectors")
+    return top_k(vectors, vectors.filter("vec_id % 50 = 0"))
