@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewater.llm.chats import format_chats
+from tidewater.llm.fingerprints import edited_fingerprints
+from tidewater.llm.licenses import scan_licenses
 from tidewater.llm.packing import pack
 from tidewater.llm.tables import read_table, stored, tokenizer_file
 from tidewater.llm.topk import quantized, top_k
@@ -25,3 +27,13 @@ def top_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five best matches among all embeddings for every fiftieth one."""
     vectors = stored(quantized(read_table(spark, data_dir, "embeddings")), "vectors")
     return top_k(vectors, vectors.filter("vec_id % 50 = 0"))
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licenses that every document states."""
+    return scan_licenses(read_table(spark, data_dir, "documents"))
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprints of every document and of its half-replaced text."""
+    return edited_fingerprints(read_table(spark, data_dir, "documents"))
