@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidewater.llm.chats import format_chats
 from tidewater.llm.fingerprints import edited_fingerprints
+from tidewater.llm.languages import held_out, identify, language_samples
 from tidewater.llm.licenses import scan_licenses
 from tidewater.llm.packing import pack
+from tidewater.llm.personal import personal_data
 from tidewater.llm.tables import read_table, stored, tokenizer_file
 from tidewater.llm.topk import quantized, top_k
 
@@ -37,3 +40,20 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprints of every document and of its half-replaced text."""
     return edited_fingerprints(read_table(spark, data_dir, "documents"))
+
+
+def found_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document."""
+    return personal_data(read_table(spark, data_dir, "documents"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from two thirds of them."""
+    docs = read_table(spark, data_dir, "documents")
+    return identify(docs.select("doc_id", "text"), language_samples(docs)).select(
+        "doc_id",
+        held_out(F.col("doc_id")).alias("held_out"),
+        "lang_pred",
+        F.col("lang_score").alias("score"),
+        F.col("lang_rejected").alias("rejected"),
+    )
