@@ -11,6 +11,8 @@ from tidewater.llm.languages import held_out, identify, language_samples
 from tidewater.llm.licenses import scan_licenses
 from tidewater.llm.packing import pack
 from tidewater.llm.personal import personal_data
+from tidewater.llm.pieces import encode
+from tidewater.llm.secrets import scan_secrets
 from tidewater.llm.tables import read_table, stored, tokenizer_file
 from tidewater.llm.topk import quantized, top_k
 
@@ -57,3 +59,14 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("lang_score").alias("score"),
         F.col("lang_rejected").alias("rejected"),
     )
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Key-like words of every document, judged by a random forest."""
+    return scan_secrets(read_table(spark, data_dir, "documents"))
+
+
+def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's vocabulary pieces."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return encode(docs, tokenizer_file("piece_bpe_32k.model")).drop("text")
