@@ -9,6 +9,7 @@ from tidewater.llm.chats import format_chats
 from tidewater.llm.fingerprints import edited_fingerprints
 from tidewater.llm.languages import held_out, identify, language_samples
 from tidewater.llm.licenses import scan_licenses
+from tidewater.llm.near_duplicates import near_duplicates
 from tidewater.llm.packing import pack
 from tidewater.llm.personal import personal_data
 from tidewater.llm.pieces import encode
@@ -70,3 +71,9 @@ def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's vocabulary pieces."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return encode(docs, tokenizer_file("piece_bpe_32k.model")).drop("text")
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share nine tenths of their three-word shingles."""
+    found = near_duplicates(read_table(spark, data_dir, "documents"), words=3, percent=90)
+    return found.select("doc_id", "n_shingles", "component_id")
