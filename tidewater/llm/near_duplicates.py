@@ -31,7 +31,7 @@ POWERS: dict[int, np.ndarray] = {}
 CLASSES: dict[tuple[int, int], tuple[int, int, int]] = {}
 
 #: How many sets of a block one task compares.
-BLOCK_SETS = 64
+BLOCK_SETS = 128
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -119,67 +119,66 @@ def part_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(keys) if keys else np.empty(0, U)
 
 
+class InvertedIndex:
+    """For each shingle, the ascending numbers of the sets that have it."""
+
+    def __init__(self, sets: list[np.ndarray], members: np.ndarray, percent: int):
+        self.percent, self.width = percent, len(sets)
+        self.sizes = np.array([len(s) for s in sets])
+        tokens = np.concatenate([sets[i] for i in members])
+        self.tokens, rank = np.unique(tokens, return_inverse=True)
+        # One sorted array of all lists: the shingle's rank, then the set.
+        self.entries = np.sort(rank * self.width + np.repeat(members, self.sizes[members]))
+        self.starts = np.searchsorted(self.entries, np.arange(len(self.tokens) + 1) * self.width)
+
+    def similar(self, query: np.ndarray) -> np.ndarray:
+        """The sets that share enough shingles with ``query``.
+
+        Any similar set shares ``needed`` of them.  With the longest lists
+        set aside, it is still in ``needed`` less their number of the others.
+        """
+        rank = np.minimum(np.searchsorted(self.tokens, query), len(self.tokens) - 1)
+        rank = rank[self.tokens[rank] == query]
+        needed = -(-self.percent * len(query) // 100)
+        if len(rank) < needed:
+            return np.empty(0, np.int64)
+        lengths = self.starts[rank + 1] - self.starts[rank]
+        # The longer the lists, the fewer are set aside for each shingle needed.
+        aside = min(needed - 1, int(needed / (np.log2(lengths.max()) + 1)))
+        order = np.argsort(lengths, kind="stable")
+        short, long = order[: len(order) - aside], order[len(order) - aside :]
+        ends = np.cumsum(lengths[short])
+        at = np.arange(ends[-1]) + np.repeat(self.starts[rank[short]] - ends + lengths[short], lengths[short])
+        shared = np.bincount(self.entries[at] % self.width, minlength=self.width)
+        found = np.flatnonzero(shared >= needed - aside)
+        probes = rank[long][:, None] * self.width + found
+        hits = self.entries[np.minimum(np.searchsorted(self.entries, probes), len(self.entries) - 1)] == probes
+        shared = shared[found] + hits.sum(0)
+        union = len(query) + self.sizes[found] - shared
+        return found[100 * shared >= self.percent * union]
+
+
 def linked(sets: list[np.ndarray], percent: int) -> Iterator[tuple[int, int]]:
     """Links that connect all sets which similar ones connect.
 
-    Searches from one set to the sets not yet reached, then from those it
-    found.  Links between sets that are already connected are not looked for.
+    Searches from one set among those not yet reached, then from those it
+    found.  Links between sets that are connected already are not looked for.
     """
-    sizes = np.array([len(s) for s in sets])
-    waiting, reached, index = np.ones(len(sets), bool), [], None
-    while waiting.any() or reached:
+    waiting, reached, indexed = np.ones(len(sets), bool), [], 0
+    while (left := int(waiting.sum())) and (left > 1 or reached):
         if not reached:
-            reached = [int(np.flatnonzero(waiting)[0])]
+            reached = [int(waiting.argmax())]
             waiting[reached[0]] = False
-        if not waiting.any():
-            return
-        if index is None or 2 * waiting.sum() < indexed:
-            ids = np.flatnonzero(waiting)
-            indexed = len(ids)
-            tokens = np.concatenate([sets[i] for i in ids])
-            order = np.argsort(tokens, kind="stable")
-            index = tokens[order], np.repeat(ids, sizes[ids])[order]
+        if not indexed or 2 * left < indexed:
+            index, indexed = InvertedIndex(sets, np.flatnonzero(waiting), percent), left
         query = reached.pop()
-        found = occurring(*index, sets[query], sizes, percent)
+        found = index.similar(sets[query])
         for other in found[waiting[found]].tolist():
             waiting[other] = False
             reached.append(other)
             yield query, other
 
 
-def occurring(
-    tokens: np.ndarray, ids: np.ndarray, query: np.ndarray, sizes: np.ndarray, percent: int
-) -> np.ndarray:
-    """Ids of the indexed sets that share enough shingles with ``query``.
-
-    ``tokens`` are the sorted shingles of all sets and ``ids`` the sets that
-    they are in, ascending for each shingle.
-    """
-    first, last = np.searchsorted(tokens, query), np.searchsorted(tokens, query, "right")
-    lengths = last - first
-    needed = -(-percent * len(query) // 100)
-    longest = int(lengths.max(initial=0))
-    if not longest or (lengths > 0).sum() < needed:
-        return np.empty(0, np.int64)
-    # The more lists are set aside, the fewer ids are merged and the more are probed.
-    aside = int(needed / (0.01 * np.log2(longest + 1) + 1)) if longest > 8 else 0
-    aside = min(aside, needed - 1)
-    order = np.argsort(lengths, kind="stable")
-    short, long = order[: len(order) - aside], order[len(order) - aside :]
-    merged = np.concatenate([ids[first[i] : last[i]] for i in short if lengths[i]] or [ids[:0]])
-    found, shared = np.unique(merged, return_counts=True)
-    enough = shared >= needed - aside
-    found, shared = found[enough], shared[enough]
-    for i in long:
-        if not len(found):
-            break
-        entries = ids[first[i] : last[i]]
-        at = np.minimum(np.searchsorted(entries, found), len(entries) - 1)
-        shared = shared + (entries[at] == found)
-    union = len(query) + sizes[found] - shared
-    return found[100 * shared >= percent * union]
-
-
 def shingled(docs: DataFrame, words: int) -> DataFrame:
     """``doc_id, text_hash, n_shingles`` and ``set_key``, equal for equal sets.
 
