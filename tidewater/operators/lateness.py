@@ -57,12 +57,13 @@ def mark_late(
         bounds=bounds,
     )
     t = F.col(ts)
-    start = t - F.pmod(t, F.lit(size_seconds))
+    # Sums beyond the 64-bit range are null; such readings are never late.
+    start = F.try_subtract(t, F.pmod(t, F.lit(size_seconds)))
     return (
         marked.withColumn("window_start", start)
-        .withColumn("window_end", start + F.lit(size_seconds))
+        .withColumn("window_end", F.try_add("window_start", F.lit(size_seconds)))
         .withColumn(
             "late",
-            F.coalesce(F.col("window_end") <= F.col("max_ts") - F.lit(delay_seconds), F.lit(False)),
+            F.coalesce(F.col("window_end") <= F.try_subtract("max_ts", F.lit(delay_seconds)), F.lit(False)),
         )
     )

@@ -28,6 +28,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,6 +36,9 @@ from tidewater.session import shuffle_partitions
 
 _BUCKET = "__bucket"
 
+#: The number of cut points that ranges are chosen from.
+CUTS = 1024
+
 KINDS = ("sum", "count", "max", "min", "first")
 
 
@@ -51,32 +55,37 @@ def default_buckets(df: DataFrame) -> int:
 
 
 def order_bounds(df: DataFrame, order_value: Column) -> tuple | None:
-    """``(min, max)`` of ``order_value`` over ``df`` as a one-row aggregate.
+    """Cut points of ``order_value`` that leave about as many rows between each two.
 
-    Any range that covers the values works as bounds, so callers may take
-    them from a cheaper superset -- the raw column of the table a derived
-    input comes from -- instead of re-running the derivation.
+    Any cut points give right results, so callers may take them from a
+    cheaper superset -- the raw column of the table a derived input comes
+    from -- instead of re-running the derivation.
     """
-    lo, hi = df.agg(F.min(order_value), F.max(order_value)).first()
-    return None if lo is None else (lo, hi)
+    shares = [i / CUTS for i in range(1, CUTS)]
+    cuts = df.agg(F.percentile_approx(order_value.cast("double"), shares, 20 * CUTS)).first()[0]
+    return None if cuts is None else tuple(cuts)
 
 
-def range_bucket(
-    df: DataFrame, order_value: Column, n_buckets: int, bounds: tuple | None = None
-) -> Column:
-    """A bucket number that never decreases as ``order_value`` grows.
+def with_range_bucket(
+    df: DataFrame, name: str, order_value: Column, n_buckets: int, bounds: tuple | None = None
+) -> DataFrame:
+    """Add a bucket number that never decreases as ``order_value`` grows.
 
-    The range ``bounds`` (computed with :func:`order_bounds` when not given)
-    is cut into ``n_buckets`` equal widths; values outside it are clamped.
+    Buckets lie between cut points of ``bounds`` (computed with
+    :func:`order_bounds` when not given), so a few values far from all others
+    don't push the rest into one bucket.  Null values have no bucket.
     """
-    if bounds is None:
-        bounds = order_bounds(df, order_value)
-    if bounds is None:
-        return F.lit(0).cast("long")
-    lo, hi = float(bounds[0]), float(bounds[1])
-    width = max(1.0, (hi - lo + 1.0) / n_buckets)
-    raw = F.floor((order_value.cast("double") - F.lit(lo)) / F.lit(width)).cast("long")
-    return F.least(F.greatest(raw, F.lit(0)), F.lit(n_buckets - 1))
+    cuts = order_bounds(df, order_value) if bounds is None else bounds
+    chosen = sorted(set((cuts or ())[:: max(1, CUTS // n_buckets)]))
+    if not chosen:
+        return df.withColumn(name, F.lit(0).cast("long"))
+    value, found = f"{name}_value", f"{name}_found"
+    ranges = Bucketizer(
+        splits=[float("-inf"), *chosen, float("inf")], inputCol=value, outputCol=found, handleInvalid="keep"
+    )
+    bucket = F.when(F.col(value).isNotNull(), F.col(found).cast("long"))
+    placed = ranges.transform(df.withColumn(value, order_value.cast("double")))
+    return placed.withColumn(name, bucket).drop(value, found)
 
 
 def keyed_running(
@@ -115,7 +124,7 @@ def keyed_running(
         df = df.filter(F.col(k).isNotNull())
 
     vals = {name: f"__v_{i}" for i, name in enumerate(aggs)}
-    base = df.withColumn(_BUCKET, range_bucket(df, order_value, n_buckets, bounds))
+    base = with_range_bucket(df, _BUCKET, order_value, n_buckets, bounds)
     for name, (_, value) in aggs.items():
         base = base.withColumn(vals[name], value)
 

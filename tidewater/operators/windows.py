@@ -17,15 +17,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewater.operators.running import default_buckets, keyed_running, range_bucket
+from tidewater.operators.running import default_buckets, keyed_running, with_range_bucket
 
 READING = ("id", "ts", "vc")
 
 
 def event_time(ts_seconds: Column | str) -> Column:
-    """Epoch seconds as a timestamp."""
+    """Epoch seconds as a timestamp; null outside the years 1 to 9999."""
     t = F.col(ts_seconds) if isinstance(ts_seconds, str) else ts_seconds
-    return F.timestamp_seconds(t)
+    return F.when(t.between(-62_135_596_800, 253_402_300_799), F.timestamp_seconds(t))
 
 
 def windowed(
@@ -117,7 +117,7 @@ def gap_sessions(
         stamped = stamped.filter(F.col(k).isNotNull())
     if n_buckets is None:
         n_buckets = default_buckets(stamped)
-    stamped = stamped.withColumn("_b", range_bucket(stamped, F.col("_tus"), n_buckets, bounds))
+    stamped = with_range_bucket(stamped, "_b", F.col("_tus"), n_buckets, bounds)
 
     w_in = Window.partitionBy(*keys, "_b").orderBy("_tus", *order)
     prev_t = F.lag("_tus").over(w_in)

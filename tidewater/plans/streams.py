@@ -22,7 +22,7 @@ from tidewater.operators.words import tokenize
 from tidewater.plans.joins import join_sides
 from tidewater.session import run_folder
 from tidewater.sources.tables import stream_table
-from tidewater.sources.text import read_line_stream
+from tidewater.sources.text import ANY_AGE, read_line_stream
 from tidewater.streaming.runner import (
     drain,
     read_batch_folders,
@@ -240,7 +240,7 @@ def watermark_window_counts(lines: DataFrame, delay: str = "3 seconds", size: st
 def run_watermark_window_counts(spark: SparkSession, slices: str, delay: str = "3 seconds") -> DataFrame:
     """Run :func:`watermark_window_counts` over a folder of line tables, file by file."""
     schema = spark.read.parquet(slices).schema
-    lines = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(slices)
+    lines = spark.readStream.schema(schema).option("maxFileAge", ANY_AGE).option("maxFilesPerTrigger", 1).parquet(slices)
     spark, out = _run_to_files(watermark_window_counts(lines, delay), "watermark-windows")
     return _read_sink(spark, out, WINDOW_COUNT_SCHEMA)
 

@@ -330,7 +330,7 @@ def arrival_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     so a busy sensor is combined per task before the shuffle.
     """
     readings = sensor_readings_from_lines(spark, data_dir)
-    delay = (F.unix_micros("arrived_at") - F.col("ts") * 1_000_000) / F.lit(1_000_000.0)
+    delay = F.unix_micros("arrived_at") / F.lit(1_000_000.0) - F.col("ts")
     with_delay = readings.select("id", delay.alias("delay"))
     quantiles = F.percentile_approx("delay", [0.5, 0.9, 0.99], 1000)
     over = [

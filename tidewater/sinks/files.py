@@ -45,7 +45,9 @@ def hour_bucket(ts: Column | str, zone: str = "UTC") -> Column:
     Independent of the session time zone.
     """
     t = F.col(ts) if isinstance(ts, str) else ts
-    local = F.convert_timezone(F.current_timezone(), F.lit(zone), t.cast("timestamp_ntz"))
+    # Count from an instant, since local times repeat when summer time ends.
+    in_utc = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(secs=F.unix_micros(t) / F.lit(1_000_000))
+    local = F.convert_timezone(F.lit("UTC"), F.lit(zone), in_utc)
     return F.date_format(local, "yyyy-MM-dd HH")
 
 

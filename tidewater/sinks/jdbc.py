@@ -2,21 +2,20 @@
 
 Rows are inserted by position as ``(id, ts, vc)`` -- text, 64-bit and 32-bit
 integer columns -- in batches of at most ``batch_size`` rows, with plain
-inserts (no update, merge or de-duplication).  A failed batch write is
-retried up to ``attempts`` times.  Connection settings are parameters; none
+inserts (no update, merge or de-duplication).  Every task commits its rows in
+one transaction, and Spark retries a failed task, so nothing here repeats a
+write whose other tasks have committed.  Connection settings are parameters; none
 is built in.  On a stream, :func:`start_jdbc_stream` writes every trigger
 interval (3 s by default) through ``foreachBatch``.
 """
 
 from __future__ import annotations
 
-import time
-
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 WS_COLUMNS = ("id", "ts", "vc")
-WS_COLUMN_TYPES = "id VARCHAR(256), ts BIGINT, vc INTEGER"
+WS_COLUMN_TYPES = "ts BIGINT, vc INTEGER"
 
 
 def rows_for_table(readings: DataFrame) -> DataFrame:
@@ -32,24 +31,15 @@ def write_jdbc(
     table: str,
     properties: dict[str, str],
     batch_size: int = 100,
-    attempts: int = 3,
-    backoff_s: float = 1.0,
 ) -> None:
     """Append the readings to ``table`` in batches of ``batch_size`` rows."""
-    rows = rows_for_table(readings)
-    for attempt in range(1, attempts + 1):
-        try:
-            (
-                rows.write.mode("append")
-                .option("batchsize", batch_size)
-                .option("createTableColumnTypes", WS_COLUMN_TYPES)
-                .jdbc(url, table, properties=properties)
-            )
-            return
-        except Exception:
-            if attempt == attempts:
-                raise
-            time.sleep(backoff_s * attempt)
+    (
+        rows_for_table(readings)
+        .write.mode("append")
+        .option("batchsize", batch_size)
+        .option("createTableColumnTypes", WS_COLUMN_TYPES)
+        .jdbc(url, table, properties=properties)
+    )
 
 
 def start_jdbc_stream(
@@ -60,13 +50,12 @@ def start_jdbc_stream(
     checkpoint: str,
     trigger: str = "3 seconds",
     batch_size: int = 100,
-    attempts: int = 3,
 ) -> StreamingQuery:
     """Insert a stream of readings every ``trigger``, at least once."""
     return (
         readings.writeStream.option("checkpointLocation", checkpoint)
         .foreachBatch(
-            lambda batch, _: write_jdbc(batch, url, table, properties, batch_size, attempts)
+            lambda batch, _: write_jdbc(batch, url, table, properties, batch_size)
         )
         .trigger(processingTime=trigger)
         .start()

@@ -62,7 +62,6 @@ def start_kafka_stream(
     topic: str,
     checkpoint: str,
     trigger: str = "2 seconds",
-    transaction_timeout_ms: int = 600_000,
 ) -> StreamingQuery:
     """Publish a stream of records to ``topic``, checkpointed every trigger."""
     return (
@@ -70,7 +69,6 @@ def start_kafka_stream(
         .option("kafka.bootstrap.servers", bootstrap_servers)
         .option("topic", topic)
         .option("includeHeaders", "headers" in records.columns)
-        .option("kafka.transaction.timeout.ms", transaction_timeout_ms)
         .option("checkpointLocation", checkpoint)
         .trigger(processingTime=trigger)
         .start()

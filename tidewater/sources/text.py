@@ -27,33 +27,46 @@ def read_text_files(spark: SparkSession, folder: str, with_file: bool = False) -
     """Every line of every file under ``folder`` (searched recursively)."""
     lines = (
         spark.read.schema(LINE_SCHEMA)
+        .option("maxFileAge", ANY_AGE)
         .option("recursiveFileLookup", "true")
-        .text(folder)
     )
+    if archive:
+        lines = lines.option("cleanSource", "archive").option("sourceArchiveDir", archive)
+    lines = lines.text(folder)
     if with_file:
         return lines.select(relative_file(folder).alias("file"), "value")
     return lines
 
 
+#: Streams skip files older than this, counted from the newest; so none is skipped.
+ANY_AGE = "36500d"
+
+
 def read_line_stream(
     spark: SparkSession,
     folder: str,
     max_files_per_trigger: int = 1000,
     with_file: bool = True,
+    archive: str | None = None,
 ) -> DataFrame:
     """Lines of files as they appear in a watched ``folder``, as a stream.
 
     Files are taken oldest first, at most ``max_files_per_trigger`` per
     micro-batch, and each file exactly once: the stream's checkpoint
     records which files were consumed.  Files must appear complete (moved
-    in, not written in place).
+    in, not written in place); how old they are doesn't matter.  With an
+    ``archive`` folder, consumed files are moved there, which keeps the
+    listing of ``folder`` short.
     """
     lines = (
         spark.readStream.schema(LINE_SCHEMA)
         .option("maxFilesPerTrigger", max_files_per_trigger)
+        .option("maxFileAge", ANY_AGE)
         .option("recursiveFileLookup", "true")
-        .text(folder)
     )
+    if archive:
+        lines = lines.option("cleanSource", "archive").option("sourceArchiveDir", archive)
+    lines = lines.text(folder)
     if with_file:
         return lines.select(relative_file(folder).alias("file"), "value")
     return lines

@@ -22,8 +22,6 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-DEFAULT_TIMEOUT_S = 3600
-
 
 def _trigger(writer, trigger: str | None):
     if trigger is None:
@@ -71,10 +69,13 @@ def start_for_each_batch(
     return _trigger(writer, trigger).start()
 
 
-def drain(query: StreamingQuery, timeout_s: int = DEFAULT_TIMEOUT_S) -> None:
-    """Wait for an ``availableNow`` job to finish; re-raise its failure."""
+def drain(query: StreamingQuery, timeout_s: int | None = None) -> None:
+    """Wait for an ``availableNow`` job to finish; re-raise its failure.
+
+    Waits as long as the job takes unless ``timeout_s`` is given.
+    """
     finished = query.awaitTermination(timeout_s)
-    if not finished:
+    if timeout_s is not None and not finished:
         query.stop()
         raise TimeoutError(f"streaming job {query.name or query.id} did not finish")
     error = query.exception()
