@@ -22,12 +22,13 @@ def with_next(rows: DataFrame, key: str, tie: str, values: dict[str, Column]) ->
     pieces = 4 * shuffle_partitions(rows.sparkSession)
     number = F.col(key).cast("double")
     shares = [i / pieces for i in range(1, pieces)]
-    cuts = rows.agg(F.percentile_approx(number, shares, 100 * pieces)).first()[0] or []
+    cuts = rows.agg(F.percentile_approx(number, shares, 100 * pieces)).first()[0] or [0.0]
     splits = [float("-inf"), *sorted(set(cuts)), float("inf")]
     ranges = Bucketizer(
         splits=splits, inputCol="next_key", outputCol="next_range", handleInvalid="keep"
     )
     placed = ranges.transform(rows.withColumn("next_key", number))
+    placed = placed.withColumn("next_range", F.coalesce("next_range", F.lit(float(len(splits)))))
 
     # One row for each range: small, however many rows there are.
     firsts = placed.groupBy("next_range").agg(F.min(F.struct(F.col(key).isNull(), key)).alias("first"))
