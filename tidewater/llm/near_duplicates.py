@@ -2,21 +2,21 @@
 
 1. Every document becomes a set of shingle hashes; equal sets are one set.
 2. Sets are cut into so many parts by hash that two similar sets must have
-   an equal part.  Sets with an equal part are put into one block.
+   some equal parts.  Sets with an equal, rare part are put into one block.
 3. In each block an inverted index answers, for one set after the other,
    which sets share enough shingles with it (the T-occurrence problem).
    Short lists are merged; the longest ones are only probed for ids that can
-   still reach the number.
+   still reach the number.  Large blocks are dealt out to several tasks.
 4. The links found join the documents into components.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.llm.components import components
@@ -30,9 +30,12 @@ INVERSE = pow(BASE, -1, 2**64)
 POWERS: dict[int, np.ndarray] = {}
 CLASSES: dict[tuple[int, int], tuple[int, int, int]] = {}
 
-#: How many sets of a block one task compares.
+#: About how many sets of a block meet in one task.
 BLOCK_SETS = 128
 
+#: About how many sets of a larger block go to all of its tasks.
+PIVOTS = 8
+
 
 def _mixed(x: np.ndarray) -> np.ndarray:
     """Hashes spread evenly over 64 bits."""
@@ -95,18 +98,21 @@ def size_class(size: int, percent: int) -> tuple[int, int, int]:
     return CLASSES[size, percent]
 
 
-def part_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """Keys of a set's parts, one of which every similar, different set shares.
+def part_keys(shingles: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of a set's parts, and of how many any similar, different set shares.
 
     Sets differ in at most ``(100 - percent) / (100 + percent)`` of their
     summed sizes, and each difference changes one part.  Parts are made for
     the set's own size class and for the next one, where its larger partners
     are.  Empty parts count only if a set has so many that they could be all
     that it shares.
+
+    The second array holds twice the number of parts shared at least, plus one
+    for parts of the next class.
     """
-    n, keys = len(shingles), []
+    n, keys, needs = len(shingles), [np.empty(0, U)], [np.empty(0, np.int64)]
     own = size_class(n, percent)
-    for number, high, parts in (own, size_class(own[1] + 1, percent)):
+    for following, (number, high, parts) in enumerate((own, size_class(own[1] + 1, percent))):
         if parts == 1:
             continue
         part = ((shingles >> U(32)) * U(parts)) >> U(32)
@@ -115,8 +121,10 @@ def part_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
         key = _mixed(sums[bounds[1:]] - sums[bounds[:-1]] + U(number << 32) + np.arange(parts, dtype=U))
         filled = np.diff(bounds) > 0
         most = (n + min(high, n * 100 // percent)) * (100 - percent) // (100 + percent)
-        keys.append(key if parts - filled.sum() >= parts - most else key[filled])
-    return np.concatenate(keys) if keys else np.empty(0, U)
+        shared = int(filled.sum()) - most
+        keys.append(key[filled] if shared > 0 else key)
+        needs.append(np.full(len(keys[-1]), 2 * max(shared, 1) + following))
+    return np.concatenate(keys), np.concatenate(needs)
 
 
 class InvertedIndex:
@@ -197,82 +205,127 @@ def shingled(docs: DataFrame, words: int) -> DataFrame:
 
 
 def sharing_parts(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """``a, b``: sets and the smallest set that they share a part with."""
+    """``a, b``: sets and the smallest set that they share a rare part with.
+
+    A set that must share ``k`` parts with any similar one does without its
+    ``k - 1`` most common parts: the rarest part that two similar sets share
+    is never among them.  So a passage in many texts doesn't bring them
+    together.
+    """
 
     def parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen = set()  # a task gives copies out once
         for batch in batches:
             for at in range(0, len(batch), 500):
-                keys, ids = [np.empty(0, U)], [np.empty(0, U)]
+                keys, needs, ids = [np.empty(0, U)], [np.empty(0, np.int64)], [np.empty(0, U)]
                 for text in batch["text"].iloc[at : at + 500]:
                     if text is None or (shingles := shingle_set(text, words)).size == 0:
                         continue
                     set_key = _mixed(shingles + U(1)).sum(dtype=U)
                     if set_key not in seen:
                         seen.add(set_key)
-                        keys.append(part_keys(shingles, percent))
-                        ids.append(np.full(len(keys[-1]), set_key, U))
+                        key, need = part_keys(shingles, percent)
+                        keys.append(key)
+                        needs.append(need)
+                        ids.append(np.full(len(key), set_key, U))
                 yield pd.DataFrame(
-                    {"part": np.concatenate(keys).view(np.int64), "a": np.concatenate(ids).view(np.int64)}
+                    {
+                        "part": np.concatenate(keys).view(np.int64),
+                        "a": np.concatenate(ids).view(np.int64),
+                        "need": np.concatenate(needs),
+                    }
                 )
 
     same = Window.partitionBy("part")
-    shared = docs.select("text").mapInPandas(parts, "part long, a long")
-    shared = shared.withColumn("b", F.min("a").over(same))
-    return shared.filter("a != b").select("a", "b").distinct()
+    made = docs.select("text").mapInPandas(parts, "part long, a long, need long")
+    over_same = {"b": F.min("a"), "c": F.max("a"), "n": F.count("*")}
+    shared = made.select("*", *[value.over(same).alias(name) for name, value in over_same.items()])
+    common_first = Window.partitionBy("a", "need").orderBy(F.desc("n"), "part")
+    rare = (
+        shared.filter("b != c")
+        .select("part", "a", "need", F.dense_rank().over(common_first).alias("place"))
+        .filter("place >= need div 2")
+        .select("part", "a", F.min("a").over(same).alias("b"))
+    )
+    return rare.filter("a != b").select("a", "b").distinct()
 
 
-def links(docs: DataFrame, sets: DataFrame, words: int, percent: int) -> DataFrame:
-    """Links ``a, b`` between different sets, enough to connect all similar ones.
+def compared(docs: DataFrame, members: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links ``a, b`` that connect the similar sets among those that meet.
 
-    ``sets`` is ``shingled(docs, words)``.  Blocks of more than
-    ``BLOCK_SETS`` sets are dealt out so that every two of their sets meet in
-    some task.
+    ``members`` names one document (``id``, ``text_hash``) for each set, and
+    the ``meetings`` (``i``, ``j``) of its ``block`` that the set goes to.
     """
-    blocks = components(sharing_parts(docs, words, percent))
-    sizes = blocks.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_SETS * 2).alias("shares"))
-    texts = sets.groupBy("set_key").agg(F.min("text_hash").alias("text_hash"))
-    chosen = (
-        blocks.join(sizes, "component")
-        .join(texts, F.col("node") == F.col("set_key"))
-        .select("text_hash", "component", "set_key", "shares")
-    )
-
-    def rebuild(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen = set()
-        for batch in batches:
-            batch = batch[~batch["set_key"].isin(seen)].drop_duplicates("set_key")
-            seen.update(batch["set_key"])
-            sets = [shingle_set(t, words).view(np.int64) for t in batch.pop("text")]
-            yield batch.assign(shingles=pd.Series(sets, index=batch.index, dtype=object))
-
-    members = (
-        docs.select(F.xxhash64("text").alias("text_hash"), "text")
-        .join(chosen, "text_hash")
-        .drop("text_hash")
-        .mapInPandas(rebuild, "component long, set_key long, shares long, shingles array<long>")
-    )
-    own = F.pmod(F.xxhash64("set_key"), "shares")
-    meetings = F.transform(
-        F.sequence(F.lit(0).cast("long"), F.col("shares") - 1),
-        lambda other: F.struct(F.least(own, other).alias("i"), F.greatest(own, other).alias("j")),
-    )
 
     def search(group: pd.DataFrame) -> pd.DataFrame:
         group = group.drop_duplicates("set_key")
         keys = group["set_key"].to_numpy()
-        found = list(linked([np.asarray(s).view(U) for s in group["shingles"]], percent))
+        found = list(linked([shingle_set(text, words) for text in group["text"]], percent))
         at = np.array(found, np.int64).reshape(-1, 2)
         return pd.DataFrame({"a": keys[at[:, 0]], "b": keys[at[:, 1]]})
 
+    texts = docs.select(F.col("doc_id").cast("long").alias("own_id"), F.xxhash64("text").alias("own_hash"), "text")
     return (
-        members.withColumn("meeting", F.explode(meetings))
-        .select("component", "meeting.i", "meeting.j", "set_key", "shingles")
-        .groupBy("component", "i", "j")
+        texts.join(members, F.col("own_id").eqNullSafe(F.col("id")) & (F.col("own_hash") == F.col("text_hash")))
+        .select("block", "set_key", "text", F.explode("meetings").alias("meeting"))
+        .select("block", "meeting.*", "set_key", "text")
+        .groupBy("block", "i", "j")
         .applyInPandas(search, "a long, b long")
     )
 
 
+def _meetings(count: Column, meeting: Callable[[Column], tuple[Column, Column]]) -> Column:
+    """An array of ``count`` meetings, each made from its number."""
+
+    def numbered(number: Column) -> Column:
+        i, j = meeting(number)
+        return F.struct(i.cast("long").alias("i"), j.cast("long").alias("j"))
+
+    return F.transform(F.sequence(F.lit(0).cast("long"), count - 1), numbered)
+
+
+def similar_sets(docs: DataFrame, sets: DataFrame, words: int, percent: int) -> DataFrame:
+    """``node, component`` for all sets that are similar to a different one.
+
+    ``sets`` is ``shingled(docs, words)``.  A block of more than
+    ``BLOCK_SETS`` sets is dealt out to several tasks.  A few of its sets, the
+    pivots, go to all of them and so connect what resembles them.  Only sets
+    that are then still apart from the block's largest group meet all others,
+    so a large group of near-copies costs no comparison of all its pairs.
+    """
+    blocks = components(sharing_parts(docs, words, percent)).withColumnRenamed("component", "block")
+    sizes = blocks.groupBy("block").agg(F.count("*").alias("size"))
+    one = F.min(F.struct(F.col("doc_id").isNull(), F.col("doc_id").alias("id"), "text_hash"))
+    named = sets.groupBy("set_key").agg(one.alias("one")).select("set_key", "one.id", "one.text_hash")
+    members = stored(
+        blocks.join(sizes, "block").join(named, F.col("node") == F.col("set_key")).drop("node"), "members"
+    )
+
+    draw, zero = F.xxhash64("set_key"), F.lit(0)
+    tasks = F.ceil(F.col("size") / BLOCK_SETS)
+    pivot = (F.col("set_key") == F.col("block")) | (F.pmod(F.xxhash64("set_key", "block"), "size") < PIVOTS)
+    dealt = F.when(pivot, _meetings(tasks, lambda n: (zero, n))).otherwise(
+        _meetings(F.lit(1), lambda n: (zero, F.pmod(draw, tasks)))
+    )
+    first = components(compared(docs, members.withColumn("meetings", dealt), words, percent))
+
+    grouped = members.filter(F.col("size") > BLOCK_SETS).join(first, F.col("set_key") == F.col("node"), "left")
+    grouped = grouped.withColumn("group", F.coalesce("component", "set_key")).drop("node", "component")
+    counts = grouped.groupBy("block", "group").agg(F.count("*").alias("n"))
+    largest = counts.groupBy("block").agg(
+        F.max(F.struct("n", "group"))["group"].alias("largest"), (F.sum("n") - F.max("n")).alias("apart")
+    )
+    open_blocks = stored(grouped.join(largest.filter("apart > 0"), "block"), "apart")
+    if open_blocks.isEmpty():
+        return first
+    all_parts, apart_parts = F.ceil(F.col("size") * 2 / BLOCK_SETS), F.ceil(F.col("apart") * 2 / BLOCK_SETS)
+    with_apart = _meetings(apart_parts, lambda n: (n, F.pmod(draw, all_parts)))
+    with_all = _meetings(all_parts, lambda n: (F.pmod(draw, apart_parts), n))
+    meetings = F.when(F.col("group") == F.col("largest"), with_apart).otherwise(F.array_union(with_apart, with_all))
+    second = compared(docs, open_blocks.withColumn("meetings", meetings), words, percent)
+    return components(first.toDF("a", "b").union(second))
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """The group of near-duplicates that each document belongs to.
 
@@ -283,7 +336,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     and ``component_id``, the smallest ``doc_id`` of the group.
     """
     sets = stored(shingled(docs, words), "shingled")
-    joined = components(links(docs, sets, words, percent))
+    joined = similar_sets(docs, sets, words, percent)
     grouped = sets.join(joined, F.col("set_key") == F.col("node"), "left").select(
         "doc_id", "text_hash", "n_shingles", F.coalesce("component", "set_key").alias("group_key")
     )
@@ -302,13 +355,15 @@ def without_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80)
 
     Documents without words all stay.  Null ids come after all others.
     """
-    found = near_duplicates(docs, words, percent)
-    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash")).alias("first")
-    kept = found.filter("group_key is not null").groupBy("group_key").agg(first).select("first.*")
-    kept = kept.select(F.col("doc_id").alias("kept_id"), F.col("text_hash").alias("kept_hash"))
-    hashed = docs.withColumn("kept_hash", F.xxhash64("text"))
-    wordless = ~F.coalesce("text", F.lit("")).rlike(r"[^\x20\x09-\x0D]")
-    one = hashed.filter(~wordless).join(
-        kept, hashed["doc_id"].eqNullSafe(kept["kept_id"]) & (hashed["kept_hash"] == kept["kept_hash"]), "left_semi"
+    found = near_duplicates(docs, words, percent).filter("group_key is not null")
+    rows = found.groupBy("group_key", "doc_id", "text_hash").agg(F.count("*").alias("copies"))
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash", "copies")).alias("first")
+    kept = stored(rows.groupBy("group_key").agg(first).select("first.doc_id", "first.text_hash", "first.copies"), "kept")
+    # The row is one column here, so its columns can have any names.
+    own = docs.select(
+        F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("own_id"), F.xxhash64("text").alias("own_hash")
     )
-    return one.dropDuplicates(["doc_id", "kept_hash"]).drop("kept_hash").union(docs.filter(wordless))
+    one = own.join(kept, F.col("own_id").eqNullSafe(F.col("doc_id")) & (F.col("own_hash") == F.col("text_hash")))
+    once = one.filter("copies = 1").union(one.filter("copies > 1").dropDuplicates(["own_id", "own_hash"]))
+    wordless = ~F.coalesce("text", F.lit("")).rlike(r"[^\x20\x09-\x0D]")
+    return once.select("row.*").union(docs.filter(wordless))
