@@ -13,6 +13,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.llm.tables import in_small_batches
+
 UNKNOWN = "und"
 
 #: Zstandard level and dictionary size of the classifier.
@@ -100,7 +102,7 @@ def identify(docs: DataFrame, samples: dict[str, bytes], min_margin: float = 0.0
     with score 0 and rejected.  A text of at least 200 characters is also
     rejected if the best language saves less than ``min_margin`` of the
     second-best size; shorter ones say too little for that and keep their
-    best guess.  Ties go to the first language by name.
+    best guess.  Ties go to the first language by name.  Columns of these names are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(samples)
 
@@ -112,4 +114,6 @@ def identify(docs: DataFrame, samples: dict[str, bytes], min_margin: float = 0.0
             narrow = (found.pop("margin") < min_margin) & (texts.str.len() >= TELLING).to_numpy()
             yield found.assign(lang_rejected=narrow | (found["lang_pred"] == UNKNOWN))
 
-    return docs.withColumn("identified", classify("text")).select(*docs.columns, "identified.*")
+    docs = in_small_batches(docs)
+    others = docs.drop("lang_pred", "lang_score", "lang_rejected").columns
+    return docs.select(F.struct(*others).alias("row"), classify("text").alias("identified")).select("row.*", "identified.*")

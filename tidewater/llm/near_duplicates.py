@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.llm.components import components
-from tidewater.llm.tables import stored
+from tidewater.llm.tables import in_small_batches, stored
 
 U = np.uint64
 BASE = 0x9E3779B97F4A7C15
@@ -335,6 +335,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     group_key`` (null for documents without words, which link with nothing)
     and ``component_id``, the smallest ``doc_id`` of the group.
     """
+    docs = in_small_batches(docs)
     sets = stored(shingled(docs, words), "shingled")
     joined = similar_sets(docs, sets, words, percent)
     grouped = sets.join(joined, F.col("set_key") == F.col("node"), "left").select(

@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.llm.tables import stored
+from tidewater.llm.tables import in_small_batches, stored
 
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 PACKED = PIECES + ", sequence_id long, offset long"
@@ -135,7 +135,7 @@ def token_pieces(
                 }
             )
 
-    texts = docs.select(
+    texts = in_small_batches(docs).select(
         F.col("doc_id").cast("long").cast("string").alias("doc_id"),
         F.coalesce("text", F.lit("")).alias("text"),
     )

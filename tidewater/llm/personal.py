@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.llm.tables import stored
+from tidewater.llm.tables import in_small_batches, stored
 
 KINDS = ["email", "ip", "card", "phone", "name"]
 EMAIL, IP, CARD, PHONE, NAME = range(5)
@@ -211,7 +211,7 @@ def personal_data(docs: DataFrame) -> DataFrame:
     each kind, ``base_sha256`` (of the base spans as text) and ``spans`` (all
     spans as text).  Null texts are empty ones.
     """
-    found = stored(docs.select("doc_id", find_spans(F.col("text")).alias("found")), "spans")
+    found = stored(in_small_batches(docs).select("doc_id", find_spans(F.col("text")).alias("found")), "spans")
     base = F.array_sort("found.base")
 
     def number(kind: int) -> Column:
@@ -244,6 +244,7 @@ def redact(docs: DataFrame) -> DataFrame:
             masked.append(text if text is None else "".join(parts) + text[at:])
         return pd.Series(masked, dtype=object)
 
-    found = docs.withColumn("found", find_spans(F.col("text")))
-    spans = all_spans(fit(found))
-    return found.withColumn("text", mask("text", spans)).select(*docs.columns)
+    # The row is one column here, so its columns can have any names.
+    found = in_small_batches(docs).select(F.struct("*").alias("row"), find_spans(F.col("text")).alias("found"))
+    masked = F.col("row").withField("text", mask("row.text", all_spans(fit(found))))
+    return found.select(masked.alias("row")).select("row.*")

@@ -15,6 +15,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.llm.tables import in_small_batches
+
 #: Odd multiplier of the rolling hash over code points, modulo 2**64.
 BASE = 0x9E3779B97F4A7C15
 
@@ -162,6 +164,7 @@ def encode(docs: DataFrame, model_path: str, rows: int = 256) -> DataFrame:
 
     ``intact`` tells whether decoding the ids gives the text again.  Null
     and empty texts have no ids.  Texts are encoded ``rows`` at a time.
+    Columns named ``ids`` and ``intact`` are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast({"model": read_pieces(model_path)})
 
@@ -175,7 +178,9 @@ def encode(docs: DataFrame, model_path: str, rows: int = 256) -> DataFrame:
             ids += [i.astype(np.int32) for i in found]
         return pd.DataFrame({"ids": pd.Series(ids, dtype=object), "intact": intact})
 
-    return docs.withColumn("encoded", of("text")).select(*docs.columns, "encoded.*")
+    docs = in_small_batches(docs)
+    others = docs.drop("ids", "intact").columns
+    return docs.select(F.struct(*others).alias("row"), of("text").alias("encoded")).select("row.*", "encoded.*")
 
 
 def decode(encoded: DataFrame, model_path: str) -> DataFrame:

@@ -25,6 +25,16 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def in_small_batches(docs: DataFrame, size: int = 4 << 20) -> DataFrame:
+    """``docs``, with its session set to pass Python about ``size`` bytes at once.
+
+    Ten thousand texts, Spark's usual batch, can be more than a worker's memory.
+    A longer text still comes whole, in a batch of its own.
+    """
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", size)
+    return docs
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """Path of a vocabulary file in ``folder`` (default: ``TOKENIZER_DIR``)."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
