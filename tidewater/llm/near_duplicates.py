@@ -338,11 +338,16 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     docs = in_small_batches(docs)
     sets = stored(shingled(docs, words), "shingled")
     joined = similar_sets(docs, sets, words, percent)
-    grouped = sets.join(joined, F.col("set_key") == F.col("node"), "left").select(
-        "doc_id", "text_hash", "n_shingles", F.coalesce("component", "set_key").alias("group_key")
-    )
-    smallest = grouped.groupBy("group_key").agg(F.min("doc_id").alias("smallest"))
-    return grouped.join(smallest.filter("group_key is not null"), "group_key", "left").select(
+    # One row for each set, then for each group, so that only the last join has
+    # a row for each document.  Its sides are stored: Spark splits a busy key
+    # of a join only where both sides come straight from a shuffle.
+    smallest = sets.filter("set_key is not null").groupBy("set_key").agg(F.min("doc_id").alias("id"))
+    group_key = F.coalesce("component", "set_key").alias("group_key")
+    grouped = smallest.join(joined, F.col("set_key") == F.col("node"), "left").select("set_key", "id", group_key)
+    grouped = stored(grouped, "grouped")
+    first = stored(grouped.groupBy("group_key").agg(F.min("id").alias("smallest")), "first")
+    named = stored(grouped.join(first, "group_key").select("set_key", "group_key", "smallest"), "named")
+    return sets.join(named, "set_key", "left").select(
         "doc_id",
         "text_hash",
         "n_shingles",
