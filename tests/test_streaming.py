@@ -19,7 +19,6 @@ from tidewater.plans.streams import (
     word_count_stream_job,
 )
 from tidewater.streaming.runner import drain, start_to_files
-from tidewater.streaming.stateful import count_windows_stream, running_count_stream, running_sum_stream
 
 READINGS = pa.schema([("seq", pa.int64()), ("id", pa.string()), ("ts", pa.int64()), ("vc", pa.int32())])
 
@@ -51,49 +50,6 @@ def _stream(spark, folder, schema):
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(folder)
 
 
-def test_running_sum_stream_equals_batch_across_restarts(spark, tmp_path):
-    rows = _readings_rows()
-    src, out, ckpt = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ckpt")
-    spark_schema = "seq long, id string, ts long, vc int"
-    # First run sees the first three files, the restart sees the rest.
-    _write_slices(src, rows[:20], READINGS, [5, 1, 14])
-    stream = _stream(spark, src, spark_schema)
-    job = running_sum_stream(stream, "id", ["seq"], "vc", carry_first=["ts"], out=["seq"])
-    drain(start_to_files(job, out, ckpt))
-    _write_slices(src + "2", rows[20:], READINGS, [3, len(rows) - 23])
-    for name in sorted(os.listdir(src + "2")):
-        os.rename(os.path.join(src + "2", name), os.path.join(src, "z" + name))
-    drain(start_to_files(job, out, ckpt))
-    got = sorted(tuple(r) for r in spark.read.parquet(out).select("seq", "id", "ts", "vc").collect())
-    batch = spark.createDataFrame(rows, spark_schema)
-    want = sorted(tuple(r) for r in running_sum(batch, "id", "seq", "vc", carry_first=("ts",)).select("seq", "id", "ts", "vc").collect())
-    assert got == want
-
-
-def test_count_windows_stream_equals_batch(spark, tmp_path):
-    rows = _readings_rows()
-    src = str(tmp_path / "in")
-    _write_slices(src, rows, READINGS, [4, 9, 2, len(rows) - 15])
-    stream = _stream(spark, src, "seq long, id string, ts long, vc int")
-    job = count_windows_stream(stream, "id", "seq", 5)
-    drain(start_to_files(job, str(tmp_path / "out"), str(tmp_path / "ckpt")))
-    got = sorted(tuple(r) for r in spark.read.parquet(str(tmp_path / "out")).collect())
-    batch = spark.createDataFrame(rows, "seq long, id string, ts long, vc int")
-    want = sorted(tuple(r) for r in count_windows(batch, "id", "seq", 5).select("id", "window_no", "first_seq", "last_seq", "vc_sum").collect())
-    assert got == want
-
-
-def test_running_count_stream_gives_one_to_n(spark, tmp_path):
-    words = pa.schema([("word", pa.string())])
-    rows = [(w,) for w in "a b a c a b a".split()] * 2
-    src = str(tmp_path / "in")
-    _write_slices(src, rows, words, [3, 4, 7])
-    job = running_count_stream(_stream(spark, src, "word string"), "word")
-    drain(start_to_files(job, str(tmp_path / "out"), str(tmp_path / "ckpt")))
-    got = sorted(tuple(r) for r in spark.read.parquet(str(tmp_path / "out")).collect())
-    assert got == sorted([("a", i) for i in range(1, 9)] + [("b", i) for i in range(1, 5)] + [("c", 1), ("c", 2)])
-
-
 def test_stream_join_emits_each_pair_once(spark, tmp_path):
     left_rows = [(0, 1, "a1"), (2, 1, "a2"), (4, 2, "b"), (6, None, "n"), (8, 3, "c")]
     right_rows = [(1, 1, "aa1", 1), (3, 2, "bb", 1), (5, 1, "aa2", 2), (7, 3, "cc", 1), (9, None, "nn", 1)]

@@ -13,7 +13,7 @@ Subpackages:
   aggregates, windows, late-data rules, partitioning, task lifecycle)
 * ``sources``    -- table, text-file, line-stream and Kafka readers
 * ``sinks``      -- file, Kafka, JDBC and user-defined writers
-* ``streaming``  -- stateful streaming operators and the job runner
+* ``streaming``  -- results carried between micro-batches and the job runner
 * ``plans``      -- the ready-made jobs, one function per job
 """
 

@@ -34,6 +34,7 @@ def mark_late(
     delay_seconds: int = 3,
     n_buckets: int | None = None,
     bounds: tuple | None = None,
+    seen: int | None = None,
 ) -> DataFrame:
     """Add ``window_start``/``window_end`` (epoch seconds), ``max_ts`` and ``late``.
 
@@ -41,7 +42,8 @@ def mark_late(
     timestamp (or number) that never decreases along it.  Windows are
     tumbling windows of ``size_seconds`` on ``ts`` (epoch seconds).
     ``bounds`` optionally covers the arrival order's first column (micros
-    for a timestamp), e.g. from the raw table before parsing.
+    for a timestamp), e.g. from the raw table before parsing.  ``seen`` is the
+    largest event time of what arrived before all of ``df``, if anything did.
     """
     order = list(arrival_order)
     first = df.schema[order[0]].dataType.typeName()
@@ -56,6 +58,8 @@ def mark_late(
         n_buckets=n_buckets,
         bounds=bounds,
     )
+    if seen is not None:
+        marked = marked.withColumn("max_ts", F.greatest("max_ts", F.lit(seen)))
     t = F.col(ts)
     # Sums beyond the 64-bit range are null; such readings are never late.
     start = F.try_subtract(t, F.pmod(t, F.lit(size_seconds)))

@@ -67,10 +67,13 @@ def with_partition(df: DataFrame, name: str = "partition") -> DataFrame:
     return df.withColumn(name, F.spark_partition_id())
 
 
-def partition_sizes(df: DataFrame, name: str = "partition") -> DataFrame:
-    """One row per non-empty partition: its id and row count."""
-    return (
-        with_partition(df, name)
-        .groupBy(name)
-        .agg(F.count(F.lit(1)).alias("rows"))
-    )
+def partition_sizes(df: DataFrame, name: str = "partition", n: int | None = None) -> DataFrame:
+    """One row per partition: its id and row count.
+
+    With their number ``n`` given, empty partitions have a row as well.
+    """
+    sizes = with_partition(df, name).groupBy(name).agg(F.count(F.lit(1)).alias("rows"))
+    if n is None:
+        return sizes
+    every = df.sparkSession.range(n).select(F.col("id").cast("int").alias(name))
+    return every.join(sizes, name, "left").select(name, F.coalesce("rows", F.lit(0).cast("long")).alias("rows"))

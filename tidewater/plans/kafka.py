@@ -9,18 +9,20 @@ values are quarantined with their topic, partition and offset.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tidewater.functions.text import utf8_text
-from tidewater.operators.running import keyed_running
 from tidewater.operators.transforms import malformed_lines, valid_readings
 from tidewater.session import run_folder
 from tidewater.sinks.files import hour_bucket, read_text_buckets
+from tidewater.sinks.kafka import keyed_records, start_kafka_stream, unkeyed_records, with_record_id
 from tidewater.sources.kafka import RECORD_ID, parsed_records, record_values
-from tidewater.sources.tables import read_table, stream_table
+from tidewater.sources.tables import stream_table
 from tidewater.streaming.runner import (
     drain,
     read_batch_folders,
@@ -43,8 +45,29 @@ READING_FIELDS = [
 
 
 def kafka_value_read(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each record's value as UTF-8 text: topic, partition, offset, value."""
-    return record_values(read_table(spark, data_dir, "kafka_records"))
+    """Each record's value as UTF-8 text: topic, partition, offset, value.
+
+    Records are read as a stream whose checkpoint keeps the offsets, so a
+    restart goes on after the last committed batch.
+    """
+    folder = run_folder(spark, "kafka-values")
+    values = record_values(stream_table(spark, data_dir, "kafka_records"))
+    drain(start_to_files(values, f"{folder}/out", f"{folder}/checkpoint"))
+    return spark.read.schema(values.schema).parquet(f"{folder}/out")
+
+
+def publish_lines_job(
+    lines: DataFrame, bootstrap_servers: str, topic: str, checkpoint: str,
+    keyed: bool = False, record_id: str = "line_id", publish: Callable[..., StreamingQuery] = start_kafka_stream,
+) -> StreamingQuery:
+    """Publish a stream of lines to one topic, each with its id as a header.
+
+    Keyed records have the text before the line's first comma as their key.
+    ``publish`` starts the stream that sends them.
+    """
+    records = (keyed_records if keyed else unkeyed_records)(lines, keep=[record_id])
+    sent = with_record_id(records, F.col(record_id)).drop(record_id)
+    return publish(sent, bootstrap_servers, topic, checkpoint)
 
 
 def kafka_ingest_job(
@@ -76,19 +99,6 @@ def kafka_sensor_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_batch_folders(spark, f"{folder}/readings", T.StructType(READING_FIELDS)).drop("batch")
 
 
-def kafka_running_sum_batch(records: DataFrame) -> DataFrame:
-    """Running level sum per sensor over stored records, in record order."""
-    readings = valid_readings(parsed_records(records, keep=("timestamp",)), keep=(*RECORD_ID, "timestamp"))
-    running = keyed_running(
-        readings,
-        ["id"],
-        list(KAFKA_ORDER),
-        {"ts": ("first", F.col("ts")), "vc": ("sum", F.col("vc").cast("bigint"))},
-        order_value=F.unix_micros("timestamp"),
-    )
-    return running.select(*RECORD_ID, "id", "ts", "vc")
-
-
 def kafka_running_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running level sum per sensor at every record, as a stream.
 

@@ -18,7 +18,7 @@ from tidewater.operators.lifecycle import TaskInfo, TaskLifecycle
 from tidewater.operators.partitioning import by_rule, with_partition
 from tidewater.operators.transforms import parse_int_lines, split_branches
 from tidewater.session import run_folder
-from tidewater.sinks.files import read_partitioned, write_partitioned
+from tidewater.sinks.files import read_partitioned, set_aside_invalid, write_partitioned
 from tidewater.sources.tables import read_table
 
 # Expected-result SQL (DuckDB): the integer lines, parsed strictly.
@@ -55,6 +55,13 @@ def integer_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_int_lines(read_table(spark, data_dir, "number_lines"))
 
 
+def checked_integers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The integer lines as seq, value; other lines are written apart as they came."""
+    lines = read_table(spark, data_dir, "number_lines").withColumnRenamed("value", "line")
+    parsed = parse_int_lines(lines, "line", "value")
+    return set_aside_invalid(parsed, run_folder(spark, "integers")).select("seq", "value")
+
+
 def union_number_streams(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three feeds merged into one integer stream: seq, channel, value.
 
@@ -124,12 +131,12 @@ class PlusOne(TaskLifecycle):
 
 def map_with_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """value + 1 for every integer line, inside per-task setup and teardown."""
-    ints = integer_lines(spark, data_dir).filter("valid").select("seq", "value")
+    ints = checked_integers(spark, data_dir)
     return lifecycle.map_with_lifecycle(ints, PlusOne(), "seq bigint, result bigint")
 
 
 def partition_custom(spark: SparkSession, data_dir: str, partitions: int = 2) -> DataFrame:
     """Each integer placed in partition ``value mod partitions`` (wrapping negatives)."""
-    ints = integer_lines(spark, data_dir).filter("valid").select("seq", "value")
+    ints = checked_integers(spark, data_dir)
     placed = by_rule(ints, partitions, F.col("value"))
     return with_partition(placed).select("seq", "value", "partition")

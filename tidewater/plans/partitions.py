@@ -39,12 +39,13 @@ def partition_by_key(spark: SparkSession, data_dir: str, partitions: int = 8) ->
 def partition_random(spark: SparkSession, data_dir: str, partitions: int = 16) -> DataFrame:
     """Readings spread over random partitions, repeatably: partition, rows."""
     placed = at_random(sensor_readings_table(spark, data_dir), partitions, row_id="seq")
-    return partition_sizes(placed)
+    return partition_sizes(placed, n=partitions)
 
 
 def partition_round_robin(spark: SparkSession, data_dir: str, partitions: int = 16) -> DataFrame:
     """Readings dealt round-robin over the partitions: partition, rows."""
-    return partition_sizes(round_robin(sensor_readings_table(spark, data_dir), partitions))
+    dealt = round_robin(sensor_readings_table(spark, data_dir), partitions)
+    return partition_sizes(dealt, n=partitions)
 
 
 def partition_rescale(spark: SparkSession, data_dir: str, partitions: int = 4) -> DataFrame:

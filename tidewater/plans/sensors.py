@@ -16,7 +16,7 @@ from tidewater.operators.transforms import (
     valid_readings,
 )
 from tidewater.session import run_folder
-from tidewater.sinks.files import read_partitioned, write_partitioned
+from tidewater.sinks.files import read_partitioned, set_aside_invalid, write_partitioned
 from tidewater.sources.tables import read_table
 
 # Expected-result SQL (DuckDB) for line validation: split at commas after dropping
@@ -92,8 +92,9 @@ def sensor_readings_from_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sensor_lines_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed readings of the valid sensor lines."""
-    return sensor_readings_from_lines(spark, data_dir)
+    """Typed readings of the valid sensor lines; malformed lines go to quarantine."""
+    parsed = parsed_sensor_lines(spark, data_dir)
+    return set_aside_invalid(parsed, run_folder(spark, "parsed-lines")).select("line_id", "arrived_at", "id", "ts", "vc")
 
 
 def sensor_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:

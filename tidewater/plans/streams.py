@@ -16,11 +16,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from tidewater.operators.lateness import mark_late
 from tidewater.operators.transforms import malformed_lines, parse_sensor_lines, valid_readings
 from tidewater.operators.windows import count_and_sum, event_time, windowed
 from tidewater.operators.words import tokenize
 from tidewater.plans.joins import join_sides
 from tidewater.session import run_folder
+from tidewater.sinks.files import read_partitioned
 from tidewater.sources.tables import stream_table
 from tidewater.sources.text import ANY_AGE, read_line_stream
 from tidewater.streaming.runner import (
@@ -222,6 +224,55 @@ def read_word_counts(spark: SparkSession, out: str) -> DataFrame:
     return read_batch_folders(spark, out, schema).select("word", "cnt")
 
 
+LATE_MARKED_SCHEMA = T.StructType(
+    [
+        T.StructField("line_id", T.LongType()),
+        T.StructField("arrived_at", T.TimestampType()),
+        *READING_SCHEMA.fields,
+        T.StructField("max_ts", T.LongType()),
+        T.StructField("window_start", T.LongType()),
+        T.StructField("window_end", T.LongType()),
+        T.StructField("late", T.BooleanType()),
+    ]
+)
+
+
+def late_rule_job(
+    lines: DataFrame, parsed: str, readings: str, checkpoint: str,
+    delay_seconds: int, size_seconds: int = 10, trigger: str | None = None,
+) -> StreamingQuery:
+    """Parse a stream of sensor lines and mark readings whose window has closed.
+
+    Micro-batches come in arrival order.  Each is parsed once into
+    ``parsed/batch=<b>``, with malformed lines in quarantine under
+    ``valid=false``; its readings go to ``readings/batch=<b>``, marked by the
+    exact late-data rule (:func:`tidewater.operators.lateness.mark_late`).
+    The largest event time so far is carried from batch to batch, so the marks
+    don't depend on where batches end, and a replayed batch replaces its own.
+    """
+    spark = lines.sparkSession
+    newest = VersionedTable(spark, f"{checkpoint}-newest", T.StructType([T.StructField("max_ts", T.LongType())]))
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        rows = parse_sensor_lines(batch).select("line_id", "arrived_at", "value", "valid", "id", "ts", "vc")
+        folder = f"{parsed}/batch={batch_id}"
+        rows.write.mode("overwrite").partitionBy("valid").parquet(folder)
+        valid = read_partitioned(spark, folder, rows.schema, "valid").filter("valid = 'true'").drop("value", "valid")
+        before = newest.read_before(batch_id).first()
+        seen = before.max_ts if before else None
+        marked = mark_late(valid, size_seconds=size_seconds, delay_seconds=delay_seconds, seen=seen)
+        write_batch_folder(marked, readings, batch_id)
+        latest = F.greatest(F.max("ts"), F.lit(seen).cast("long"))
+        newest.write(valid.agg(latest.alias("max_ts")), batch_id)
+
+    return start_for_each_batch(lines, step, checkpoint, trigger=trigger)
+
+
+def read_late_marked(spark: SparkSession, readings: str) -> DataFrame:
+    """The readings written by :func:`late_rule_job`."""
+    return read_batch_folders(spark, readings, LATE_MARKED_SCHEMA).drop("batch")
+
+
 def watermark_window_counts(lines: DataFrame, delay: str = "3 seconds", size: str = "10 seconds") -> DataFrame:
     """Per sensor event-time window counts of a stream of sensor lines.
 
@@ -287,9 +338,11 @@ def live_clock_window_counts_job(
     arrival time and event time plays no part.  Windows are counted in
     update mode; each micro-batch writes the windows it changed to
     ``updates/batch=<b>`` (replaced on replay), and the newest version of
-    each window is the result (:func:`latest_window_counts`).
+    each window is the result (:func:`latest_window_counts`).  The state of
+    windows that ended over an hour ago is dropped, as the clock has passed them.
     """
     readings = valid_readings(parse_sensor_lines(lines)).withColumn("arrival", F.current_timestamp())
+    readings = readings.withWatermark("arrival", "1 hour")
     counts = windowed(readings, ["id"], F.col("arrival"), size, count_and_sum())
     return start_for_each_batch(
         counts, lambda b, i: write_batch_folder(b, updates, i), checkpoint, mode="update", trigger=trigger

@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.operators.lateness import mark_late
 from tidewater.operators.running import order_bounds
 from tidewater.operators.windows import (
     count_and_sum,
@@ -30,7 +29,10 @@ from tidewater.plans.sensors import (
     sensor_readings_from_lines,
     sensor_readings_table,
 )
-from tidewater.sources.tables import read_table
+from tidewater.plans.streams import late_rule_job, read_late_marked
+from tidewater.session import run_folder
+from tidewater.sources.tables import read_table, stream_table
+from tidewater.streaming.runner import drain
 
 ARRIVAL = ("arrived_at", "line_id")
 
@@ -268,12 +270,11 @@ def global_window_trigger(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- event-time windows with the late-data rule --------------------------------
 
 def late_marked_readings(spark: SparkSession, data_dir: str, delay_seconds: int) -> DataFrame:
-    """Valid readings in arrival order, marked late by the watermark rule."""
-    readings = sensor_readings_from_lines(spark, data_dir)
-    return mark_late(
-        readings, ARRIVAL, "ts", size_seconds=10, delay_seconds=delay_seconds,
-        bounds=arrival_bounds(spark, data_dir),
-    )
+    """Valid readings of the stream of sensor lines, marked late by the watermark rule."""
+    folder = run_folder(spark, "late-rule")
+    lines = stream_table(spark, data_dir, "sensor_lines")
+    drain(late_rule_job(lines, f"{folder}/parsed", f"{folder}/readings", f"{folder}/checkpoint", delay_seconds))
+    return read_late_marked(spark, f"{folder}/readings")
 
 
 def _kept_windows(spark: SparkSession, data_dir: str, delay_seconds: int, aggs) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidewater.operators.running import order_bounds
 from tidewater.operators.words import running_word_counts, tokenize, word_counts
+from tidewater.session import run_folder
 from tidewater.sources.tables import read_table
 
 # Expected-result SQL (DuckDB) for the tokenizer: Java-style split on runs of the six ASCII
@@ -45,8 +46,10 @@ def text_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def word_count_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Final count per distinct word over all lines: word, cnt."""
-    return word_counts(text_tokens(spark, data_dir))
+    """Final count per distinct word over all lines, as an output table: word, cnt."""
+    counts, out = word_counts(text_tokens(spark, data_dir)), run_folder(spark, "word-counts")
+    counts.write.parquet(out)
+    return spark.read.schema(counts.schema).parquet(out)
 
 
 def word_count_running(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,6 +39,16 @@ def read_partitioned(
     return spark.read.schema(full).option("basePath", path).format(fmt).load(path)
 
 
+def set_aside_invalid(parsed: DataFrame, path: str) -> DataFrame:
+    """Write rows that are ``valid`` and those that aren't apart, in one pass.
+
+    Returns the valid ones as written; the others stay under
+    ``valid=false`` in ``path`` for whoever looks after them.
+    """
+    write_partitioned(parsed, path, "valid")
+    return read_partitioned(parsed.sparkSession, path, parsed.schema, "valid").filter("valid = 'true'").drop("valid")
+
+
 def hour_bucket(ts: Column | str, zone: str = "UTC") -> Column:
     """The hour of ``ts`` in ``zone`` as text ``yyyy-MM-dd HH``.
 

@@ -6,13 +6,15 @@ producer sends -- ``key`` and ``value`` as UTF-8 bytes, values unchanged
 :func:`start_kafka_stream` publish them with Spark's Kafka sink.
 
 Spark's Kafka sink delivers at least once: after a failure a micro-batch
-may be sent again.  Each record therefore carries a stable ``record-id``
-header (derived from the input's own unique id), so consumers with
-``read_committed``-style de-duplication see every line exactly once.
+may be sent again.  :func:`with_record_id` gives each record a stable
+``record-id`` header (the input's own unique id), by which consumers can drop
+what was sent twice.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -20,12 +22,12 @@ from pyspark.sql.streaming import StreamingQuery
 from tidewater.functions.text import key_before_first_comma, utf8_bytes
 
 
-def unkeyed_records(lines: DataFrame, line: str = "value") -> DataFrame:
-    """One record per line: null key, the line's bytes as value."""
-    return lines.select(F.lit(None).cast("binary").alias("key"), utf8_bytes(line).alias("value"))
+def unkeyed_records(lines: DataFrame, line: str = "value", keep: Sequence[str] = ()) -> DataFrame:
+    """One record per line: null key, the line's bytes as value, and ``keep`` columns."""
+    return lines.select(F.lit(None).cast("binary").alias("key"), utf8_bytes(line).alias("value"), *keep)
 
 
-def keyed_records(lines: DataFrame, line: str = "value") -> DataFrame:
+def keyed_records(lines: DataFrame, line: str = "value", keep: Sequence[str] = ()) -> DataFrame:
     """One record per line keyed by the text before its first comma.
 
     A line without a comma is its own key; a line that starts with a comma
@@ -34,6 +36,7 @@ def keyed_records(lines: DataFrame, line: str = "value") -> DataFrame:
     return lines.select(
         utf8_bytes(key_before_first_comma(F.col(line))).alias("key"),
         utf8_bytes(line).alias("value"),
+        *keep,
     )
 
 
