@@ -10,6 +10,7 @@ is.
 from __future__ import annotations
 
 import os
+import string
 import zlib
 from collections.abc import Iterator
 
@@ -26,6 +27,9 @@ PACKED = PIECES + ", sequence_id long, offset long"
 #: Distinct words whose ids a worker remembers before it starts afresh.
 KNOWN_WORDS = 1_000_000
 
+#: Signs that never join the letters before them.
+SIGNS = string.punctuation
+
 
 class WordEncoder:
     """Ids of texts as little-endian 32-bit bytes, by a ``tokenizers`` file.
@@ -40,26 +44,40 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.known: dict[str, bytes] = {}
-        self.stops = dict(zip(",.", self.encode([",", "."]), strict=True))
-        self.known[""] = b""
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[number for piece, number in vocabulary.items() if piece.endswith("</w>")]] = True
+        self.known: dict[str, bytes] = {"": b""}
 
     def encode(self, words: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
         return [np.asarray(e.ids, "<u4").tobytes() for e in found]
 
+    def encode_letters(self, words: list[str]) -> list[bytes]:
+        """Ids of words of letters only: as one text, cut where words end."""
+        found = self.tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0]
+        ids = np.asarray(found.ids, "<u4")
+        ends = np.flatnonzero(self.ends_word[ids]) + 1
+        if len(ends) != len(words):  # a letter that the vocabulary takes for a sign
+            return self.encode(words)
+        data, cuts = ids.tobytes(), (4 * ends).tolist()
+        return [data[start:end] for start, end in zip([0, *cuts], cuts, strict=False)]
+
     def learn(self, words: set[str]) -> None:
-        """Remember ``words``; case and a closing stop don't need a new encoding."""
-        plain = {}
+        """Remember ``words``; case and closing signs don't need a new encoding."""
+        known, plain = self.known, {}
         for word in words:
-            stem = word.lower() if word.isascii() else word
-            stop = stem[-1] if stem[-1] in self.stops and stem[-2:-1].isalpha() else ""
-            plain[word] = stem.removesuffix(stop), stop
-        known = self.known
-        new = list({stem for stem, _ in plain.values()}.difference(known))
-        known.update(zip(new, self.encode(new), strict=True))
-        for word, (stem, stop) in plain.items():
-            known[word] = known[stem] + self.stops[stop] if stop else known[stem]
+            lower = word.lower() if word.isascii() else word
+            stem = lower.rstrip(SIGNS)
+            # Some letters become a letter and a sign in lower case.
+            plain[word] = (stem, lower[len(stem) :]) if stem.lower().isalpha() else (lower, "")
+        new = {part for parts in plain.values() for part in parts}.difference(known)
+        letters = [part for part in new if part.isalpha()]
+        others = list(new.difference(letters))
+        known.update(zip(letters, self.encode_letters(letters), strict=True))
+        known.update(zip(others, self.encode(others), strict=True))
+        for word, (stem, signs) in plain.items():
+            known[word] = known[stem] + known[signs]
 
     def __call__(self, text: str) -> bytes:
         words = text.replace("\n", " ").split(" ")
