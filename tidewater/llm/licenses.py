@@ -1,8 +1,9 @@
 """License scans by sentence rules.
 
-A text is cut into sentences, each normalised sentence is looked up among
-known license sentences, and the sequence of their identifiers is matched
-against an ordered list of rules, most specific first.  What a rule explains
+A text is cut into sentences, however its lines are wrapped or commented out.
+Each normalised sentence is looked up among known license sentences, and the
+sequence of their identifiers is matched against an ordered list of rules, most
+specific first.  What a rule explains
 is taken out of the sequence before the next rule looks at it.
 """
 
@@ -13,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Normalised license sentences and their identifiers.
+#: Normalised license sentences and their identifiers; ``*`` is any holder's name.
 SENTENCES = {
     "released under the mit license": "MitName",
     "licensed under the mit license": "MitName",
@@ -46,7 +47,7 @@ SENTENCES = {
     "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met": "BsdUse",
     "redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer": "BsdSource",
     "redistributions in binary form must reproduce the above copyright notice this list of conditions and the following disclaimer in the documentation and or other materials provided with the distribution": "BsdBinary",
-    "neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission": "BsdEndorse",
+    "neither the name of * nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission": "BsdEndorse",
     "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted provided that the above copyright notice and this permission notice appear in all copies": "IscPermission",
     "this source code form is subject to the terms of the mozilla public license v 2.0": "Mpl2Name",
     "all rights reserved": "AllRights",
@@ -82,18 +83,48 @@ CUES = "(?i)licen[cs]e|copyright|warrant|redistribut|permission|rights reserved"
 UNKNOWN = "Unknown"
 
 
+def known_sentence() -> str:
+    """A pattern of all known sentences, longest first, wherever their lines break."""
+    longest = sorted(SENTENCES, key=len, reverse=True)
+    any_of = "|".join(s.replace(".", r"\.").replace("*", r"[^*]{1,100}?").replace(" ", r"[ \n]") for s in longest)
+    return rf"(?:{any_of})(?![^\n~])"
+
+
+def sentence_text(text: Column) -> Column:
+    """Lower-case words of a text with ``~`` between sentences.
+
+    A sentence ends after ``. ! ? ; :`` and white space or at a line without
+    words.  Other line breaks stay, as a title may have no sign at its end.
+    Comment and list marks at the start of lines are left out.
+    """
+    steps = [
+        (r"(?m)^[^\w\n]*(?:rem|dnl|[0-9a-z]{1,2}\))[ \t]", ""),
+        (r"[^a-z0-9.!?;:\n]+", " "),
+        (r"[.!?;:]+(?![^ \n])|\n *(?=\n)", "~"),
+        (r"[!?;:]|\.(?![0-9])", " "),
+        (r"[ \n]*~[ \n~]*", "~"),
+        (r" *\n *", "\n"),
+        (r"^ +| +$| +(?= )", ""),
+    ]
+    return reduce(lambda words, step: F.regexp_replace(words, *step), steps, F.lower(text))
+
+
 def license_sentences(text: Column) -> Column:
     """Identifiers of the license-like sentences of a text, in order.
 
-    A sentence ends at a line break or after ``. ! ? ; :`` and white space.
-    License-like sentences that are not known become ``Unknown``.
+    A known sentence starts and ends at a sentence end or a line break and may
+    run over several lines.  License-like sentences that are not known become
+    ``Unknown``.
     """
     known = F.create_map(*[F.lit(x) for pair in SENTENCES.items() for x in pair])
-    cued = F.filter(F.split(text, r"\n|(?<=[.!?;:])\s+"), lambda s: s.rlike(CUES))
-
-    def identifier(sentence: Column) -> Column:
-        words = F.regexp_replace(F.lower(sentence), r"[^a-z0-9.]+|\.(?![0-9])", " ")
-        words = F.trim(F.regexp_replace(words, " +", " "))
+    sentence = known_sentence()
+    # Lines up to the next known sentence or sentence end are one sentence.
+    either = rf"(?<![^\n~])(?:{sentence}|[^\n~]++(?:\n(?!{sentence})[^\n~]++)*+)"
+    found = F.regexp_extract_all(sentence_text(text), F.lit(either), F.lit(0))
+    cued = F.filter(F.transform(found, lambda s: F.translate(s, "\n~", "  ")), lambda s: s.rlike(CUES))
+
+    def identifier(words: Column) -> Column:
+        words = F.regexp_replace(words, "^neither the name of .+? nor ", "neither the name of * nor ")
         return F.coalesce(F.try_element_at(known, words), F.lit(UNKNOWN))
 
     return F.when(text.rlike(CUES), F.transform(cued, identifier)).otherwise(F.array())
