@@ -29,6 +29,8 @@ SENTENCES = {
     "apache license version 2.0": "Apache2Name",
     "you may not use this file except in compliance with the license": "ApacheUse",
     "you may obtain a copy of the license at": "ApacheCopy",
+    "you may obtain a copy of the license at http www apache org licenses license 2.0": "ApacheCopy",
+    "you may obtain a copy of the license at https www apache org licenses license 2.0": "ApacheCopy",
     "unless required by applicable law or agreed to in writing software distributed under the license is distributed on an as is basis without warranties or conditions of any kind either express or implied": "ApacheAsIs",
     "this work is licensed under the gnu general public license version 3": "Gpl3Name",
     "licensed under the gnu general public license version 3": "Gpl3Name",
@@ -84,9 +86,13 @@ UNKNOWN = "Unknown"
 
 
 def known_sentence() -> str:
-    """A pattern of all known sentences, longest first, wherever their lines break."""
+    """A pattern of all known sentences, longest first.
+
+    Lines may break in them, and so may ``free software:`` or ``v. 2.0``, which
+    look like sentence ends.
+    """
     longest = sorted(SENTENCES, key=len, reverse=True)
-    any_of = "|".join(s.replace(".", r"\.").replace("*", r"[^*]{1,100}?").replace(" ", r"[ \n]") for s in longest)
+    any_of = "|".join(s.replace(".", r"\.").replace("*", r"[^*]{1,100}?").replace(" ", r"[ \n~]") for s in longest)
     return rf"(?:{any_of})(?![^\n~])"
 
 
@@ -113,7 +119,7 @@ def license_sentences(text: Column) -> Column:
     """Identifiers of the license-like sentences of a text, in order.
 
     A known sentence starts and ends at a sentence end or a line break and may
-    run over several lines.  License-like sentences that are not known become
+    have others within.  License-like sentences that are not known become
     ``Unknown``.
     """
     known = F.create_map(*[F.lit(x) for pair in SENTENCES.items() for x in pair])
