@@ -1,4 +1,4 @@
-"""Secret scans: find key-like words and let a random forest judge them.
+"""Secret scans: find key-like runs and let a random forest judge them.
 
 A secret scanner that reports every long random-looking word reports mostly
 identifiers, checksums and numbers.  A forest trained on labelled findings
@@ -13,11 +13,18 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: A long run of key characters with a digit in it.
-KEY = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{16,}"
-
 #: Forms that only their issuers' keys have.
-ISSUED = r"^(AKIA[0-9A-Z]{16}|ghp_[A-Za-z0-9]{36}|xox[abp]-[A-Za-z0-9-]{10,}|sk_live_[A-Za-z0-9]{16,})$"
+ISSUED_FORMS = r"(?:AKIA[0-9A-Z]{16}|ghp_[A-Za-z0-9]{36}|xox[abp]-[A-Za-z0-9-]{10,}|sk_live_[A-Za-z0-9]{16,})"
+ISSUED = f"^{ISSUED_FORMS}$"
+
+#: An issued key, also as a part of a path, or else a long run of key
+#: characters with a digit in it, up to such a part.
+WHOLE_ISSUED = rf"{ISSUED_FORMS}(?![A-Za-z0-9+_-])"
+KEY = (
+    rf"(?<![A-Za-z0-9+_-]){WHOLE_ISSUED}"
+    rf"|(?:(?<![A-Za-z0-9+/_-])|\G(?=/))(?=(?:(?!/{WHOLE_ISSUED})[A-Za-z+/_-])*+[0-9])"
+    rf"(?:(?!/{WHOLE_ISSUED})[A-Za-z0-9+/_-]){{16,}}+"
+)
 
 #: Forms of other things: plain numbers, dates, UUIDs.
 HARMLESS = r"^([0-9-]+|[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12})$"
@@ -38,10 +45,12 @@ FEATURES = ["length", "transitions", "covered", "digits", "slashes", "trial_path
 
 
 def find_keys(docs: DataFrame, path: str) -> DataFrame:
-    """One row per key-like word: ``doc_id, path, word, secret`` and its neighbours.
+    """One row per key-like run: ``doc_id, path, word, part, secret, before, after``.
 
     ``path`` names the column that tells where a document comes from.
-    ``word`` counts words from 0.
+    ``word`` counts words from 0 and ``part`` the key-like runs in a word, of
+    which compact JSON, URLs and assignments have several.  What stands
+    between two runs, and the first of them, tells about the second one.
     """
     words = docs.filter(F.col("text").rlike(KEY)).select(
         "doc_id", F.col(path).cast("string").alias("path"), F.split("text", r"\s+").alias("words")
@@ -56,9 +65,21 @@ def find_keys(docs: DataFrame, path: str) -> DataFrame:
             F.get("words", i + 1).alias("after"),
         ),
     )
-    return words.select("doc_id", "path", F.inline(found)).withColumn(
-        "secret", F.regexp_extract("whole", KEY, 0)
+    cut = words.select("doc_id", "path", F.inline(found)).withColumns(
+        {"runs": F.regexp_extract_all("whole", F.lit(KEY), F.lit(0)), "between": F.split("whole", KEY, -1)}
+    )
+    part = F.transform(
+        "runs",
+        lambda run, i: F.struct(
+            i.cast("long").alias("part"),
+            run.alias("secret"),
+            F.concat_ws(
+                " ", F.when(i == 0, F.col("before")).otherwise(F.get("runs", i - 1)), F.get("between", i)
+            ).alias("before"),
+            F.when(i == F.size("runs") - 1, F.concat_ws(" ", F.get("between", i + 1), "after")).alias("after"),
+        ),
     )
+    return cut.select("doc_id", "path", "word", F.inline(part))
 
 
 def with_features(found: DataFrame) -> DataFrame:
@@ -66,7 +87,7 @@ def with_features(found: DataFrame) -> DataFrame:
     secret, size = F.col("secret"), F.length("secret").cast("double")
     changes = r"(?<=[a-z])(?=[^a-z])|(?<=[A-Z])(?=[^A-Z])|(?<=[0-9])(?=[^0-9])"
     rest = F.regexp_replace(F.lower(secret), DICTIONARY, "")
-    beside = F.concat_ws(" ", "before", F.replace("whole", secret, F.lit(" ")), "after")
+    beside = F.concat_ws(" ", "before", "after")
     values = {
         "length": size,
         "transitions": F.regexp_count(secret, F.lit(changes)) / size,
@@ -93,13 +114,13 @@ def known_label(secret: Column, assigned: Column) -> Column:
 def scan_secrets(
     docs: DataFrame, path: str = "source", labelled: DataFrame | None = None, training_rows: int = 50_000
 ) -> DataFrame:
-    """Key-like words of all documents with the forest's judgement.
+    """Key-like runs of all documents with the forest's judgement.
 
     ``labelled`` has findings as ``find_keys`` gives them and a ``label`` of 0
     or 1; by default those findings serve whose form settles the question.
     The forest learns from about ``training_rows`` of them, chosen by hash.
 
-    Returns ``doc_id, word, masked`` (four characters and the length),
+    Returns ``doc_id, word, part, masked`` (four characters and the length),
     ``secret_sha256, label, score`` and ``is_secret``.  Where all labels agree
     there is nothing to learn and every finding scores 1.  Null and empty
     texts have no findings.
@@ -122,6 +143,7 @@ def scan_secrets(
     return judged.select(
         "doc_id",
         "word",
+        "part",
         F.concat(F.substring("secret", 1, 4), F.lit("... "), F.length("secret")).alias("masked"),
         F.sha2("secret", 256).alias("secret_sha256"),
         F.col("label").cast("int").alias("label"),
