@@ -118,22 +118,24 @@ def scan_secrets(
 
     ``labelled`` has findings as ``find_keys`` gives them and a ``label`` of 0
     or 1; by default those findings serve whose form settles the question.
-    The forest learns from about ``training_rows`` of them, chosen by hash.
+    The forest learns from up to about ``training_rows`` of each label, chosen
+    by hash, so rare secrets stay among many numbers.
 
     Returns ``doc_id, word, part, masked`` (four characters and the length),
     ``secret_sha256, label, score`` and ``is_secret``.  Where all labels agree
-    there is nothing to learn and every finding scores 1.  Null and empty
-    texts have no findings.
+    there is nothing to learn: findings score what their form says, and 1 if it
+    doesn't tell.  Null and empty texts have no findings.
     """
     found = with_features(find_keys(docs, path))
     found = found.withColumn("label", known_label(F.col("secret"), F.col("assigned")))
-    known = found.filter("label is not null") if labelled is None else with_features(labelled)
-    seen = known.groupBy("label").count().collect()
+    known = (found if labelled is None else with_features(labelled)).filter("label is not null")
+    seen = {row["label"]: row["count"] for row in known.groupBy("label").count().collect()}
     if len(seen) < 2:
-        judged = found.withColumn("score", F.lit(1.0))
+        judged = found.withColumn("score", F.coalesce("label", F.lit(1.0)))
     else:
-        share = min(1.0, training_rows / sum(row["count"] for row in seen))
-        drawn = F.pmod(F.xxhash64("secret", "before", "doc_id"), F.lit(1 << 30)) < share * (1 << 30)
+        share = F.when(F.col("label") == 1, training_rows / seen[1]).otherwise(training_rows / seen[0])
+        draw = F.pmod(F.xxhash64("secret", "before", "doc_id", "word", "part"), F.lit(1 << 30))
+        drawn = draw < share * (1 << 30)
         vector = VectorAssembler(inputCols=FEATURES, outputCol="features")
         forest = RandomForestClassifier(numTrees=20, maxDepth=5, seed=11)
         model = forest.fit(vector.transform(known.filter(drawn)).select("features", "label"))
