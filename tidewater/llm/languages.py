@@ -20,6 +20,10 @@ UNKNOWN = "und"
 #: Zstandard level and dictionary size of the classifier.
 LEVEL, DICTIONARY_BYTES = 7, 1 << 17
 
+#: Longer texts are compressed in pieces.  A dictionary saves about as much in
+#: each, so the margin doesn't shrink as texts grow.
+PIECE_BYTES = DICTIONARY_BYTES
+
 #: Shorter texts are measured with their words in several orders.
 SHORT = 400
 
@@ -88,7 +92,10 @@ class Classifier:
             words = text.split()
             text = " ".join([*reversed(words), text, *sorted(words)])
         data = text.encode("utf-8", "replace")
-        sizes = sorted((len(c.compress(data)), lang) for lang, c in self.by_language.items())
+        pieces = [data[at : at + PIECE_BYTES] for at in range(0, len(data), PIECE_BYTES)]
+        sizes = sorted(
+            (sum(len(c.compress(piece)) for piece in pieces), lang) for lang, c in self.by_language.items()
+        )
         least = sizes[0][0]
         second = sizes[1][0] if len(sizes) > 1 else 2 * least
         share = 1 / sum(2.0 ** max(least - size, -1000) for size, _ in sizes)
