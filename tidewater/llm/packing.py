@@ -67,7 +67,8 @@ class WordEncoder:
         """Remember ``words``; case and closing signs don't need a new encoding."""
         known, plain = self.known, {}
         for word in words:
-            lower = word.lower() if word.isascii() else word
+            # Special tokens like <|endoftext|> are the only words whose case counts.
+            lower = word.lower() if word.isascii() and "<|" not in word else word
             stem = lower.rstrip(SIGNS)
             # Some letters become a letter and a sign in lower case.
             plain[word] = (stem, lower[len(stem) :]) if stem.lower().isalpha() else (lower, "")
