@@ -37,23 +37,28 @@ def held_out(doc_id: Column) -> Column:
 
 
 def language_samples(
-    docs: DataFrame, per_language: int = 400, max_chars: int = 20_000, max_languages: int = 200
+    docs: DataFrame, per_language: int = 400, max_chars: int = 20_000
 ) -> dict[str, bytes]:
     """A dictionary's content for each language in ``lang``.
 
     Learns from a sample of at most about ``per_language`` labelled documents
-    of up to ``max_chars`` characters for each of the ``max_languages`` most
-    common languages.  The sample is chosen by a hash of the documents.
+    for each language, and of no more text than fills its dictionary several
+    times.  Of longer documents it takes ``max_chars`` characters from the first
+    letter on.  The sample is chosen by a hash of the documents.
     """
+    excerpt = F.substring(F.regexp_replace("text", r"^\P{L}+", ""), 1, max_chars)
     fit = docs.filter(
         ~held_out(F.col("doc_id"))
         & F.col("doc_id").isNotNull()
         & F.col("lang").isNotNull()
         & F.col("text").rlike(r"\p{L}")
-        & (F.length("text") <= max_chars)
-    ).select("lang", "text", F.xxhash64("text", "doc_id").alias("draw"))
-    counts = fit.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_languages)
-    share = F.broadcast(counts.select("lang", (F.lit(per_language) / F.col("count")).alias("share")))
+    ).select(
+        "lang",
+        F.when(F.length("text") > max_chars, excerpt).otherwise(F.col("text")).alias("text"),
+        F.xxhash64("text", "doc_id").alias("draw"),
+    )
+    enough = F.least(F.lit(per_language) / F.count("*"), F.lit(16 * DICTIONARY_BYTES) / F.sum(F.length("text")))
+    share = F.broadcast(fit.groupBy("lang").agg(enough.alias("share")))
     drawn = F.pmod("draw", F.lit(1 << 30)) < F.col("share") * (1 << 30)
     content: dict[str, dict[str, None]] = {}
     for row in sorted(fit.join(share, "lang").filter(drawn).select("lang", "draw", "text").collect()):
