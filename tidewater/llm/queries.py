@@ -9,6 +9,7 @@ from tidewater.llm.chats import format_chats
 from tidewater.llm.fingerprints import edited_fingerprints
 from tidewater.llm.languages import held_out, identify, language_samples
 from tidewater.llm.licenses import scan_licenses
+from tidewater.llm.manifest import FIELDS, beside, folded, manifest, row_digest, with_lower_case_letters
 from tidewater.llm.near_duplicates import near_duplicates
 from tidewater.llm.packing import pack
 from tidewater.llm.personal import personal_data
@@ -77,3 +78,21 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share nine tenths of their three-word shingles."""
     found = near_duplicates(read_table(spark, data_dir, "documents"), words=3, percent=90)
     return found.select("doc_id", "n_shingles", "component_id")
+
+
+def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's proof, checked on a copy in which some texts were changed.
+
+    In a third of the copy's documents, capital letters have become small.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    text = F.when(F.crc32(F.col("doc_id").cast("string")) % 3 == 0, with_lower_case_letters(F.col("text")))
+    changed = [F.coalesce(text, F.col("text")) if name == "text" else F.col(name) for name in FIELDS]
+    return manifest(docs, {"received": row_digest(changed)}).select(
+        "doc_id",
+        "leaf",
+        "subroot",
+        "root",
+        F.sha2(beside(F.col("proof")), 256).alias("proof_sha256"),
+        folded(F.col("received"), F.col("proof")).alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
