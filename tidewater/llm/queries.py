@@ -14,6 +14,7 @@ from tidewater.llm.near_duplicates import near_duplicates
 from tidewater.llm.packing import pack
 from tidewater.llm.personal import personal_data
 from tidewater.llm.pieces import encode
+from tidewater.llm.ranking import rank_documents
 from tidewater.llm.secrets import scan_secrets
 from tidewater.llm.tables import read_table, stored, tokenizer_file
 from tidewater.llm.topk import quantized, top_k
@@ -96,3 +97,8 @@ def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(beside(F.col("proof")), 256).alias("proof_sha256"),
         folded(F.col("received"), F.col("proof")).alias("folded_root"),
     ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def documents_for_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return rank_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
