@@ -53,29 +53,41 @@ def _powers(base: int, size: int) -> np.ndarray:
     return POWERS[base]
 
 
-def shingle_set(text: str | None, words: int) -> np.ndarray:
-    """Sorted distinct hashes of all runs of ``words`` words.
+def word_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where words start and end in a text's bytes, and a hash of each word.
 
-    Words are what white space (space, tab to carriage return) separates,
-    with A-Z in lower case.  A shorter text is one run; one without words has
-    none.
+    White space (space, tab to carriage return) separates words.
     """
-    data = np.frombuffer((text or "").encode("utf-8", "surrogatepass"), np.uint8)
     space = (data == 32) | ((data >= 9) & (data <= 13))
     edge = np.flatnonzero(np.diff(np.concatenate([[True], space, [True]])))
     starts, ends = edge[::2], edge[1::2]
-    if not len(starts):
-        return np.empty(0, U)
-    lower = data + np.where((data >= 65) & (data <= 90), 32, 0).astype(np.uint8)
     # A word's hash is a difference of prefix sums, moved to position 0.
     sums = np.zeros(len(data) + 1, U)
-    np.cumsum((lower.astype(U) + U(1)) * _powers(BASE, len(data))[: len(data)], out=sums[1:])
-    hashes = _mixed((sums[ends] - sums[starts]) * _powers(INVERSE, len(data))[starts])
-    run = min(words, len(hashes))
-    shingles = np.full(len(hashes) - run + 1, len(hashes) if run < words else 0, U)
+    np.cumsum((data.astype(U) + U(1)) * _powers(BASE, len(data))[: len(data)], out=sums[1:])
+    return starts, ends, _mixed((sums[ends] - sums[starts]) * _powers(INVERSE, len(data))[starts])
+
+
+def run_hashes(hashes: np.ndarray, run: int, seed: int = 0) -> np.ndarray:
+    """A hash of every ``run`` neighbouring words."""
+    count = len(hashes) - run + 1
+    runs = np.full(count, seed, U)
     for i in range(run):
-        shingles = shingles * U(BASE) + hashes[i : len(hashes) - run + 1 + i]
-    return np.unique(_mixed(shingles))
+        runs = runs * U(BASE) + hashes[i : count + i]
+    return _mixed(runs)
+
+
+def shingle_set(text: str | None, words: int) -> np.ndarray:
+    """Sorted distinct hashes of all runs of ``words`` words, with A-Z in lower case.
+
+    A shorter text is one run; one without words has none.
+    """
+    data = np.frombuffer((text or "").encode("utf-8", "surrogatepass"), np.uint8)
+    lower = data + np.where((data >= 65) & (data <= 90), 32, 0).astype(np.uint8)
+    _, _, hashes = word_hashes(lower)
+    if not len(hashes):
+        return np.empty(0, U)
+    run = min(words, len(hashes))
+    return np.unique(run_hashes(hashes, run, len(hashes) if run < words else 0))
 
 
 def size_class(size: int, percent: int) -> tuple[int, int, int]:

@@ -15,6 +15,7 @@ from tidewater.llm.packing import pack
 from tidewater.llm.personal import personal_data
 from tidewater.llm.pieces import encode
 from tidewater.llm.ranking import rank_documents
+from tidewater.llm.repeats import without_repeats
 from tidewater.llm.secrets import scan_secrets
 from tidewater.llm.tables import read_table, stored, tokenizer_file
 from tidewater.llm.topk import quantized, top_k
@@ -102,3 +103,9 @@ def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 def documents_for_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten documents that match each benchmark item best."""
     return rank_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the passages that an earlier one has already."""
+    kept = without_repeats(read_table(spark, data_dir, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
