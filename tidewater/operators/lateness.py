@@ -61,11 +61,12 @@ def mark_late(
     if seen is not None:
         marked = marked.withColumn("max_ts", F.greatest("max_ts", F.lit(seen)))
     t = F.col(ts)
-    # Sums beyond the 64-bit range are null; such readings are never late.
-    start = F.try_subtract(t, F.pmod(t, F.lit(size_seconds)))
+    # Bounds beyond the 64-bit range are null.  The end doesn't depend on the start,
+    # as the lowest times have an end but no start; a window without end is never over.
+    past = F.pmod(t, F.lit(size_seconds))
     return (
-        marked.withColumn("window_start", start)
-        .withColumn("window_end", F.try_add("window_start", F.lit(size_seconds)))
+        marked.withColumn("window_start", F.try_subtract(t, past))
+        .withColumn("window_end", F.try_add(t, F.lit(size_seconds) - past))
         .withColumn(
             "late",
             F.coalesce(F.col("window_end") <= F.try_subtract("max_ts", F.lit(delay_seconds)), F.lit(False)),

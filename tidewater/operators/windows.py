@@ -53,6 +53,48 @@ def windowed(
     )
 
 
+def window_number(ts: Column | str, size: int) -> Column:
+    """The number of the window of ``size`` seconds that holds epoch second ``ts``.
+
+    Window ``n`` starts at ``n * size``.  Any 64-bit time has a number, also one that
+    no timestamp can hold.
+    """
+    t = F.col(ts) if isinstance(ts, str) else ts
+    return F.call_function("div", t, F.lit(size)) - F.when(t % size < 0, 1).otherwise(0)
+
+
+def window_bounds(number: Column | str, step: int, size: int) -> tuple[Column, Column]:
+    """Start and end of windows of ``size`` seconds every ``step``; null outside the years 1 to 9999."""
+    start = F.try_multiply(F.col(number) if isinstance(number, str) else number, F.lit(step))
+    return event_time(start).alias("window_start"), event_time(F.try_add(start, F.lit(size))).alias("window_end")
+
+
+def event_windows(
+    df: DataFrame,
+    keys: Sequence[str],
+    ts: str,
+    size: int,
+    aggs: Sequence[Column],
+    slide: int | None = None,
+) -> DataFrame:
+    """Group by ``keys`` and the event-time windows of ``ts``, in epoch seconds.
+
+    Output: keys, ``window_no`` (see :func:`window_number`, counted in slides),
+    ``window_start``, ``window_end`` and the ``aggs``.  Rows are grouped by number,
+    so none is lost or merged with others because its time is out of the range of
+    timestamps.  With ``slide``, which divides ``size``, windows overlap.
+    """
+    step = slide or size
+    if size % step:
+        raise ValueError("the slide must divide the size")
+    last = window_number(ts, step)
+    first = last - (size // step - 1)
+    number = last if step == size else F.explode(F.sequence(first, last))
+    grouped = df.withColumn("window_no", number).groupBy(*keys, "window_no").agg(*aggs)
+    rest = [c for c in grouped.columns if c not in (*keys, "window_no")]
+    return grouped.select(*keys, "window_no", *window_bounds("window_no", step, size), *rest)
+
+
 def sessions(
     df: DataFrame,
     keys: Sequence[str],

@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidewater.operators.lateness import mark_late
 from tidewater.operators.transforms import malformed_lines, parse_sensor_lines, valid_readings
-from tidewater.operators.windows import count_and_sum, event_time, windowed
+from tidewater.operators.windows import count_and_sum, event_time, event_windows, windowed
 from tidewater.operators.words import tokenize
 from tidewater.plans.joins import join_sides
 from tidewater.session import run_folder
@@ -128,9 +128,18 @@ def read_readings(spark: SparkSession, readings: str) -> DataFrame:
     return read_batch_folders(spark, readings, READING_SCHEMA).select("id", "ts", "vc")
 
 
+def quarantine_job(
+    spark: SparkSession, watched: str, quarantine: str, checkpoint: str,
+    max_files_per_trigger: int = 1000, trigger: str | None = "2 seconds",
+) -> StreamingQuery:
+    """Append the malformed lines of new line files to ``quarantine``: file, value."""
+    parsed = parse_sensor_lines(read_line_stream(spark, watched, max_files_per_trigger))
+    return start_to_files(malformed_lines(parsed, keep=("file", "value")), quarantine, checkpoint, trigger=trigger)
+
+
 def window_counts_upsert_job(
     spark: SparkSession, watched: str, updates: str, checkpoint: str,
-    size: str = "10 seconds", max_files_per_trigger: int = 1000, trigger: str | None = "2 seconds",
+    size_seconds: int = 10, max_files_per_trigger: int = 1000, trigger: str | None = "2 seconds",
 ) -> StreamingQuery:
     """Per sensor event-time window counts and sums; no reading is ever late.
 
@@ -138,11 +147,12 @@ def window_counts_upsert_job(
     mode: each micro-batch writes the windows it changed, with their new
     totals, to ``updates/batch=<b>`` (replaced on replay).  The newest
     version of each window is the result (:func:`latest_window_counts`).
-    Progress and window state are checkpointed at every trigger.
+    Progress and window state are checkpointed at every trigger.  Malformed lines
+    are left to :func:`quarantine_job`.
     """
     lines = read_line_stream(spark, watched, max_files_per_trigger, with_file=False)
     readings = valid_readings(parse_sensor_lines(lines))
-    counts = windowed(readings, ["id"], event_time("ts"), size, count_and_sum())
+    counts = event_windows(readings, ["id"], "ts", size_seconds, count_and_sum())
     return start_for_each_batch(
         counts, lambda b, i: write_batch_folder(b, updates, i), checkpoint, mode="update", trigger=trigger
     )
@@ -160,12 +170,14 @@ WINDOW_COUNT_SCHEMA = T.StructType(
 
 
 def latest_window_counts(spark: SparkSession, updates: str) -> DataFrame:
-    """One row per window: its version from the latest micro-batch."""
-    versions = read_batch_folders(spark, updates, WINDOW_COUNT_SCHEMA)
+    """One row per window: its version from the latest micro-batch.
+
+    Windows out of the range of timestamps have bounds of null but their own number.
+    """
+    schema = T.StructType([*WINDOW_COUNT_SCHEMA.fields, T.StructField("window_no", T.LongType())])
     latest = F.max_by(F.struct("window_end", "cnt", "vc_sum"), F.col("batch"))
-    return versions.groupBy("id", "window_start").agg(latest.alias("v")).select(
-        "id", "window_start", "v.window_end", "v.cnt", "v.vc_sum"
-    )
+    versions = read_batch_folders(spark, updates, schema).groupBy("id", "window_no", "window_start")
+    return versions.agg(latest.alias("v")).select("id", "window_start", "v.window_end", "v.cnt", "v.vc_sum")
 
 
 def counts_to_occurrences(counts: DataFrame, key: str, chunk: int = 100_000) -> DataFrame:

@@ -16,12 +16,15 @@ from tidewater.operators.windows import (
     count_and_sum,
     count_windows,
     event_time,
+    event_windows,
     last_arrived_and_sum,
     report_elements,
     sessions,
     sliding_count_windows,
     sum_as_text,
     trigger_windows,
+    window_bounds,
+    window_number,
     windowed,
 )
 from tidewater.plans.sensors import (
@@ -163,6 +166,13 @@ SELECT line_id, id, ts, vc, make_timestamp(we * 1000000) AS window_end, max_ts
 FROM ({_late_marked_sql(3)}) WHERE late
 """
 
+LATE_WINDOW_CORRECTIONS_SQL = f"""
+SELECT id, ws // 10 AS window_no, make_timestamp(ws * 1000000) AS window_start,
+       count(*) FILTER (NOT late) AS old_cnt, CAST(sum(vc) FILTER (NOT late) AS BIGINT) AS old_sum,
+       count(*) AS new_cnt, CAST(sum(vc) AS BIGINT) AS new_sum
+FROM ({_late_marked_sql(3)}) GROUP BY id, ws HAVING count(*) FILTER (late) > 0
+"""
+
 
 # -- arrival-time windows ----------------------------------------------------
 
@@ -218,7 +228,7 @@ def arrival_session_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 def window_all_event(spark: SparkSession, data_dir: str) -> DataFrame:
     """10 s event-time windows over all sensors together: count and sum."""
     readings = sensor_readings_table(spark, data_dir).filter(F.col("ts").isNotNull())
-    return windowed(readings, [], event_time("ts"), "10 seconds", count_and_sum())
+    return event_windows(readings, [], "ts", 10, count_and_sum()).drop("window_no")
 
 
 def _keyed_event_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -230,15 +240,13 @@ def _keyed_event_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 def event_window_tumbling(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sensor 10 s tumbling event-time windows: count and sum."""
     readings = _keyed_event_readings(spark, data_dir)
-    return windowed(readings, ["id"], event_time("ts"), "10 seconds", count_and_sum())
+    return event_windows(readings, ["id"], "ts", 10, count_and_sum()).drop("window_no")
 
 
 def event_window_sliding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sensor 10 s event-time windows every 2 s: count and sum."""
     readings = _keyed_event_readings(spark, data_dir)
-    return windowed(
-        readings, ["id"], event_time("ts"), "10 seconds", count_and_sum(), slide="2 seconds"
-    )
+    return event_windows(readings, ["id"], "ts", 10, count_and_sum(), slide=2).drop("window_no")
 
 
 # -- count and trigger windows ------------------------------------------------
@@ -314,6 +322,31 @@ def late_rows_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def corrected_windows(marked: DataFrame, size: int = 10) -> DataFrame:
+    """Windows whose published results lack late readings, with old and new results.
+
+    ``marked`` has the readings with their ``late`` mark.  Old results are null
+    (the count is 0) for a window that was never published.  One grouped aggregate
+    gives both, so a correction costs no second look at the readings.
+    """
+    in_time = F.when(~F.col("late"), F.col("vc"))
+    grouped = marked.groupBy("id", window_number("ts", size).alias("window_no")).agg(
+        F.count(F.when(~F.col("late"), 1)).alias("old_cnt"),
+        F.sum(in_time.cast("bigint")).alias("old_sum"),
+        F.count(F.lit(1)).alias("new_cnt"),
+        F.sum(F.col("vc").cast("bigint")).alias("new_sum"),
+    )
+    start, _ = window_bounds("window_no", size, size)
+    return grouped.filter("new_cnt > old_cnt").select(
+        "id", "window_no", start, "old_cnt", "old_sum", "new_cnt", "new_sum"
+    )
+
+
+def late_window_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """10 s event windows that lost readings to the 3 s rule: published and full results."""
+    return corrected_windows(late_marked_readings(spark, data_dir, 3))
+
+
 # -- arrival delay, for choosing a watermark delay ----------------------------
 
 DELAY_BOUNDS = (3, 10, 300)

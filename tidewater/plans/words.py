@@ -9,6 +9,7 @@ from tidewater.operators.running import order_bounds
 from tidewater.operators.words import running_word_counts, tokenize, word_counts
 from tidewater.session import run_folder
 from tidewater.sources.tables import read_table
+from tidewater.sources.text import read_text_files
 
 # Expected-result SQL (DuckDB) for the tokenizer: Java-style split on runs of the six ASCII
 # whitespace characters, with a leading empty token, trailing empties
@@ -52,6 +53,13 @@ def word_count_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(counts.schema).parquet(out)
 
 
+def count_words_in_files(spark: SparkSession, folder: str, out: str) -> DataFrame:
+    """Final count per distinct word of all text files under ``folder``, written to ``out``."""
+    counts = word_counts(tokenize(read_text_files(spark, folder), "value"))
+    counts.write.parquet(out)
+    return spark.read.schema(counts.schema).parquet(out)
+
+
 def word_count_running(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running count of a word at each occurrence: line_id, pos, word, cnt.
 

@@ -25,14 +25,7 @@ def relative_file(folder: str) -> Column:
 
 def read_text_files(spark: SparkSession, folder: str, with_file: bool = False) -> DataFrame:
     """Every line of every file under ``folder`` (searched recursively)."""
-    lines = (
-        spark.read.schema(LINE_SCHEMA)
-        .option("maxFileAge", ANY_AGE)
-        .option("recursiveFileLookup", "true")
-    )
-    if archive:
-        lines = lines.option("cleanSource", "archive").option("sourceArchiveDir", archive)
-    lines = lines.text(folder)
+    lines = spark.read.schema(LINE_SCHEMA).option("recursiveFileLookup", "true").text(folder)
     if with_file:
         return lines.select(relative_file(folder).alias("file"), "value")
     return lines
