@@ -1,12 +1,12 @@
 """Kafka jobs against rows worked out in plain Python from the same records."""
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
 import pytest
 
-from tidewater.plans import kafka, partitions
+from tidewater.plans import history, kafka, partitions
 from tidewater.plans.streams import live_clock_window_counts
 from tidewater.streaming.runner import drain, start_to_files
 
@@ -34,6 +34,32 @@ def test_values_are_decoded(spark, sf0001, records):
     assert got == Counter((*r["at"], r["text"]) for r in records)
 
 
+def test_keyed_readings_show_where_key_and_id_disagree(spark, sf0001, records):
+    got = Counter(map(tuple, kafka.sensor_readings_from_kafka_keyed(spark, sf0001).collect()))
+    expected = Counter()
+    for r in records:
+        if found := reading(r["text"]):
+            key = None if r["key"] is None else r["key"].decode("utf-8", "replace")
+            expected[*r["at"], key, *found, None if key is None else key == found[0]] += 1
+    assert got == expected
+
+
+def test_history_has_each_reading_once(spark, sf0001, records):
+    """Copies add up to the valid lines and records."""
+    got = [tuple(r) for r in history.reading_history_merge(spark, sf0001).collect()]
+    seen = defaultdict(lambda: [[], 0, 0])
+    for r in records:
+        if found := reading(r["text"]):
+            seen[found][0].append(r["timestamp"])
+            seen[found][2] += 1
+    for r in pq.read_table(f"{sf0001}/sensor_lines.parquet").to_pylist():
+        if found := reading(r["value"]):
+            seen[found][0].append(r["arrived_at"])
+            seen[found][1] += 1
+    at = {k: (min(t.replace(tzinfo=None) for t in times), n, m) for k, (times, n, m) in seen.items()}
+    assert {r[:3]: r[3:] for r in got} == at and len(got) == len(at)
+
+
 def test_records_become_readings(spark, sf0001, records):
     got = Counter(map(tuple, kafka.kafka_sensor_ingest(spark, sf0001).collect()))
     assert got == Counter((*r["at"], *found) for r in records if (found := reading(r["text"])))

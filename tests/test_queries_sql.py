@@ -7,7 +7,7 @@ import pytest
 
 from oracle import assert_same
 from conftest import data_root
-from tidewater.plans import joins, numbers, outputs, partitions, sensors, windows, words
+from tidewater.plans import history, joins, live, numbers, outputs, partitions, sensors, windows, words
 
 CASES = {
     "text_tokenize": (words.text_tokens, words.TOKENS_SQL),
@@ -36,6 +36,11 @@ CASES = {
     "event_window_monotonic_report": (windows.event_window_monotonic_report, windows.EVENT_WINDOW_MONOTONIC_REPORT_SQL),
     "event_window_bounded_report": (windows.event_window_bounded_report, windows.EVENT_WINDOW_BOUNDED_REPORT_SQL),
     "event_window_bounded_reduce": (windows.event_window_bounded_reduce, windows.EVENT_WINDOW_BOUNDED_REDUCE_SQL),
+    "late_window_corrections": (windows.late_window_corrections, windows.LATE_WINDOW_CORRECTIONS_SQL),
+    "arrival_session_windows_stream": (live.arrival_session_windows_stream, windows.ARRIVAL_SESSION_SQL),
+    "sensor_latest_levels": (live.sensor_latest_levels, live.SENSOR_LATEST_LEVELS_SQL),
+    "level_jump_alerts": (live.level_jump_alerts, live.LEVEL_JUMP_ALERTS_SQL),
+    "source_sequence": (history.source_sequence, history.SOURCE_SEQUENCE_SQL),
     "late_rows_report": (windows.late_rows_report, windows.LATE_ROWS_REPORT_SQL),
     "keyed_stream_join": (joins.keyed_stream_join, joins.KEYED_JOIN_SQL),
     "union_number_streams": (numbers.union_number_streams, numbers.UNION_NUMBER_STREAMS_SQL),
@@ -55,7 +60,8 @@ CASES = {
 ODD_CASES = [
     "sensor_lines_parse", "sensor_running_sum", "sensor_final_sum", "count_window_sliding",
     "global_window_trigger", "event_window_bounded_report", "late_rows_report", "keyed_stream_join",
-    "word_count_running", "arrival_session_windows", "partition_custom",
+    "word_count_running", "arrival_session_windows", "partition_custom", "late_window_corrections",
+    "arrival_session_windows_stream", "sensor_latest_levels", "level_jump_alerts",
 ]
 
 

@@ -1,4 +1,5 @@
 import datetime as dt
+import time
 
 from pyspark.sql import functions as F
 
@@ -91,6 +92,21 @@ def test_generated_records_start_at_zero(spark):
     assert [r.value for r in generate(spark, 10).collect()] == [f"Number:{i}" for i in range(10)]
 
 
+def test_the_stream_of_generated_records_ends_and_restarts(spark, tmp_path):
+    from tidewater.sources.generate import generate_stream, run_to_end
+
+    def run(count):
+        numbers = generate_stream(spark, count, rows_per_second=200)
+        writer = numbers.writeStream.format("parquet").option("checkpointLocation", str(tmp_path / "ckpt"))
+        run_to_end(writer.start(str(tmp_path / "out")))
+        return sorted(int(r.value.removeprefix("Number:")) for r in spark.read.parquet(str(tmp_path / "out")).collect())
+
+    started = time.monotonic()
+    assert run(300) == list(range(300))
+    assert time.monotonic() - started > 1  # no faster than its rate
+    assert run(400) == list(range(400))
+
+
 def test_rolling_text_stream_rolls_per_micro_batch(spark, tmp_path):
     import os
 

@@ -20,8 +20,8 @@ instead:
    step 2, so the join adds no shuffle of the big side.
 
 Supported running aggregates: ``sum`` and ``count`` (of non-null values),
-``max``, ``min`` and ``first`` (the value of the key's first row by the
-order, which may be null).
+``max``, ``min``, ``first`` (the value of the key's first row by the
+order, which may be null) and ``last`` (the latest value that isn't null).
 """
 
 from __future__ import annotations
@@ -39,7 +39,7 @@ _BUCKET = "__bucket"
 #: The number of cut points that ranges are chosen from.
 CUTS = 1024
 
-KINDS = ("sum", "count", "max", "min", "first")
+KINDS = ("sum", "count", "max", "min", "first", "last")
 
 
 def _first_by(value: Column, order: Sequence[str]) -> Column:
@@ -146,6 +146,8 @@ def keyed_running(
             expr = F.max(v)
         elif kind == "min":
             expr = F.min(v)
+        elif kind == "last":
+            expr = F.last(v, ignorenulls=True)
         else:  # first: taken from the totals table below
             continue
         inner = inner.withColumn(f"__in_{vals[name]}", expr.over(w_in))
@@ -156,6 +158,9 @@ def keyed_running(
         v = F.col(vals[name])
         if kind == "first":
             total_exprs.append(_first_by(v, order).alias(f"__tot_{vals[name]}"))
+        elif kind == "last":
+            place = F.when(v.isNotNull(), F.struct(*[F.col(o) for o in order]))
+            total_exprs.append(F.max_by(v, place).alias(f"__tot_{vals[name]}"))
         else:
             fn = {"sum": F.sum, "count": F.count, "max": F.max, "min": F.min}[kind]
             total_exprs.append(fn(v).alias(f"__tot_{vals[name]}"))
@@ -173,6 +178,8 @@ def keyed_running(
             expr = F.sum(tot).over(w_before)
         elif kind == "max":
             expr = F.max(tot).over(w_before)
+        elif kind == "last":
+            expr = F.last(tot, ignorenulls=True).over(w_before)
         else:
             expr = F.min(tot).over(w_before)
         carry_cols.append(expr.alias(out))
@@ -203,6 +210,8 @@ def keyed_running(
             result = F.coalesce(carry, F.lit(0)) + inner_v
         elif kind == "max":
             result = F.greatest(carry, inner_v)
+        elif kind == "last":
+            result = F.coalesce(inner_v, carry)
         else:
             result = F.least(carry, inner_v)
         joined = joined.withColumn(name, result)
@@ -233,6 +242,11 @@ def keyed_row_number(
     )
 
 
+def previous_value(df: DataFrame, key: str, order: str, value: str, name: str) -> DataFrame:
+    """Add ``name``, the latest ``value`` that isn't null before each row of its ``key``."""
+    return keyed_running(df, [key], [order], {name: ("last", F.col(value))}, include_current=False)
+
+
 def running_sum(
     df: DataFrame,
     key: str,

@@ -9,7 +9,7 @@ values are quarantined with their topic, partition and offset.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -71,20 +71,23 @@ def publish_lines_job(
 
 
 def kafka_ingest_job(
-    records: DataFrame, readings: str, quarantine: str, checkpoint: str, trigger: str | None = None
+    records: DataFrame, readings: str, quarantine: str, checkpoint: str, trigger: str | None = None,
+    keep: Sequence[str] = (),
 ) -> StreamingQuery:
     """Decode and parse a record stream; append readings, quarantine the rest.
 
+    Readings have their record's id and the columns in ``keep``.
+
     Each micro-batch writes both outputs to their ``batch=<b>`` folders,
     replaced if the batch is replayed; the checkpoint keeps the offsets, so
     a restart resumes after the last committed batch.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        parsed = parsed_records(batch).persist()
+        parsed = parsed_records(batch, keep).persist()
         try:
-            write_batch_folder(valid_readings(parsed, keep=RECORD_ID), readings, batch_id)
-            write_batch_folder(malformed_lines(parsed, keep=(*RECORD_ID, "value")), quarantine, batch_id)
+            write_batch_folder(valid_readings(parsed, keep=(*RECORD_ID, *keep)), readings, batch_id)
+            write_batch_folder(malformed_lines(parsed, keep=(*RECORD_ID, *keep, "value")), quarantine, batch_id)
         finally:
             parsed.unpersist()
 
@@ -99,6 +102,23 @@ def kafka_sensor_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_batch_folders(spark, f"{folder}/readings", T.StructType(READING_FIELDS)).drop("batch")
 
 
+def sensor_readings_from_kafka_keyed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings with their record's key, and whether key and id are the same text.
+
+    ``agrees`` is null for records without a key.
+    """
+    records = stream_table(spark, data_dir, "kafka_records", max_files_per_trigger=1)
+    folder = run_folder(spark, "kafka-keyed")
+    drain(
+        kafka_ingest_job(
+            records, f"{folder}/readings", f"{folder}/quarantine", f"{folder}/checkpoint", keep=["key"]
+        )
+    )
+    schema = T.StructType([*READING_FIELDS, T.StructField("key", T.BinaryType())])
+    readings = read_batch_folders(spark, f"{folder}/readings", schema).withColumn("key", utf8_text("key"))
+    return readings.select(*RECORD_ID, "key", "id", "ts", "vc", (F.col("key") == F.col("id")).alias("agrees"))
+
+
 def kafka_running_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running level sum per sensor at every record, as a stream.
 

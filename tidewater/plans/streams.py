@@ -38,7 +38,7 @@ from tidewater.streaming.carried import (
     sliding_count_windows_job,
     trigger_windows_job,
 )
-from tidewater.streaming.versioned import VersionedTable
+from tidewater.streaming.versioned import KeyedTable, VersionedTable
 
 READING_SCHEMA = T.StructType(
     [
@@ -210,7 +210,7 @@ def word_count_stream_job(
     """
     lines = read_line_stream(spark, watched, max_files_per_trigger, with_file=False)
     totals_schema = T.StructType([T.StructField("word", T.StringType()), T.StructField("total", T.LongType())])
-    totals = VersionedTable(spark, f"{checkpoint}-totals", totals_schema)
+    totals = KeyedTable(spark, f"{checkpoint}-totals", totals_schema, "word")
 
     def step(batch: DataFrame, batch_id: int) -> None:
         counts = tokenize(batch, "value").groupBy("word").agg(F.count(F.lit(1)).alias("n")).persist()
@@ -220,10 +220,7 @@ def word_count_stream_job(
                 "word", "n", F.coalesce(F.col("total"), F.lit(0)).alias("base")
             )
             write_batch_folder(counts_to_occurrences(based, "word"), out, batch_id)
-            updated = before.join(counts, "word", "full_outer").select(
-                "word", (F.coalesce(F.col("total"), F.lit(0)) + F.coalesce(F.col("n"), F.lit(0))).alias("total")
-            )
-            totals.write(updated, batch_id)
+            totals.write(based.select("word", (F.col("base") + F.col("n")).alias("total")), batch_id)
         finally:
             counts.unpersist()
 

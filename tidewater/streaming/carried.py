@@ -3,10 +3,11 @@
 Each micro-batch is a table: its running values come from
 :func:`tidewater.operators.running.keyed_running`, which spreads a busy key
 over many tasks, and what earlier micro-batches left behind (per-key totals,
-pending rows) is a small versioned table (:mod:`tidewater.streaming.versioned`)
-joined in by key.  Outputs go to ``out/batch=<b>`` and state to version
-``b``; both are replaced if a batch is replayed, so restarts neither lose nor
-repeat rows.  Joins by key let adaptive execution broadcast the state when it
+pending rows) is a table with one row for each key
+(:class:`tidewater.streaming.versioned.KeyedTable`), joined in by key.  A
+micro-batch writes the rows of its own keys only.  Outputs go to
+``out/batch=<b>`` and state to version ``b``; both are replaced if a batch is
+replayed, so restarts neither lose nor repeat rows.  Joins by key let adaptive execution broadcast the state when it
 is small and split a skewed key when it is not.
 
 Results equal the batch operators when micro-batches arrive in order.
@@ -23,7 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidewater.operators.running import keyed_row_number, keyed_running
 from tidewater.streaming.runner import start_for_each_batch, write_batch_folder
-from tidewater.streaming.versioned import VersionedTable
+from tidewater.streaming.versioned import KeyedTable
 
 
 def running_sum_job(
@@ -54,7 +55,7 @@ def running_sum_job(
         ]
         + [T.StructField(f"_first_{c}", schema[c].dataType) for c in carry_first]
     )
-    state = VersionedTable(stream.sparkSession, f"{checkpoint}-state", state_schema)
+    state = KeyedTable(stream.sparkSession, f"{checkpoint}-state", state_schema, key)
     firsts = {f"_bf_{c}": ("first", F.col(c)) for c in carry_first}
 
     def step(batch: DataFrame, batch_id: int) -> None:
@@ -90,7 +91,7 @@ def running_sum_job(
                 F.count(F.col(value)).alias("_bseen"),
                 *first_exprs,
             )
-            updated = before.join(added, key, "full_outer").select(
+            updated = added.join(before, key, "left").select(
                 key,
                 (F.coalesce("_total", F.lit(0)) + F.coalesce("_bsum", F.lit(0))).alias("_total"),
                 (F.coalesce("_seen", F.lit(0)) + F.coalesce("_bseen", F.lit(0))).alias("_seen"),
@@ -118,23 +119,23 @@ def count_windows_job(
 ) -> StreamingQuery:
     """Tumbling count windows of ``size`` rows per key across micro-batches.
 
-    Pending rows (the last ``size - 1`` or fewer of a key) and each key's
-    number of fired windows are carried as state.  Writes key, window_no,
+    Pending rows (the last ``size - 1`` or fewer of a key) and the number of
+    fired windows are carried for each key.  Writes key, window_no,
     first_seq, last_seq and vc_sum for every window that fills.
     """
     schema = stream.schema
-    pending_schema = T.StructType(
-        [schema[key], schema[order], T.StructField(value, schema[value].dataType)]
+    row = T.StructType([schema[order], schema[value]])
+    state_schema = T.StructType(
+        [schema[key], T.StructField("_fired", T.LongType()), T.StructField("_pending", T.ArrayType(row))]
     )
-    fired_schema = T.StructType([schema[key], T.StructField("_fired", T.LongType())])
-    spark = stream.sparkSession
-    pending_state = VersionedTable(spark, f"{checkpoint}-pending", pending_schema)
-    fired_state = VersionedTable(spark, f"{checkpoint}-fired", fired_schema)
+    state = KeyedTable(stream.sparkSession, f"{checkpoint}-state", state_schema, key)
 
     def step(batch: DataFrame, batch_id: int) -> None:
         rows = batch.filter(F.col(key).isNotNull()).select(key, order, value).persist()
-        pending = pending_state.read_before(batch_id)
-        fired = fired_state.read_before(batch_id)
+        keys = rows.select(key).distinct()
+        before = keys.join(state.read_before(batch_id), key, "left").persist()
+        fired = before.select(key, F.coalesce("_fired", F.lit(0)).alias("_fired"))
+        pending = before.select(key, F.inline("_pending"))
         numbered = keyed_row_number(rows.unionByName(pending), [key], [order], name="_rn")
         numbered = numbered.withColumn("_w", F.floor((F.col("_rn") - 1) / size).cast("long")).persist()
         try:
@@ -145,25 +146,25 @@ def count_windows_job(
                 F.sum(F.col(value).cast("bigint")).alias("vc_sum"),
             )
             full = groups.filter(F.col("_n") == size)
-            windows = full.join(fired, key, "left").select(
+            windows = full.join(fired, key).select(
                 key,
-                (F.coalesce("_fired", F.lit(0)) + F.col("_w") + 1).alias("window_no"),
+                (F.col("_fired") + F.col("_w") + 1).alias("window_no"),
                 "first_seq",
                 "last_seq",
                 "vc_sum",
             )
             write_batch_folder(windows, out, batch_id)
+            # Fewer rows than a window holds are left over for each key.
             open_groups = groups.filter(F.col("_n") < size).select(key, "_w")
-            pending_state.write(numbered.join(open_groups, [key, "_w"]).select(key, order, value), batch_id)
+            left_over = numbered.join(open_groups, [key, "_w"]).groupBy(key)
+            left_over = left_over.agg(F.collect_list(F.struct(order, value)).alias("_pending"))
             new_fired = full.groupBy(key).agg(F.count(F.lit(1)).alias("_new"))
-            fired_state.write(
-                fired.join(new_fired, key, "full_outer").select(
-                    key, (F.coalesce("_fired", F.lit(0)) + F.coalesce("_new", F.lit(0))).alias("_fired")
-                ),
-                batch_id,
-            )
+            updated = fired.join(new_fired, key, "left").join(left_over, key, "left")
+            total = (F.col("_fired") + F.coalesce("_new", F.lit(0))).alias("_fired")
+            state.write(updated.select(key, total, "_pending"), batch_id)
         finally:
             numbered.unpersist()
+            before.unpersist()
             rows.unpersist()
 
     return start_for_each_batch(stream, step, checkpoint, trigger=trigger)
@@ -190,7 +191,7 @@ def trigger_windows_job(
         [schema[key]]
         + [T.StructField(n, T.LongType()) for n in ("_fired", "_ocnt", "_osum", "_oseen")]
     )
-    state = VersionedTable(stream.sparkSession, f"{checkpoint}-state", state_schema)
+    state = KeyedTable(stream.sparkSession, f"{checkpoint}-state", state_schema, key)
 
     def step(batch: DataFrame, batch_id: int) -> None:
         rows = (
@@ -234,15 +235,11 @@ def trigger_windows_job(
             last = F.max_by(F.struct("_closed", "cnt", "_s", "_sn"), F.col("_local"))
             summary = merged.groupBy(key).agg(F.sum("_closed").alias("_new"), last.alias("_last"))
             is_open = F.col("_last._closed") == 0
-            updated = before.join(summary.withColumn("_in_batch", F.lit(True)), key, "full_outer").select(
+            updated = summary.join(before, key, "left").select(
                 key,
                 (F.coalesce("_fired", F.lit(0)) + F.coalesce("_new", F.lit(0))).alias("_fired"),
                 *[
-                    F.when(F.col("_in_batch").isNull(), F.col(old))
-                    .when(is_open, F.col(f"_last.{new}"))
-                    .otherwise(F.lit(0))
-                    .cast("long")
-                    .alias(old)
+                    F.when(is_open, F.col(f"_last.{new}")).otherwise(F.lit(0)).cast("long").alias(old)
                     for old, new in (("_ocnt", "cnt"), ("_osum", "_s"), ("_oseen", "_sn"))
                 ],
             )
@@ -272,19 +269,17 @@ def sliding_count_windows_job(
     Writes key, fire_no, last_seq, cnt and vc_sum.
     """
     schema = stream.schema
-    spark = stream.sparkSession
-    counts_state = VersionedTable(
-        spark, f"{checkpoint}-counts", T.StructType([schema[key], T.StructField("_count", T.LongType())])
-    )
-    tail_schema = T.StructType(
-        [schema[key], schema[order], T.StructField(value, schema[value].dataType), T.StructField("_rn", T.LongType())]
+    row = T.StructType([schema[order], schema[value], T.StructField("_rn", T.LongType())])
+    state_schema = T.StructType(
+        [schema[key], T.StructField("_count", T.LongType()), T.StructField("_tail", T.ArrayType(row))]
     )
-    tail_state = VersionedTable(spark, f"{checkpoint}-tail", tail_schema)
+    state = KeyedTable(stream.sparkSession, f"{checkpoint}-state", state_schema, key)
 
     def step(batch: DataFrame, batch_id: int) -> None:
         rows = batch.filter(F.col(key).isNotNull()).select(key, order, value).persist()
-        counts = counts_state.read_before(batch_id)
-        tail = tail_state.read_before(batch_id)
+        before = rows.select(key).distinct().join(state.read_before(batch_id), key).persist()
+        counts = before.select(key, "_count")
+        tail = before.select(key, F.inline("_tail"))
         local = keyed_row_number(rows, [key], [order], name="_local")
         fresh = local.join(counts, key, "left").select(
             key, order, value, (F.coalesce("_count", F.lit(0)) + F.col("_local")).alias("_rn")
@@ -311,17 +306,13 @@ def sliding_count_windows_job(
             write_batch_folder(fired, out, batch_id)
             totals = numbered.groupBy(key).agg(F.max("_rn").alias("_count"))
             kept = numbered.join(totals.withColumnRenamed("_count", "_top"), key).filter(
-                F.col("_rn") > F.col("_top") - (size - 1)
-            )
-            tail_state.write(kept.select(key, order, value, "_rn"), batch_id)
-            counts_state.write(
-                counts.join(totals.withColumnRenamed("_count", "_n"), key, "full_outer").select(
-                    key, F.coalesce("_n", "_count").alias("_count")
-                ),
-                batch_id,
+                F.col("_rn") > F.col("_top") - max(size - 1, 1)
             )
+            last_rows = F.collect_list(F.struct(order, value, "_rn")).alias("_tail")
+            state.write(kept.groupBy(key).agg(F.max("_top").alias("_count"), last_rows), batch_id)
         finally:
             numbered.unpersist()
+            before.unpersist()
             rows.unpersist()
 
     return start_for_each_batch(stream, step, checkpoint, trigger=trigger)
