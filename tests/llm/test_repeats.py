@@ -31,6 +31,7 @@ def expected(rows, window):
 def test_equals_a_search_in_order(spark, monkeypatch, busy, shard_words, window):
     """Busy anchors and many shards lose no window."""
     monkeypatch.setattr(module, "BUSY", busy)
+    monkeypatch.setattr(module, "SAMPLE", 1.0)
     monkeypatch.setattr(module, "SHARD_WORDS", shard_words)
     rng = np.random.default_rng(7)
     pool = [f"w{i}" for i in range(300)] + ["É", "日本", "W1", "w1,"]

@@ -244,7 +244,9 @@ def redact(docs: DataFrame) -> DataFrame:
             masked.append(text if text is None else "".join(parts) + text[at:])
         return pd.Series(masked, dtype=object)
 
-    # The row is one column here, so its columns can have any names.
+    # The row is one column here, so its columns can have any names.  It is stored,
+    # so texts are searched once and no task has to hold both Python functions.
     found = in_small_batches(docs).select(F.struct("*").alias("row"), find_spans(F.col("text")).alias("found"))
+    found = stored(found, "found")
     masked = F.col("row").withField("text", mask("row.text", all_spans(fit(found))))
     return found.select(masked.alias("row")).select("row.*")

@@ -3,7 +3,7 @@
 A passage is at least a window of ``window`` words.  All documents can't be
 compared with all others, so windows are first sent where equal ones must meet:
 
-1. Every window has an anchor, the run of a few of its words with the smallest
+1. Every window has an anchor, the run of eight of its words with the smallest
    hash.  Equal windows have equal anchors.  Most anchors occur in one document
    only, and their windows can't repeat.
 2. Neighbouring windows with the same other anchor are one segment of text.
@@ -22,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.llm.near_duplicates import run_hashes, word_hashes
@@ -30,11 +30,17 @@ from tidewater.llm.tables import in_small_batches, stored
 from tidewater.session import shuffle_partitions
 
 #: Words of an anchor, about how many words a shard indexes, and how many
-#: segments an anchor has before its windows go separate ways.
-ANCHOR_WORDS = 6
+#: documents an anchor has before its windows go separate ways.
+ANCHOR_WORDS = 8
 SHARD_WORDS = 1_000_000
 BUSY = 50_000
 
+#: The share of documents in which busy anchors are looked for.
+SAMPLE = 0.01
+
+SEGMENT = pa.schema(
+    [(n, pa.int64()) for n in ("doc_id", "text_hash", "start", "anchor")] + [("words", pa.binary())]
+)
 NO_DOC = np.iinfo(np.int64).max
 
 
@@ -143,8 +149,18 @@ def anchored(text: bytes, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarr
     return runs[at[first]].view(np.int64), first, np.diff(first, append=len(at)), starts, ends
 
 
-def shared_anchors(docs: DataFrame, window: int) -> DataFrame:
-    """``doc_id, anchors``: those anchors of each document that others have too."""
+def busy_anchors(docs: DataFrame, window: int) -> DataFrame:
+    """Anchors that very many documents seem to have, judged by a sample of them.
+
+    They are only dealt out differently, so any choice gives the same results.
+    """
+    found = document_anchors(docs.select("doc_id", "text").sample(SAMPLE, seed=1), window)
+    often = found.groupBy("anchor").count().filter(F.col("count") > BUSY * SAMPLE)
+    return stored(often.select("anchor", F.lit(True).alias("busy")), "busy-anchors")
+
+
+def document_anchors(docs: DataFrame, window: int) -> DataFrame:
+    """``anchor, doc_id``: the different anchors of each document."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -152,67 +168,66 @@ def shared_anchors(docs: DataFrame, window: int) -> DataFrame:
             ids = np.repeat(batch["doc_id"].to_numpy(), [len(a) for a in found])
             yield pa.record_batch({"anchor": np.concatenate(found), "doc_id": ids})
 
-    anchors = stored(docs.select("doc_id", "text").mapInArrow(find, "anchor long, doc_id long"), "anchors")
-    shared = anchors.groupBy("anchor").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).filter("a < b")
-    # Both sides are shuffled at any size: the anchors grow with the documents.
-    own = anchors.join(shared.select("anchor").hint("merge"), "anchor")
-    return own.groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors"))
+    return docs.select("doc_id", "text").mapInArrow(find, "anchor long, doc_id long")
+
+
+def shared_anchors(docs: DataFrame, window: int) -> DataFrame:
+    """``doc_id, anchors, busy``: those anchors of each document that others have too.
+
+    Anchors meet their like in one shuffle.  Busy ones are shared in any case, so
+    their rows needn't meet and go to many tasks.
+    """
+    found = document_anchors(docs, window).join(busy_anchors(docs, window), "anchor", "left")
+    same = Window.partitionBy("anchor", F.when(F.col("busy"), F.pmod(F.xxhash64("doc_id"), F.lit(1024))))
+    same = same.orderBy("doc_id")
+    others = (F.lag("doc_id").over(same) < F.col("doc_id")) | (F.lead("doc_id").over(same) > F.col("doc_id"))
+    shared = found.select("*", others.alias("others")).filter("busy or others")
+    return shared.groupBy("doc_id").agg(
+        F.collect_list("anchor").alias("anchors"),
+        F.collect_list(F.when(F.col("busy"), F.col("anchor"))).alias("busy"),
+    )
 
 
 def segments(docs: DataFrame, window: int) -> DataFrame:
     """``doc_id, text_hash, start, anchor, words``: text around shared anchors.
 
     ``start`` is the number of the first word; ``words`` are joined by spaces.
+    Each window of a busy anchor is a segment with an anchor of its own.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = defaultdict(list)
-            for doc_id, text_hash, text, shared in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                anchor, first, count, starts, ends = anchored(text, window)
-                keep = np.isin(anchor, shared)
+            for doc_id, text_hash, text, shared, busy in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                anchor, first, count, _, _ = anchored(text, window)
+                keep = np.isin(anchor, np.array(shared, np.int64))
+                anchor, first, count = anchor[keep], first[keep], count[keep]
+                single = np.isin(anchor, np.array(busy, np.int64))
+                parts = np.where(single, count, 1)
+                within = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
+                starts = (np.repeat(first, parts) + within).tolist()
+                sizes = np.repeat(np.where(single, 1, count) + window - 1, parts).tolist()
                 words = text.split()
-                for a, i, n in zip(anchor[keep].tolist(), first[keep].tolist(), count[keep].tolist(), strict=True):
-                    rows["doc_id"].append(doc_id)
-                    rows["text_hash"].append(text_hash)
-                    rows["start"].append(i)
-                    rows["anchor"].append(a)
-                    rows["words"].append(b" ".join(words[i : i + n + window - 1]))
-            if rows:
-                yield pa.record_batch(dict(rows))
+                rows["doc_id"] += [doc_id] * len(starts)
+                rows["text_hash"] += [text_hash] * len(starts)
+                rows["start"] += starts
+                rows["anchor"] += np.where(np.repeat(single, parts), None, np.repeat(anchor, parts)).tolist()
+                rows["words"] += [b" ".join(words[i : i + n]) for i, n in zip(starts, sizes, strict=True)]
+            arrays = [pa.array(values, t) for values, t in zip(rows.values(), SEGMENT.types, strict=True)]
+            yield pa.record_batch(arrays, schema=SEGMENT)
 
     with_anchors = docs.join(shared_anchors(docs, window).hint("merge"), "doc_id")
-    rows = with_anchors.select("doc_id", F.xxhash64("text").alias("text_hash"), "text", "anchors")
+    rows = with_anchors.select("doc_id", F.xxhash64("text").alias("text_hash"), "text", "anchors", "busy")
     found = rows.mapInArrow(cut, "doc_id long, text_hash long, start long, anchor long, words binary")
-    return found
-
-
-def spread_busy(found: DataFrame, window: int) -> DataFrame:
-    """``found`` segments, with those of busy anchors cut into single windows."""
-    busy = found.groupBy("anchor").count().filter(F.col("count") > BUSY).select("anchor")
-    # Each busy anchor stands for over BUSY segments, so there are few.
-    busy = stored(busy, "busy-anchors")
-    if busy.isEmpty():
-        return found
-    words = F.split(F.col("words").cast("string"), " ")
-    numbers = F.sequence(F.lit(0), F.size(words) - window)
-    windows = F.transform(numbers, lambda i: F.struct(i.alias("i"), F.array_join(F.slice(words, i + 1, window), " ")))
-    single = found.join(busy, "anchor").select("doc_id", "text_hash", "start", F.explode(windows).alias("w"))
-    single = single.select(
-        "doc_id",
-        "text_hash",
-        (F.col("start") + F.col("w.i")).alias("start"),
-        F.xxhash64("w.col2").alias("anchor"),
-        F.col("w.col2").cast("binary").alias("words"),
-    )
-    return found.join(busy, "anchor", "left_anti").select(*single.columns).union(single)
+    return found.withColumn("anchor", F.coalesce("anchor", F.xxhash64("words")))
 
 
 def earlier_windows(found: DataFrame, window: int) -> DataFrame:
     """``anchor, code, earliest``: the smallest document with each window of a segment.
 
     ``code`` is a hash of the segment's words.  Segments without a window that
-    some document repeats are left out.
+    some document repeats are left out.  Copies of a segment count as one, and one
+    that is alone with its anchor has nothing to be compared with.
     """
 
     def search(shard: pa.Table) -> pa.Table:
@@ -222,21 +237,29 @@ def earlier_windows(found: DataFrame, window: int) -> DataFrame:
         for words in shard["words"]:
             own = words.as_py().split()
             passages.append(np.fromiter(map(numbers.__getitem__, own), np.int64, len(own)))
-        index = PassageIndex(passages, shard["first"].to_numpy())
+        docs, last = shard["first"].to_numpy(), shard["last"].to_numpy()
         lengths = np.array([len(p) for p in passages])
         counts = lengths - window + 1
         offsets = np.concatenate([[0], np.cumsum(counts)])
-        starts = np.arange(offsets[-1]) + np.repeat(np.cumsum(lengths) - lengths - offsets[:-1], counts)
-        _, earliest = index.matches(np.concatenate(passages), starts, window)
-        repeated = np.minimum.reduceat(earliest, offsets[:-1]) < shard["last"].to_numpy()
+        earliest = np.repeat(docs, counts)
+
+        _, group, size = np.unique(shard["anchor"].to_numpy(), return_inverse=True, return_counts=True)
+        met = np.flatnonzero(size[group] > 1)
+        if len(met):
+            index = PassageIndex([passages[i] for i in met], docs[met])
+            before = np.repeat(np.cumsum(lengths[met]) - lengths[met], counts[met])
+            within = np.arange(len(before)) - np.repeat(np.cumsum(counts[met]) - counts[met], counts[met])
+            _, found = index.matches(np.concatenate([passages[i] for i in met]), before + within, window)
+            earliest[np.repeat(offsets[met], counts[met]) + within] = found
+        repeated = np.minimum.reduceat(earliest, offsets[:-1]) < last
         lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(earliest))
         return shard.select(["anchor", "code"]).append_column("earliest", lists).filter(pa.array(repeated))
 
     different = found.groupBy("anchor", F.xxhash64("words").alias("code"), "words").agg(
         F.min("doc_id").alias("first"), F.max("doc_id").alias("last")
     )
-    different = stored(different, "different-segments")
-    shards = 1 + different.count() * (window + ANCHOR_WORDS) // SHARD_WORDS
+    # At most as many as there are places, so a shard is smaller than its limit.
+    shards = 1 + found.count() * (window + ANCHOR_WORDS) // SHARD_WORDS
     dealt = different.withColumn("shard", F.pmod(F.xxhash64("anchor"), F.lit(shards)))
     dealt = dealt.repartition(shuffle_partitions(found.sparkSession), "shard")
     return dealt.groupBy("shard").applyInArrow(search, "anchor long, code long, earliest array<long>")
@@ -248,8 +271,9 @@ def repeated_passages(docs: DataFrame, window: int = 13) -> DataFrame:
     ``starts`` are the numbers of their first words, from 0; ``docs`` has the
     columns ``doc_id`` (not null) and ``text`` (binary).
     """
-    found = stored(spread_busy(stored(segments(docs, window), "segments"), window), "dealt-segments")
-    known = stored(earlier_windows(found, window), "earlier-windows")
+    # Neighbouring segments overlap, which Zstandard sees and the default doesn't.
+    found = stored(segments(docs, window), "segments", compression="zstd")
+    known = earlier_windows(found, window)
     places = found.select("doc_id", "text_hash", "start", "anchor", F.xxhash64("words").alias("code"))
     at = F.posexplode("earliest").alias("i", "earliest")
     repeated = places.join(known, ["anchor", "code"]).select("doc_id", "text_hash", "start", at)
