@@ -7,7 +7,19 @@ import pytest
 
 from oracle import assert_same
 from conftest import data_root
-from tidewater.plans import history, joins, live, numbers, outputs, partitions, sensors, windows, words
+from tidewater.plans import (
+    history,
+    joins,
+    levels,
+    live,
+    numbers,
+    outputs,
+    partitions,
+    reports,
+    sensors,
+    windows,
+    words,
+)
 
 CASES = {
     "text_tokenize": (words.text_tokens, words.TOKENS_SQL),
@@ -41,6 +53,10 @@ CASES = {
     "sensor_latest_levels": (live.sensor_latest_levels, live.SENSOR_LATEST_LEVELS_SQL),
     "level_jump_alerts": (live.level_jump_alerts, live.LEVEL_JUMP_ALERTS_SQL),
     "source_sequence": (history.source_sequence, history.SOURCE_SEQUENCE_SQL),
+    "high_water_alarms": (levels.high_water_alarms, levels.HIGH_WATER_ALARMS_SQL),
+    "level_outliers": (levels.level_outliers, levels.LEVEL_OUTLIERS_SQL),
+    "sensor_minute_levels": (levels.sensor_minute_levels, levels.SENSOR_MINUTE_LEVELS_SQL),
+    "feed_quality_hourly": (reports.feed_quality_hourly, reports.FEED_QUALITY_SQL),
     "late_rows_report": (windows.late_rows_report, windows.LATE_ROWS_REPORT_SQL),
     "keyed_stream_join": (joins.keyed_stream_join, joins.KEYED_JOIN_SQL),
     "union_number_streams": (numbers.union_number_streams, numbers.UNION_NUMBER_STREAMS_SQL),
@@ -61,7 +77,8 @@ ODD_CASES = [
     "sensor_lines_parse", "sensor_running_sum", "sensor_final_sum", "count_window_sliding",
     "global_window_trigger", "event_window_bounded_report", "late_rows_report", "keyed_stream_join",
     "word_count_running", "arrival_session_windows", "partition_custom", "late_window_corrections",
-    "arrival_session_windows_stream", "sensor_latest_levels", "level_jump_alerts",
+    "arrival_session_windows_stream", "sensor_latest_levels", "level_jump_alerts", "high_water_alarms",
+    "level_outliers", "sensor_minute_levels", "feed_quality_hourly",
 ]
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tidewater.functions.text import utf8_text
+from tidewater.operators.running import keyed_running
 from tidewater.operators.transforms import malformed_lines, valid_readings
 from tidewater.session import run_folder
 from tidewater.sinks.files import hour_bucket, read_text_buckets
@@ -31,6 +32,7 @@ from tidewater.streaming.runner import (
     write_batch_folder,
 )
 from tidewater.streaming.carried import running_sum_job
+from tidewater.streaming.versioned import KeyedTable
 
 KAFKA_ORDER = ("timestamp", "topic", "partition", "offset")
 
@@ -119,6 +121,56 @@ def sensor_readings_from_kafka_keyed(spark: SparkSession, data_dir: str) -> Data
     return readings.select(*RECORD_ID, "key", "id", "ts", "vc", (F.col("key") == F.col("id")).alias("agrees"))
 
 
+MESSAGE_SCHEMA = "topic string, partition int, offset long, timestamp timestamp, key binary, value binary"
+
+
+def retry_filter_job(
+    records: DataFrame, out: str, checkpoint: str, minutes: int = 10, trigger: str | None = "2 seconds"
+) -> StreamingQuery:
+    """Append each message unless the same one came at most ``minutes`` before.
+
+    Records come in the order of their timestamps.  The same message has the same
+    topic, partition, key and value, byte for byte; tombstones are never retries.
+    When each message last came is remembered by a digest of it, and forgotten
+    once the time is over.
+    """
+    state_schema = T.StructType([T.StructField("message", T.StringType()), T.StructField("last", T.TimestampType())])
+    state = KeyedTable(records.sparkSession, f"{checkpoint}-messages", state_schema, "message")
+    parts = ["topic", F.col("partition").cast("string"), F.coalesce(F.hex("key"), F.lit("-")), F.hex("value")]
+    message = F.when(F.col("value").isNotNull(), F.sha2(F.concat_ws(",", *parts), 256))
+    retry_time = F.make_dt_interval(mins=F.lit(minutes))
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.withColumn("message", message).persist()
+        try:
+            sent = rows.filter("message is not null")
+            before = sent.select("message").distinct().join(state.read_before(batch_id), "message")
+            last = {"own_last": ("last", F.col("timestamp"))}
+            at = F.unix_micros("timestamp")
+            paired = keyed_running(sent, ["message"], list(KAFKA_ORDER), last, order_value=at, include_current=False)
+            paired = paired.join(before, "message", "left").withColumn("earlier", F.coalesce("own_last", "last"))
+            new = paired.filter(F.col("earlier").isNull() | (F.col("timestamp") - F.col("earlier") > retry_time))
+            columns = ["topic", "partition", "offset", "timestamp", "key", "value"]
+            tombstones = rows.filter("message is null").select(*columns)
+            write_batch_folder(new.select(*columns).union(tombstones), out, batch_id)
+            newest = rows.agg(F.max("timestamp")).first()[0]
+            latest = sent.groupBy("message").agg(F.max("timestamp").alias("last"))
+            state.write(latest, batch_id, keep=F.col("last") >= F.lit(newest) - retry_time)
+        finally:
+            rows.unpersist()
+
+    return start_for_each_batch(records, step, checkpoint, trigger=trigger)
+
+
+def kafka_retry_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each message once, without what producers sent again within ten minutes."""
+    folder = run_folder(spark, "kafka-retries")
+    records = stream_table(spark, data_dir, "kafka_records", max_files_per_trigger=1)
+    drain(retry_filter_job(records, f"{folder}/out", f"{folder}/checkpoint", trigger=None))
+    schema = T.StructType.fromDDL(MESSAGE_SCHEMA)
+    return read_batch_folders(spark, f"{folder}/out", schema).drop("batch")
+
+
 def kafka_running_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running level sum per sensor at every record, as a stream.
 

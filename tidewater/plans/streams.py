@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from tidewater.operators.joins import hot_keys
 from tidewater.operators.lateness import mark_late
 from tidewater.operators.transforms import malformed_lines, parse_sensor_lines, valid_readings
 from tidewater.operators.windows import count_and_sum, event_time, event_windows, windowed
@@ -23,7 +24,7 @@ from tidewater.operators.words import tokenize
 from tidewater.plans.joins import join_sides
 from tidewater.session import run_folder
 from tidewater.sinks.files import read_partitioned
-from tidewater.sources.tables import stream_table
+from tidewater.sources.tables import read_table, stream_table
 from tidewater.sources.text import ANY_AGE, read_line_stream
 from tidewater.streaming.runner import (
     drain,
@@ -329,10 +330,14 @@ def count_window_tumbling_stream(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def keyed_stream_join_streaming(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream-stream inner join on k; each pair emitted once, kept forever."""
+    """Stream-stream inner join on k; each pair emitted once, kept forever.
+
+    Adaptive execution can't split a busy key of a stream, so those of the recorded
+    history are split from the start.
+    """
     left = stream_table(spark, data_dir, "left_tuples", max_files_per_trigger=1)
     right = stream_table(spark, data_dir, "right_tuples", max_files_per_trigger=1)
-    pairs = join_sides(left, right)
+    pairs = join_sides(left, right, hot_keys(read_table(spark, data_dir, "left_tuples"), "k"))
     spark, out = _run_to_files(pairs, "stream-join")
     return _read_sink(spark, out, pairs.schema)
 

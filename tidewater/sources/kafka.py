@@ -15,6 +15,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidewater.functions.text import utf8_text
 from tidewater.operators.transforms import parse_sensor_lines
@@ -46,6 +47,21 @@ def read_kafka(
     return reader.load()
 
 
+def once_by_id(records: DataFrame, within: str = "10 minutes") -> DataFrame:
+    """Records without those that a producer sent again under the same ``record-id`` header.
+
+    Together with :func:`tidewater.sinks.kafka.with_record_id` this makes delivery
+    exactly once.  On a stream, ids are remembered for ``within``, in the
+    checkpointed state.  Records without the header all stay.
+    """
+    header = F.filter("headers", lambda h: h["key"] == "record-id")
+    own = F.concat_ws(":", "topic", "partition", "offset")
+    named = records.withColumn("_id", F.coalesce(F.concat(F.lit("id:"), F.hex(F.get(header, 0)["value"])), own))
+    if records.isStreaming:
+        return named.withWatermark("timestamp", within).dropDuplicatesWithinWatermark(["_id"]).drop("_id")
+    return named.dropDuplicates(["_id"]).drop("_id")
+
+
 def record_values(records: DataFrame) -> DataFrame:
     """Each record's id and value as UTF-8 text: topic, partition, offset, value.
 

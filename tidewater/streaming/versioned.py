@@ -17,7 +17,7 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -130,12 +130,16 @@ class KeyedTable:
         """Each key's row as of all versions."""
         return self.read_before(1 << 62)
 
-    def write(self, changed: DataFrame, batch_id: int) -> None:
-        """Write the new rows of changed keys as version ``batch_id``."""
+    def write(self, changed: DataFrame, batch_id: int, keep: Column | None = None) -> None:
+        """Write the new rows of changed keys as version ``batch_id``.
+
+        Rows for which ``keep`` doesn't hold go when versions are merged next.
+        """
         self.changes.put(changed.select(*self.schema.names), batch_id)
         before = self._merged_before(batch_id)
         # A replay of this micro-batch needs the last merge and what came after it.
         self.merged.drop_before(before)
         self.changes.drop_before(before + 1)
         if sum(before < v <= batch_id for v in self.changes.versions()) >= self.merge_every:
-            self.merged.put(self._rows(before, batch_id + 1), batch_id)
+            rows = self._rows(before, batch_id + 1)
+            self.merged.put(rows if keep is None else rows.filter(keep), batch_id)
