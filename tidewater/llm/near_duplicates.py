@@ -46,7 +46,7 @@ def _mixed(x: np.ndarray) -> np.ndarray:
 
 def _powers(base: int, size: int) -> np.ndarray:
     """At least the first ``size`` powers of ``base``."""
-    if len(POWERS.get(base, ())) < size:
+    if len(POWERS.get(base, ())) < max(size, 1):
         powers = np.full(1 << size.bit_length(), base, U)
         powers[0] = 1
         POWERS[base] = np.multiply.accumulate(powers)
@@ -277,8 +277,9 @@ def compared(docs: DataFrame, members: DataFrame, words: int, percent: int) -> D
         return pd.DataFrame({"a": keys[at[:, 0]], "b": keys[at[:, 1]]})
 
     texts = docs.select(F.col("doc_id").cast("long").alias("own_id"), F.xxhash64("text").alias("own_hash"), "text")
+    # Members grow with the documents, so they are never sent to all tasks.
     return (
-        texts.join(members, F.col("own_id").eqNullSafe(F.col("id")) & (F.col("own_hash") == F.col("text_hash")))
+        texts.join(members.hint("merge"), F.col("own_id").eqNullSafe(F.col("id")) & (F.col("own_hash") == F.col("text_hash")))
         .select("block", "set_key", "text", F.explode("meetings").alias("meeting"))
         .select("block", "meeting.*", "set_key", "text")
         .groupBy("block", "i", "j")
@@ -381,7 +382,7 @@ def without_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80)
     own = docs.select(
         F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("own_id"), F.xxhash64("text").alias("own_hash")
     )
-    one = own.join(kept, F.col("own_id").eqNullSafe(F.col("doc_id")) & (F.col("own_hash") == F.col("text_hash")))
+    one = own.join(kept.hint("merge"), F.col("own_id").eqNullSafe(F.col("doc_id")) & (F.col("own_hash") == F.col("text_hash")))
     once = one.filter("copies = 1").union(one.filter("copies > 1").dropDuplicates(["own_id", "own_hash"]))
     wordless = ~F.coalesce("text", F.lit("")).rlike(r"[^\x20\x09-\x0D]")
     return once.select("row.*").union(docs.filter(wordless))
