@@ -258,8 +258,8 @@ def earlier_windows(found: DataFrame, window: int) -> DataFrame:
     different = found.groupBy("anchor", F.xxhash64("words").alias("code"), "words").agg(
         F.min("doc_id").alias("first"), F.max("doc_id").alias("last")
     )
-    # At most as many as there are places, so a shard is smaller than its limit.
-    shards = 1 + found.count() * (window + ANCHOR_WORDS) // SHARD_WORDS
+    different = stored(different, "different-segments", compression="zstd")
+    shards = 1 + different.count() * (window + ANCHOR_WORDS) // SHARD_WORDS
     dealt = different.withColumn("shard", F.pmod(F.xxhash64("anchor"), F.lit(shards)))
     dealt = dealt.repartition(shuffle_partitions(found.sparkSession), "shard")
     return dealt.groupBy("shard").applyInArrow(search, "anchor long, code long, earliest array<long>")
@@ -273,7 +273,7 @@ def repeated_passages(docs: DataFrame, window: int = 13) -> DataFrame:
     """
     # Neighbouring segments overlap, which Zstandard sees and the default doesn't.
     found = stored(segments(docs, window), "segments", compression="zstd")
-    known = earlier_windows(found, window)
+    known = stored(earlier_windows(found, window), "earlier-windows", compression="zstd")
     places = found.select("doc_id", "text_hash", "start", "anchor", F.xxhash64("words").alias("code"))
     at = F.posexplode("earliest").alias("i", "earliest")
     repeated = places.join(known, ["anchor", "code"]).select("doc_id", "text_hash", "start", at)
