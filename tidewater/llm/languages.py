@@ -24,11 +24,10 @@ LEVEL, DICTIONARY_BYTES = 7, 1 << 17
 #: each, so the margin doesn't shrink as texts grow.
 PIECE_BYTES = DICTIONARY_BYTES
 
-#: Shorter texts are measured with their words in several orders.
-SHORT = 400
-
-#: Texts with fewer characters are never rejected for a narrow margin.
-TELLING = 200
+#: A compressor needs some hundred bytes before it shows what a dictionary
+#: saves.  The first words of every text, up to so many characters, therefore
+#: count again in two other orders.
+REORDERED = 200
 
 
 def held_out(doc_id: Column) -> Column:
@@ -57,7 +56,7 @@ def language_samples(
         F.when(F.length("text") > max_chars, excerpt).otherwise(F.col("text")).alias("text"),
         F.xxhash64("text", "doc_id").alias("draw"),
     )
-    enough = F.least(F.lit(per_language) / F.count("*"), F.lit(16 * DICTIONARY_BYTES) / F.sum(F.length("text")))
+    enough = F.least(F.lit(per_language) / F.count("*"), F.lit(4 * DICTIONARY_BYTES) / F.sum(F.length("text")))
     share = F.broadcast(fit.groupBy("lang").agg(enough.alias("share")))
     drawn = F.pmod("draw", F.lit(1 << 30)) < F.col("share") * (1 << 30)
     content: dict[str, dict[str, None]] = {}
@@ -93,10 +92,8 @@ class Classifier:
         if not text or not self.by_language or not any(map(str.isalpha, text)):
             return UNKNOWN, 0.0, 0.0
         text = text.lower()
-        if len(text) < SHORT:
-            words = text.split()
-            text = " ".join([*reversed(words), text, *sorted(words)])
-        data = text.encode("utf-8", "replace")
+        words = text[:REORDERED].split()
+        data = " ".join([*reversed(words), text, *sorted(words)]).encode("utf-8", "replace")
         pieces = [data[at : at + PIECE_BYTES] for at in range(0, len(data), PIECE_BYTES)]
         sizes = sorted(
             (sum(len(c.compress(piece)) for piece in pieces), lang) for lang, c in self.by_language.items()
@@ -107,14 +104,18 @@ class Classifier:
         return sizes[0][1], share, (second - least) / second
 
 
-def identify(docs: DataFrame, samples: dict[str, bytes], min_margin: float = 0.0005) -> DataFrame:
+def identify(docs: DataFrame, samples: dict[str, bytes], min_margin: float = 0.005) -> DataFrame:
     """``docs`` with ``lang_pred``, ``lang_score`` (0 to 1) and ``lang_rejected``.
 
-    Reads only ``text``.  Null texts and texts without letters are ``und``
-    with score 0 and rejected.  A text of at least 200 characters is also
-    rejected if the best language saves less than ``min_margin`` of the
-    second-best size; shorter ones say too little for that and keep their
-    best guess.  Ties go to the first language by name.  Columns of these names are replaced.
+    Reads only ``text``.  A text is rejected if the best language saves less
+    than ``min_margin`` of the second-best size, whatever its length; a higher
+    margin keeps fewer texts with fewer errors.  Null texts and texts without
+    letters are ``und`` with score 0 and rejected.  Ties go to the first
+    language by name and, having no margin, are rejected.
+
+    Very long texts are read whole, repeated rows are judged alike, and an empty
+    table gives an empty one.  Other columns are kept; those named like the
+    three new ones are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(samples)
 
@@ -123,7 +124,7 @@ def identify(docs: DataFrame, samples: dict[str, bytes], min_margin: float = 0.0
         of = Classifier(shared.value)
         for texts in batches:
             found = pd.DataFrame([of(text) for text in texts], columns=["lang_pred", "lang_score", "margin"])
-            narrow = (found.pop("margin") < min_margin) & (texts.str.len() >= TELLING).to_numpy()
+            narrow = found.pop("margin") < min_margin
             yield found.assign(lang_rejected=narrow | (found["lang_pred"] == UNKNOWN))
 
     docs = in_small_batches(docs)

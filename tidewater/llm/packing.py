@@ -24,8 +24,10 @@ from tidewater.llm.tables import in_small_batches, stored
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 PACKED = PIECES + ", sequence_id long, offset long"
 
-#: Distinct words whose ids a worker remembers before it starts afresh.
-KNOWN_WORDS = 1_000_000
+#: Bytes that a worker's remembered words may take before it starts afresh, and
+#: about what a word takes, by itself and for each character.  Texts without
+#: spaces are words as well, so their number alone would bound nothing.
+MEMORY, WORD_BYTES, CHARACTER_BYTES = 1 << 28, 250, 16
 
 #: Signs that never join the letters before them.
 SIGNS = string.punctuation
@@ -47,7 +49,11 @@ class WordEncoder:
         vocabulary = self.tokenizer.get_vocab()
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_word[[number for piece, number in vocabulary.items() if piece.endswith("</w>")]] = True
+        self.forget()
+
+    def forget(self) -> None:
         self.known: dict[str, bytes] = {"": b""}
+        self.used = 0
 
     def encode(self, words: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
@@ -79,12 +85,13 @@ class WordEncoder:
         known.update(zip(others, self.encode(others), strict=True))
         for word, (stem, signs) in plain.items():
             known[word] = known[stem] + known[signs]
+        self.used += sum(WORD_BYTES + CHARACTER_BYTES * len(word) for word in new.union(words))
 
     def __call__(self, text: str) -> bytes:
         words = text.replace("\n", " ").split(" ")
         if new := set(words).difference(self.known):
-            if len(self.known) > KNOWN_WORDS:
-                self.known = {"": b""}
+            if self.used > MEMORY:
+                self.forget()
                 new = set(words) - {""}
             self.learn(new)
         return b"".join(map(self.known.__getitem__, words))
