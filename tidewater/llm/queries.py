@@ -17,7 +17,7 @@ from tidewater.llm.pieces import encode
 from tidewater.llm.ranking import rank_documents
 from tidewater.llm.repeats import without_repeats
 from tidewater.llm.secrets import scan_secrets
-from tidewater.llm.tables import read_table, stored, tokenizer_file
+from tidewater.llm.tables import read_table, stored, tokenizer_file, vocabulary_words
 from tidewater.llm.topk import quantized, top_k
 
 
@@ -67,7 +67,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Key-like words of every document, judged by a random forest."""
-    return scan_secrets(read_table(spark, data_dir, "documents"))
+    words = vocabulary_words(tokenizer_file("word_bpe_49k.json"))
+    return scan_secrets(read_table(spark, data_dir, "documents"), dictionary=words)
 
 
 def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:

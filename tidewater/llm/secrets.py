@@ -7,12 +7,16 @@ removes those false positives.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import StopWordsRemover, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.llm.tables import stored
+
 #: Forms that only their issuers' keys have.
 ISSUED_FORMS = r"(?:AKIA[0-9A-Z]{16}|ghp_[A-Za-z0-9]{36}|xox[abp]-[A-Za-z0-9-]{10,}|sk_live_[A-Za-z0-9]{16,})"
 ISSUED = f"^{ISSUED_FORMS}$"
@@ -29,13 +33,16 @@ KEY = (
 #: Forms of other things: plain numbers, dates, UUIDs.
 HARMLESS = r"^([0-9-]+|[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12})$"
 
-#: Words of names and placeholders, for the dictionary coverage.
-DICTIONARY = (
-    "account|admin|article|backup|branch|build|change|client|config|copy|data|default|demo|document|dummy|"
-    "example|file|final|group|image|index|item|license|list|local|master|model|name|number|order|page|part|"
-    "placeholder|project|public|record|release|report|sample|section|server|service|session|source|system|"
-    "table|test|text|update|user|version|your"
-)
+#: The parts of a name: ``backupConfig_v2-final`` has backup, Config and final.
+NAME_PARTS = "[A-Z]?[a-z]{2,}|[A-Z]{3,}"
+
+#: Words of names and placeholders, for scans that are given no dictionary.
+COMMON_WORDS = (
+    "account admin article backup branch build change client config copy data default demo document dummy "
+    "example file final group image index item license list local master model name number order page part "
+    "placeholder project public record release report sample section server service session source system "
+    "table test text update user version your"
+).split()
 
 ASSIGNED = r"(?i)(secret|token|password|passwd|pwd|credential|auth|bearer|private|api.?key|access.?key)"
 COUNTED = r"(?i)(commit|sha|md5|hash|checksum|uuid|guid|revision|isbn|serial|order|card|invoice)"
@@ -82,23 +89,30 @@ def find_keys(docs: DataFrame, path: str) -> DataFrame:
     return cut.select("doc_id", "path", "word", F.inline(part))
 
 
-def with_features(found: DataFrame) -> DataFrame:
-    """Add what the forest judges a finding by."""
+def with_features(found: DataFrame, dictionary: Sequence[str] = COMMON_WORDS) -> DataFrame:
+    """Add what the forest judges a finding by.
+
+    ``covered`` is the share of a finding's characters in words of ``dictionary``
+    (lower case), which every task holds as a set.
+    """
     secret, size = F.col("secret"), F.length("secret").cast("double")
     changes = r"(?<=[a-z])(?=[^a-z])|(?<=[A-Z])(?=[^A-Z])|(?<=[0-9])(?=[^0-9])"
-    rest = F.regexp_replace(F.lower(secret), DICTIONARY, "")
+    parts = F.transform(F.regexp_extract_all("secret", F.lit(NAME_PARTS), F.lit(0)), F.lower)
+    unknown = StopWordsRemover(
+        inputCol="parts", outputCol="unknown", stopWords=list(dictionary), caseSensitive=True, locale="en_US"
+    )
     beside = F.concat_ws(" ", "before", "after")
     values = {
         "length": size,
         "transitions": F.regexp_count(secret, F.lit(changes)) / size,
-        "covered": 1 - F.length(rest) / size,
+        "covered": (F.length(F.array_join("parts", "")) - F.length(F.array_join("unknown", ""))) / size,
         "digits": F.regexp_count(secret, F.lit("[0-9]")) / size,
         "slashes": F.regexp_count(secret, F.lit("/")).cast("double"),
         "trial_path": F.coalesce(F.col("path").rlike(TRIAL_PATH), F.lit(False)).cast("double"),
         "assigned": beside.rlike(ASSIGNED).cast("double"),
         "counted": beside.rlike(COUNTED).cast("double"),
     }
-    return found.withColumns(values)
+    return unknown.transform(found.withColumn("parts", parts)).withColumns(values).drop("parts", "unknown")
 
 
 def known_label(secret: Column, assigned: Column) -> Column:
@@ -111,31 +125,54 @@ def known_label(secret: Column, assigned: Column) -> Column:
     )
 
 
+def draw() -> Column:
+    """A finding's number below 2**30, by which samples are drawn."""
+    return F.pmod(F.xxhash64("secret", "before", "doc_id", "word", "part"), F.lit(1 << 30))
+
+
 def scan_secrets(
-    docs: DataFrame, path: str = "source", labelled: DataFrame | None = None, training_rows: int = 50_000
+    docs: DataFrame,
+    path: str = "source",
+    labelled: DataFrame | None = None,
+    training_rows: int = 50_000,
+    dictionary: Sequence[str] = COMMON_WORDS,
 ) -> DataFrame:
     """Key-like runs of all documents with the forest's judgement.
 
     ``labelled`` has findings as ``find_keys`` gives them and a ``label`` of 0
     or 1; by default those findings serve whose form settles the question.
     The forest learns from up to about ``training_rows`` of each label, chosen
-    by hash, so rare secrets stay among many numbers.
+    by hash, so rare secrets stay among many numbers.  ``dictionary`` has the
+    lower-case words that names are made of.
 
     Returns ``doc_id, word, part, masked`` (four characters and the length),
     ``secret_sha256, label, score`` and ``is_secret``.  Where all labels agree
     there is nothing to learn: findings score what their form says, and 1 if it
-    doesn't tell.  Null and empty texts have no findings.
+    doesn't tell.  Null and empty texts have no findings, an empty table gives
+    none, repeated rows repeat theirs, and very long texts are searched whole.
     """
-    found = with_features(find_keys(docs, path))
-    found = found.withColumn("label", known_label(F.col("secret"), F.col("assigned")))
-    known = (found if labelled is None else with_features(labelled)).filter("label is not null")
+    found = with_features(find_keys(docs, path), dictionary).select(
+        "doc_id",
+        "word",
+        "part",
+        F.concat(F.substring("secret", 1, 4), F.lit("... "), F.length("secret")).alias("masked"),
+        F.sha2("secret", 256).alias("secret_sha256"),
+        known_label(F.col("secret"), F.col("assigned")).alias("label"),
+        draw().alias("draw"),
+        *FEATURES,
+    )
+    # Kept without the secrets themselves, so texts are searched once.
+    found = stored(found, "findings")
+    known = found
+    if labelled is not None:
+        known = with_features(labelled, dictionary).withColumn("draw", draw())
+    known = known.filter("label is not null")
     seen = {row["label"]: row["count"] for row in known.groupBy("label").count().collect()}
     if len(seen) < 2:
         judged = found.withColumn("score", F.coalesce("label", F.lit(1.0)))
     else:
         share = F.when(F.col("label") == 1, training_rows / seen[1]).otherwise(training_rows / seen[0])
-        draw = F.pmod(F.xxhash64("secret", "before", "doc_id", "word", "part"), F.lit(1 << 30))
-        drawn = draw < share * (1 << 30)
+        drawn = F.col("draw") < share * (1 << 30)
         vector = VectorAssembler(inputCols=FEATURES, outputCol="features")
         forest = RandomForestClassifier(numTrees=20, maxDepth=5, seed=11)
         model = forest.fit(vector.transform(known.filter(drawn)).select("features", "label"))
@@ -146,8 +183,8 @@ def scan_secrets(
         "doc_id",
         "word",
         "part",
-        F.concat(F.substring("secret", 1, 4), F.lit("... "), F.length("secret")).alias("masked"),
-        F.sha2("secret", 256).alias("secret_sha256"),
+        "masked",
+        "secret_sha256",
         F.col("label").cast("int").alias("label"),
         "score",
         (F.col("score") >= 0.5).alias("is_secret"),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,3 +39,11 @@ def in_small_batches(docs: DataFrame, size: int = 4 << 20) -> DataFrame:
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """Path of a vocabulary file in ``folder`` (default: ``TOKENIZER_DIR``)."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
+def vocabulary_words(path: str, shortest: int = 3) -> list[str]:
+    """The whole words of letters a to z in a vocabulary with word ends."""
+    with open(path, encoding="utf-8") as f:
+        pieces = json.load(f)["model"]["vocab"]
+    words = (piece.removesuffix("</w>") for piece in pieces if piece.endswith("</w>"))
+    return [word for word in words if len(word) >= shortest and word.isascii() and word.isalpha()]
