@@ -9,6 +9,7 @@ words by one character.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -23,8 +24,12 @@ BASE = 0x9E3779B97F4A7C15
 #: A word with the spaces before it; no piece reaches into the next one.
 WORDS = re.compile(r" *[^ ]+| +")
 
-#: Matrix cells of one search, and distinct words a worker remembers.
-CELLS, KNOWN_WORDS = 1 << 21, 500_000
+#: Matrix cells that a search holds at once.
+CELLS = 1 << 21
+
+#: Bytes that a worker's remembered words may take before it starts afresh, and
+#: about what a word takes, by itself and for each character.
+MEMORY, WORD_BYTES, CHARACTER_BYTES = 1 << 28, 250, 8
 
 
 def read_pieces(path: str) -> dict:
@@ -73,6 +78,7 @@ class PieceCoder:
         self.ids = np.array(list(pieces.values()), np.int64)[order]
         self.scores = np.array(scores)[order]
         self.known: dict[str, bytes] = {}
+        self.used = 0
 
     @staticmethod
     def hash_word(word: str) -> int:
@@ -81,39 +87,66 @@ class PieceCoder:
             value = (value * BASE + ord(c) + 1) % 2**64
         return value
 
-    def search(self, words: list[str]) -> list[bytes]:
-        """Ids of words of one length as little-endian 32-bit bytes."""
-        m, n = len(words), len(words[0])
+    @staticmethod
+    def codes(words: list[str]) -> np.ndarray:
+        """What the hash takes for each character of words of one length."""
         codes = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), "<u4")
-        codes = codes.reshape(m, n).astype(np.uint64) + np.uint64(1)
-        # found[:, at, k]: the piece of k + 1 characters that begins at a position.
-        depth = min(self.longest, n)
-        found = np.full((m, n, depth), -1, np.int32)
-        value = np.full((m, n, depth), -np.inf, np.float32)
-        value[:, :, 0] = self.unknown
-        rolling = np.zeros((m, n), np.uint64)
+        return codes.reshape(len(words), -1).astype(np.uint64) + np.uint64(1)
+
+    def matches(self, codes: np.ndarray, depth: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For pieces of 1 to ``depth`` characters: where they begin, and which they are."""
+        rolling = np.zeros(codes.shape, np.uint64)
         for k in range(depth):
-            rolling = rolling[:, : n - k] * np.uint64(BASE) + codes[:, k:]
+            rolling = rolling[:, : codes.shape[1] - k] * np.uint64(BASE) + codes[:, k:]
             at = np.minimum(np.searchsorted(self.keys, rolling), len(self.keys) - 1)
-            hit = self.keys[at] == rolling
-            found[:, : n - k, k][hit] = at[hit]
-            value[:, : n - k, k][hit] = self.scores[at[hit]]
+            yield self.keys[at] == rolling, at
+
+    def parts(self, word: str) -> list[str]:
+        """``word``, cut wherever no piece reaches across.
+
+        The parts' best pieces are the word's, and parts recur where long runs
+        without a space don't.
+        """
+        if len(word) <= self.longest:
+            return [word]
+        across = np.zeros(len(word) + 1, np.int64)
+        for k, (hit, _) in enumerate(self.matches(self.codes([word]), self.longest)):
+            begins = np.flatnonzero(hit[0])
+            across[begins + 1] += 1
+            across[begins + k + 1] -= 1
+        cuts = [*np.flatnonzero(np.cumsum(across)[:-1] == 0).tolist(), len(word)]
+        return [word[start:end] for start, end in zip(cuts, cuts[1:], strict=False)]
+
+    def search(self, words: list[str]) -> list[bytes]:
+        """Ids of words of one length as little-endian 32-bit bytes."""
+        m, n = len(words), len(words[0])
+        codes, rows, depth = self.codes(words), np.arange(m), min(self.longest, n)
         best = np.full((m, n + 1), -np.inf)
         best[:, 0] = 0
-        back = np.zeros((m, n + 1), np.int32)
-        rows = np.arange(m)
-        for end in range(1, n + 1):
-            ks = np.arange(min(depth, end))
-            total = best[:, end - 1 - ks] + value[:, end - 1 - ks, ks]
-            back[:, end] = choice = total.argmax(1)
-            best[:, end] = total[rows, choice]
+        # The last piece, and its length less one, of the best way to each position.
+        last, back = np.full((m, n + 1), -1, np.int32), np.zeros((m, n + 1), np.int32)
+        width = max(depth, CELLS // (m * depth))
+        for start in range(0, n, width):
+            # Long words advance in blocks, which begin with the pieces that reach into them.
+            first, stop = max(0, start + 1 - depth), min(start + width, n)
+            found = np.full((m, stop - first, depth), -1, np.int32)
+            value = np.full((m, stop - first, depth), -np.inf, np.float32)
+            value[:, :, 0] = self.unknown
+            for k, (hit, at) in enumerate(self.matches(codes[:, first:stop], min(depth, stop - first))):
+                found[:, : hit.shape[1], k][hit] = at[hit]
+                value[:, : hit.shape[1], k][hit] = self.scores[at[hit]]
+            for end in range(start + 1, stop + 1):
+                ks = np.arange(min(depth, end))
+                total = best[:, end - 1 - ks] + value[:, end - 1 - ks - first, ks]
+                back[:, end] = choice = total.argmax(1)
+                best[:, end] = total[rows, choice]
+                last[:, end] = found[rows, end - 1 - choice - first, choice]
         # Follow the backpointers of all words at once, filling ids from the right.
         out, first = np.zeros((m, n), "<u4"), np.full(m, n)
         end, odd = np.full(m, n), np.zeros(m, bool)
         while len(live := np.flatnonzero(end)):
-            k = back[live, end[live]]
-            end[live] -= k + 1
-            piece = found[live, end[live], k]
+            piece = last[live, end[live]]
+            end[live] -= back[live, end[live]] + 1
             odd[live] |= piece < 0
             first[live] -= 1
             out[live, first[live]] = np.where(piece < 0, 2**31 + codes[live, end[live]] - 1, self.ids[piece])
@@ -134,13 +167,14 @@ class PieceCoder:
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of each text, after the space that every text begins with."""
-        split = [WORDS.findall(f" {t}") if t else [] for t in texts]
-        if len(self.known) > KNOWN_WORDS:
-            self.known = {}
+        split = [[part for word in WORDS.findall(f" {t}") for part in self.parts(word)] if t else [] for t in texts]
+        if self.used > MEMORY:
+            self.known, self.used = {}, 0
         by_length: dict[int, list[str]] = {}
         for word in set().union(*split).difference(self.known):
             by_length.setdefault(len(word), []).append(word)
         for length, words in by_length.items():
+            self.used += len(words) * (WORD_BYTES + CHARACTER_BYTES * length)
             step = max(1, CELLS // (length * min(length, self.longest)))
             for at in range(0, len(words), step):
                 some = words[at : at + step]
@@ -163,7 +197,8 @@ def encode(docs: DataFrame, model_path: str, rows: int = 256) -> DataFrame:
     """``docs`` with ``ids`` of ``text`` and ``intact``.
 
     ``intact`` tells whether decoding the ids gives the text again.  Null
-    and empty texts have no ids.  Texts are encoded ``rows`` at a time.
+    and empty texts have no ids.  Texts are encoded ``rows`` at a time, very long
+    ones whole.  Repeated rows get the same ids, and an empty table stays empty.
     Columns named ``ids`` and ``intact`` are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast({"model": read_pieces(model_path)})
