@@ -10,12 +10,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidewater.plans.sensors import SENSOR_READINGS_SQL, sensor_readings_from_lines
+from tidewater.plans.sensors import SENSOR_READINGS_SQL, parsed_sensor_lines
 from tidewater.session import run_folder
 from tidewater.sinks.custom import JsonLineSink, write_with_sink
 from tidewater.sinks.files import (
     hour_bucket,
     read_text_buckets,
+    set_aside_invalid,
     write_rolling_text,
     write_text_buckets,
     written_files,
@@ -72,8 +73,12 @@ def lines_to_kafka_keyed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sensor_lines_to_jdbc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows the JDBC job inserts into table ws: id, ts, vc."""
-    return rows_for_table(sensor_readings_from_lines(spark, data_dir))
+    """The rows the JDBC job inserts into table ws: id, ts, vc.
+
+    Malformed lines go to quarantine, and only the others are inserted.
+    """
+    parsed = parsed_sensor_lines(spark, data_dir)
+    return rows_for_table(set_aside_invalid(parsed, run_folder(spark, "jdbc-lines")))
 
 
 def lines_to_custom_sink(spark: SparkSession, data_dir: str) -> DataFrame:
