@@ -117,6 +117,13 @@ class PieceCoder:
         cuts = [*np.flatnonzero(np.cumsum(across)[:-1] == 0).tolist(), len(word)]
         return [word[start:end] for start, end in zip(cuts, cuts[1:], strict=False)]
 
+    def split(self, text: str) -> list[str]:
+        """The words of a text, long ones in parts."""
+        words = WORDS.findall(f" {text}")
+        if max(map(len, words)) > self.longest:
+            return [part for word in words for part in self.parts(word)]
+        return words
+
     def search(self, words: list[str]) -> list[bytes]:
         """Ids of words of one length as little-endian 32-bit bytes."""
         m, n = len(words), len(words[0])
@@ -167,7 +174,7 @@ class PieceCoder:
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of each text, after the space that every text begins with."""
-        split = [[part for word in WORDS.findall(f" {t}") for part in self.parts(word)] if t else [] for t in texts]
+        split = [self.split(t) if t else [] for t in texts]
         if self.used > MEMORY:
             self.known, self.used = {}, 0
         by_length: dict[int, list[str]] = {}
