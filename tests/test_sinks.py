@@ -3,10 +3,12 @@ import time
 
 from pyspark.sql import functions as F
 
+from tidewater.operators.transforms import parse_sensor_lines
 from tidewater.sinks.custom import JsonLineSink, RowSink, write_with_sink
 from tidewater.sinks.files import (
     hour_bucket,
     read_text_buckets,
+    set_aside_invalid,
     write_rolling_text,
     write_text_buckets,
     written_files,
@@ -56,6 +58,15 @@ def test_jdbc_rows_are_positional(spark):
     assert rows_for_table(df).dtypes == [("id", "string"), ("ts", "bigint"), ("vc", "int")]
 
 
+def test_malformed_lines_are_set_aside(spark, tmp_path):
+    # The third line is malformed on purpose.
+    parsed = parse_sensor_lines(_lines(spark, ["s1,5,7", "s2,6,8", "s3,x,9"]))
+    kept = rows_for_table(set_aside_invalid(parsed, str(tmp_path / "lines")))
+    assert sorted(map(tuple, kept.collect())) == [("s1", 5, 7), ("s2", 6, 8)]
+    aside = spark.read.parquet(str(tmp_path / "lines" / "valid=false"))
+    assert [r.value for r in aside.collect()] == ["s3,x,9"]
+
+
 def test_custom_sink_opens_and_closes_once_per_task(spark, tmp_path):
     values = ["a", "b\r", "", "é", "a"]
     df = _lines(spark, values).select("value").repartition(3)
