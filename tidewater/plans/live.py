@@ -19,7 +19,7 @@ from tidewater.plans.sensors import PARSED_LINES_SQL
 from tidewater.session import run_folder
 from tidewater.sinks.archive import read_archive, start_text_archive
 from tidewater.sinks.files import hour_bucket
-from tidewater.sources.tables import stream_table
+from tidewater.sources.tables import BATCH_BYTES, stream_table, stream_table_in_order
 from tidewater.streaming.runner import (
     drain,
     read_batch_folders,
@@ -102,7 +102,7 @@ def arrival_session_windows_stream(spark: SparkSession, data_dir: str) -> DataFr
     sessions that are open at their end.
     """
     folder = run_folder(spark, "live-sessions")
-    lines = stream_table(spark, data_dir, "sensor_lines", max_files_per_trigger=1)
+    lines = stream_table_in_order(spark, data_dir, "sensor_lines", ["arrived_at", "line_id"])
     now = spark.range(1).select(F.current_timestamp().alias("arrived_at"))
     now.limit(0).write.parquet(f"{folder}/ticks")
     ticks = spark.readStream.schema(now.schema).parquet(f"{folder}/ticks")
