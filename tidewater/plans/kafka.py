@@ -23,7 +23,7 @@ from tidewater.session import run_folder
 from tidewater.sinks.files import hour_bucket, read_text_buckets
 from tidewater.sinks.kafka import keyed_records, start_kafka_stream, unkeyed_records, with_record_id
 from tidewater.sources.kafka import RECORD_ID, parsed_records, record_values
-from tidewater.sources.tables import stream_table
+from tidewater.sources.tables import BATCH_BYTES, stream_table, stream_table_in_order
 from tidewater.streaming.runner import (
     drain,
     read_batch_folders,
@@ -155,7 +155,9 @@ def retry_filter_job(
             write_batch_folder(new.select(*columns).union(tombstones), out, batch_id)
             newest = rows.agg(F.max("timestamp")).first()[0]
             latest = sent.groupBy("message").agg(F.max("timestamp").alias("last"))
-            state.write(latest, batch_id, keep=F.col("last") >= F.lit(newest) - retry_time)
+            # Later records can't be retries of messages that are older than this.
+            fresh = F.col("last") >= F.lit(newest) - retry_time
+            state.write(latest.filter(fresh), batch_id, keep=fresh)
         finally:
             rows.unpersist()
 
@@ -165,7 +167,7 @@ def retry_filter_job(
 def kafka_retry_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each message once, without what producers sent again within ten minutes."""
     folder = run_folder(spark, "kafka-retries")
-    records = stream_table(spark, data_dir, "kafka_records", max_files_per_trigger=1)
+    records = stream_table_in_order(spark, data_dir, "kafka_records", KAFKA_ORDER)
     drain(retry_filter_job(records, f"{folder}/out", f"{folder}/checkpoint", trigger=None))
     schema = T.StructType.fromDDL(MESSAGE_SCHEMA)
     return read_batch_folders(spark, f"{folder}/out", schema).drop("batch")
