@@ -98,7 +98,7 @@ def kafka_ingest_job(
 
 def kafka_sensor_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed readings of every valid record: topic, partition, offset, id, ts, vc."""
-    records = stream_table(spark, data_dir, "kafka_records", max_files_per_trigger=1)
+    records = stream_table(spark, data_dir, "kafka_records", BATCH_BYTES)
     folder = run_folder(spark, "kafka-ingest")
     drain(kafka_ingest_job(records, f"{folder}/readings", f"{folder}/quarantine", f"{folder}/checkpoint"))
     return read_batch_folders(spark, f"{folder}/readings", T.StructType(READING_FIELDS)).drop("batch")
@@ -109,7 +109,7 @@ def sensor_readings_from_kafka_keyed(spark: SparkSession, data_dir: str) -> Data
 
     ``agrees`` is null for records without a key.
     """
-    records = stream_table(spark, data_dir, "kafka_records", max_files_per_trigger=1)
+    records = stream_table(spark, data_dir, "kafka_records", BATCH_BYTES)
     folder = run_folder(spark, "kafka-keyed")
     drain(
         kafka_ingest_job(
@@ -201,7 +201,7 @@ def kafka_running_sum(spark: SparkSession, data_dir: str) -> DataFrame:
 def kafka_lines_hourly_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record values archived as text, one folder per UTC hour of broker time."""
     folder = run_folder(spark, "kafka-hourly")
-    records = stream_table(spark, data_dir, "kafka_records", max_files_per_trigger=1)
+    records = stream_table(spark, data_dir, "kafka_records", BATCH_BYTES)
     lines = records.filter(F.col("value").isNotNull()).select(
         utf8_text("value").alias("value"), hour_bucket("timestamp").alias("bucket")
     )
