@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tidewater.plans.live import level_jump_alerts
-from tidewater.plans.streams import count_window_tumbling_stream, sensor_running_sum_stream
+from tidewater.plans.streams import add_totals, count_window_tumbling_stream, sensor_running_sum_stream
 from tidewater.sources.tables import BATCH_BYTES, stream_table, stream_table_in_order
 from tidewater.streaming.runner import drain, start_for_each_batch
 
@@ -57,3 +57,11 @@ def test_jobs_take_rows_in_order_whatever_the_age_of_files(spark, base):
     windows = {(r.window_no, r.first_seq, r.last_seq) for r in count_window_tumbling_stream(spark, base).collect()}
     assert windows == {(n + 1, 5 * n, 5 * n + 4) for n in range(14)}
     assert {r.seq for r in level_jump_alerts(spark, base).collect()} == set(range(1, 70))
+
+
+def test_word_totals_are_not_broadcast(spark):
+    counts = spark.createDataFrame([("a", 2), ("b", 1)], "word string, n long")
+    totals = spark.createDataFrame([("a", 5)], "word string, total long")
+    found = add_totals(counts, totals)
+    assert {tuple(r) for r in found.collect()} == {("a", 2, 5), ("b", 1, 0)}
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
