@@ -24,8 +24,11 @@ BASE = 0x9E3779B97F4A7C15
 #: A word with the spaces before it; no piece reaches into the next one.
 WORDS = re.compile(r" *[^ ]+| +")
 
-#: Matrix cells that a search holds at once.
-CELLS = 1 << 21
+#: Longer words are cut before the search.  Shorter ones take less time whole.
+LONG_WORD = 64
+
+#: Matrix cells that a search holds at once; few enough for a processor's cache.
+CELLS = 1 << 19
 
 #: Bytes that a worker's remembered words may take before it starts afresh, and
 #: about what a word takes, by itself and for each character.
@@ -107,8 +110,6 @@ class PieceCoder:
         The parts' best pieces are the word's, and parts recur where long runs
         without a space don't.
         """
-        if len(word) <= self.longest:
-            return [word]
         across = np.zeros(len(word) + 1, np.int64)
         for k, (hit, _) in enumerate(self.matches(self.codes([word]), self.longest)):
             begins = np.flatnonzero(hit[0])
@@ -120,8 +121,8 @@ class PieceCoder:
     def split(self, text: str) -> list[str]:
         """The words of a text, long ones in parts."""
         words = WORDS.findall(f" {text}")
-        if max(map(len, words)) > self.longest:
-            return [part for word in words for part in self.parts(word)]
+        if max(map(len, words)) > LONG_WORD:
+            return [part for word in words for part in (self.parts(word) if len(word) > LONG_WORD else [word])]
         return words
 
     def search(self, words: list[str]) -> list[bytes]:
