@@ -4,11 +4,12 @@ import math
 
 from pyspark.sql import functions as F
 
+from tidewater import session
 from tidewater.operators.joins import hot_keys
 from tidewater.plans.joins import join_sides
 from tidewater.plans.kafka import KAFKA_ORDER, MESSAGE_SCHEMA, retry_filter_job
 from tidewater.plans.levels import compared_readings
-from tidewater.plans.reports import index_words
+from tidewater.plans.reports import index_words, text_search_index
 from tidewater.sinks.kafka import with_record_id
 from tidewater.sources.kafka import once_by_id
 from tidewater.streaming.runner import drain, start_to_files
@@ -38,6 +39,23 @@ def test_words_are_weighed_by_how_few_files_hold_them(spark):
     }
 
 
+def test_the_index_is_written_in_more_parts_for_more_text(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(session, "PART_BYTES", 100)
+    lines = [(i, f"f{i}", 1, f"w{i} flow " * 5) for i in range(40)]
+    spark.createDataFrame(lines, "line_id long, path string, line_no int, value string").write.parquet(f"{tmp_path}/text_lines.parquet")
+    keys = ["spark.sql.shuffle.partitions", "spark.sql.adaptive.enabled"]
+    before = [spark.conf.get(key) for key in keys]
+    try:
+        for key, value in zip(keys, ["2", "false"], strict=True):
+            spark.conf.set(key, value)
+        found = text_search_index(spark, str(tmp_path))
+        assert found.count() == 80 and len(found.inputFiles()) > 2
+        assert spark.conf.get(keys[0]) == "2"
+    finally:
+        for key, value in zip(keys, before, strict=True):
+            spark.conf.set(key, value)
+
+
 def test_messages_sent_again_pass_once(spark, tmp_path):
     """Also when the first and the second came in different runs."""
     minutes = [0, 5, 14, 25, 25, 26, 27, 28, 40]

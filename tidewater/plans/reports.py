@@ -10,7 +10,7 @@ from tidewater.functions.parsing import sensor_field_texts, strict_int, strict_l
 from tidewater.operators.words import tokenize
 from tidewater.plans.sensors import PARSED_LINES_SQL
 from tidewater.plans.words import TOKENS_SQL
-from tidewater.session import run_folder
+from tidewater.session import run_folder, small_shuffle_parts
 from tidewater.sources.tables import read_table
 
 # Expected-result SQL (DuckDB).
@@ -102,7 +102,13 @@ def index_words(lines: DataFrame) -> DataFrame:
 
 
 def text_search_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The search index of all text files, as a table."""
-    index, out = index_words(read_table(spark, data_dir, "text_lines")), run_folder(spark, "search-index")
-    index.write.parquet(out)
+    """The search index of all text files, as a table.
+
+    Counting words takes many times the memory of the shuffled text, so tasks get small parts.
+    """
+    lines = read_table(spark, data_dir, "text_lines")
+    index, out = index_words(lines), run_folder(spark, "search-index")
+    size = lines.agg(F.sum(F.octet_length("value"))).first()[0] or 0
+    with small_shuffle_parts(spark, size):
+        index.write.parquet(out)
     return spark.read.schema(index.schema).parquet(out)
