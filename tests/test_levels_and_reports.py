@@ -39,6 +39,17 @@ def test_words_are_weighed_by_how_few_files_hold_them(spark):
     }
 
 
+def test_words_of_files_are_counted_once_for_the_index(spark, capsys):
+    """Also with repeated lines, and lines without a path or text."""
+    lines = [("a", 1, "x x"), ("a", 1, "x x"), (None, 1, "x"), (None, None, "x"), ("b", None, None), ("b", None, "y")]
+    found = index_words(spark.createDataFrame(lines, "path string, line_no int, value string"))
+    assert {(r.path, r.word, r.cnt, r.first_line, r.files) for r in found.collect()} == {
+        ("a", "x", 2, 1, 2), (None, "x", 2, 1, 2), ("b", "y", 1, None, 1),
+    }
+    found.explain()
+    assert "posexplode" not in capsys.readouterr().out
+
+
 def test_the_index_is_written_in_more_parts_for_more_text(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(session, "PART_BYTES", 100)
     lines = [(i, f"f{i}", 1, f"w{i} flow " * 5) for i in range(40)]

text_search_index: count the words of each file once

Symptom: The index shuffled 500 MB and read 573 MB of shuffled data for 650,000 text lines (43 MB of Parquet).
Evidence: The plan split all lines into words twice, once for the index and once to count the files that hold a word, and each time it shuffled every pair of file and word (123 and 156 MB).
Fix: The words of each file are counted once and stored, and so is the number of files for each word. Spark knows the size of that table when it joins the two, and can split a word that most files hold among tasks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1159 -> 957 s, shuffle 6.20 -> 2.95 GB, spill 0.00 -> 0.00 GB, read 1.10 -> 2.27 GB, longest task 10 -> 16 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 5330 -> 4450 s, shuffle 40.24 -> 27.79 GB, spill 0.00 -> 0.00 GB, read 8.10 -> 13.18 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 638 -> 772 MB; with hot keys, at 1 GB of input CPU 1159 -> 970 s, shuffle 6.20 -> 2.95 GB, spill 0.00 -> 0.00 GB, read 1.10 -> 2.27 GB, longest task 10 -> 16 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -82,17 +82,29 @@ def feed_quality_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _written(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written to a new folder of this run and read back."""
+    out = run_folder(df.sparkSession, label)
+    df.write.parquet(out)
+    return df.sparkSession.read.schema(df.schema).parquet(out)
+
+
 def index_words(lines: DataFrame) -> DataFrame:
     """For each word, the files that hold it, and how telling it is there.
 
     ``lines`` has ``path, line_no, value``; a line that was read twice counts once.
     The weight is the word's count in the file times the logarithm of how rare files
     with it are.
+
+    The words of each file are needed twice, to count files and for the index, so they
+    are stored.  How many files hold a word is stored too: Spark then knows its size,
+    and can split a word that most files hold among tasks.
     """
     lines = lines.select("path", "line_no", "value").distinct()
     words = tokenize(lines, "value", keep=("path", "line_no")).filter("word != ''")
-    found = words.groupBy("path", "word").agg(F.count("*").alias("cnt"), F.min("line_no").alias("first_line"))
-    files = found.groupBy("word").agg(F.count("*").alias("files"))
+    counts = words.groupBy("path", "word").agg(F.count("*").alias("cnt"), F.min("line_no").alias("first_line"))
+    found = _written(counts, "words-of-files")
+    files = _written(found.groupBy("word").agg(F.count("*").alias("files")), "files-of-words")
     paths = lines.agg(F.count_distinct("path").alias("paths"))
     weight = F.col("cnt") * F.log(F.col("paths") / F.col("files"))
     # One row with the number of files goes to every task.
@@ -107,8 +119,6 @@ def text_search_index(spark: SparkSession, data_dir: str) -> DataFrame:
     Counting words takes many times the memory of the shuffled text, so tasks get small parts.
     """
     lines = read_table(spark, data_dir, "text_lines")
-    index, out = index_words(lines), run_folder(spark, "search-index")
     size = lines.agg(F.sum(F.octet_length("value"))).first()[0] or 0
     with small_shuffle_parts(spark, size):
-        index.write.parquet(out)
-    return spark.read.schema(index.schema).parquet(out)
+        return _written(index_words(lines), "search-index")
