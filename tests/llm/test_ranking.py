@@ -60,6 +60,17 @@ def test_equals_scoring_every_document(spark, monkeypatch, block, shard_words):
     assert {tuple(r) for r in got.collect()} == expected(docs, items)
 
 
+def test_terms_are_counted_character_by_character(spark):
+    """All of ASCII, letters beyond it, and rows without text, without terms or that come twice."""
+    texts = [*map(chr, range(128)), "".join(map(chr, range(1, 256))), "É日本 𝒳-ray", "a b", "a b", "", " .\n", None]
+    rows = spark.createDataFrame([(i % 9, text) for i, text in enumerate(texts)], "doc_id long, text string")
+    sizes = [len(terms(text)) for text in texts]
+    assert module.collection_size(rows) == (sum(n > 0 for n in sizes), sum(sizes))
+    assert module.collection_size(rows.limit(0)) == (0, 0)
+    # Java looks up listed characters in a table, but not ranges of them.
+    assert re.fullmatch(r"\[\^(\\x[0-7][0-9A-F])+\]\+", module.TERM)
+
+
 def test_long_texts_are_split_between_words(monkeypatch):
     monkeypatch.setattr(module, "PIECE", 7)
     text = "Aaaa bb, cccccccccccccccccc dd é-é".encode()

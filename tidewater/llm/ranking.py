op12_ranked_search: look up the characters between terms in a table

Symptom: Ranked search took 736 task seconds per GB of documents, a third of them to count terms before the index is built.
Evidence: The counting stage took 25 of about 74 task seconds on 0.1 GB, nearly all of it in Java's regular expressions. The pattern named ranges of characters, which Java tries one after the other for each character of a text.
Fix: The pattern lists the same characters one by one, so Java looks each up in a table. Terms, counts and scores stay the same.
Effect: at 0.6 GB of input CPU 968 -> 612 s, shuffle 0.80 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 1.75 -> 1.75 GB, longest task 46 -> 20 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 9114 -> 3320 s, shuffle 8.03 -> 8.03 GB, spill 0.00 -> 0.00 GB, read 17.73 -> 17.73 GB, longest task 144 -> 32 s, peak JVM execution memory of a task 252 -> 252 MB; with hot keys, at 0.6 GB of input CPU 518 -> 335 s, shuffle 0.32 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.55 GB, longest task 19 -> 9 s, peak JVM execution memory of a task 177 -> 177 MB.

@@ -33,8 +33,9 @@ from pyspark.sql import functions as F
 from tidewater.llm.tables import in_small_batches, stored
 from tidewater.session import shuffle_partitions
 
-#: Terms consist of letters, digits and everything beyond ASCII.
-TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+#: Terms consist of letters, digits and everything beyond ASCII.  The pattern lists all
+#: other characters one by one: Java looks those up at once, but tries range after range.
+TERM = "[^" + "".join(f"\\x{b:02X}" for b in range(128) if not chr(b).isalnum()) + "]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: For each byte, what it becomes: small letters, and spaces between terms.
 BYTES = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256)).lower()
