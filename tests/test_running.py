@@ -1,5 +1,7 @@
 import random
+from collections import Counter
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -11,7 +13,7 @@ from tidewater.operators.running import (
     running_reduce,
     running_sum,
 )
-from tidewater.operators.words import running_word_counts, tokenize, word_counts
+from tidewater.operators.words import common_words, running_word_counts, tokenize, word_counts
 
 READINGS = "seq long, id string, ts long, vc int"
 
@@ -88,6 +90,41 @@ def test_row_numbers_of_hot_key_across_buckets(spark):
         assert [rn for _, rn in rows] == list(range(1, len(rows) + 1))
 
 
+@pytest.mark.parametrize("hot", [None, [], ["hot"], ["hot", "cold", "absent"]])
+def test_only_keys_that_are_listed_as_hot_are_split(spark, hot):
+    """Rows without a key are left out, those without an order come first."""
+    keys = ["hot"] * 4 + ["cold"]
+    rows = [(i, keys[i % 5]) for i in range(200)] + [(None, "hot"), (None, "cold"), (3, None)]
+    df = spark.createDataFrame(rows, "o long, k string")
+    got = keyed_row_number(df, ["k"], ["o"], n_buckets=16, hot=hot)
+    # A row without an order is the first of its key, and counts for all that follow.
+    expected = {(o, k, 1 + sum(other == k for _, other in rows[: o + 1])) for o, k in rows[:200]}
+    expected |= {(None, "hot", 1), (None, "cold", 1)}
+    assert {(r.o, r.k, r.rn) for r in got.collect()} == expected
+
+
+def test_hot_keys_are_refused_where_all_keys_need_totals(spark):
+    df = spark.createDataFrame([(1, "a")], "o long, k string")
+    with pytest.raises(ValueError, match="hot keys"):
+        keyed_running(df, ["k"], ["o"], {"f": ("first", F.col("o"))}, hot=["a"])
+
+
+def test_rare_words_are_counted_whole(spark):
+    """Only totals of common words are shuffled, and repeated or empty words count like others."""
+    texts = ["flow flow", "", None, " flow", *(f"flow w{i}" for i in range(600))]
+    lines = spark.createDataFrame([(i, v) for i, v in enumerate(texts)], "line_id long, value string")
+    tokens = tokenize(lines, "value", keep=("line_id",))
+    assert common_words(tokens, 10) == ["flow"]
+    assert common_words(tokens.limit(0), 10) == []
+    counted, seen = running_word_counts(tokens), Counter()
+    expected = set()
+    for r in sorted(tokens.collect()):
+        seen[r.word] += 1
+        expected.add((r.line_id, r.pos, r.word, seen[r.word]))
+    assert {(r.line_id, r.pos, r.word, r.cnt) for r in counted.collect()} == expected
+    assert " IN (flow)" in counted._jdf.queryExecution().analyzed().toString()
+
+
 def test_word_counts_on_text_file(spark):
     lines = ["hello rain", "hello river", "hello lake", "hello tide", "hello c"]
     df = spark.createDataFrame([(i, v) for i, v in enumerate(lines)], "line_id long, value string")

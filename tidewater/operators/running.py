@@ -97,6 +97,7 @@ def keyed_running(
     include_current: bool = True,
     n_buckets: int | None = None,
     bounds: tuple | None = None,
+    hot: Sequence | None = None,
 ) -> DataFrame:
     """Add one running-aggregate column per entry of ``aggs``.
 
@@ -109,6 +110,11 @@ def keyed_running(
     ``bounds`` optionally gives a range covering ``order_value`` (see
     :func:`order_bounds`).
 
+    Every key is split into buckets unless ``hot`` lists those of a single key
+    column that need it, because they hold much of the data.  All others then
+    stay whole, and have no totals to carry.  Any list gives the same results;
+    ``"first"`` needs totals of all keys, so it takes none.
+
     Rows with a null key have no key and are left out.
     """
     for kind, _ in aggs.values():
@@ -116,6 +122,8 @@ def keyed_running(
             raise ValueError(f"unknown running aggregate {kind!r}")
     keys = list(keys)
     order = list(order)
+    if hot is not None and (len(keys) != 1 or any(kind == "first" for kind, _ in aggs.values())):
+        raise ValueError("hot keys need a single key column and no 'first'")
     if order_value is None:
         order_value = F.col(order[0])
     if n_buckets is None:
@@ -127,6 +135,11 @@ def keyed_running(
     base = with_range_bucket(df, _BUCKET, order_value, n_buckets, bounds)
     for name, (_, value) in aggs.items():
         base = base.withColumn(vals[name], value)
+    split = base
+    if hot is not None:
+        is_hot = F.col(keys[0]).isin(*hot)
+        split = base.filter(is_hot)
+        base = base.withColumn(_BUCKET, F.when(is_hot, F.col(_BUCKET)).otherwise(-1))
 
     # Step 2: running values inside each (key, bucket).
     last = Window.currentRow if include_current else -1
@@ -164,7 +177,7 @@ def keyed_running(
         else:
             fn = {"sum": F.sum, "count": F.count, "max": F.max, "min": F.min}[kind]
             total_exprs.append(fn(v).alias(f"__tot_{vals[name]}"))
-    totals = base.groupBy(*keys, _BUCKET).agg(*total_exprs)
+    totals = split.groupBy(*keys, _BUCKET).agg(*total_exprs)
     w_prev = Window.partitionBy(*keys).orderBy(_BUCKET)
     w_before = w_prev.rowsBetween(Window.unboundedPreceding, -1)
     w_upto = w_prev.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -229,6 +242,7 @@ def keyed_row_number(
     order_value: Column | None = None,
     n_buckets: int | None = None,
     bounds: tuple | None = None,
+    hot: Sequence | None = None,
 ) -> DataFrame:
     """``row_number()`` per key in ``order``, without a task per key."""
     return keyed_running(
@@ -239,6 +253,7 @@ def keyed_row_number(
         order_value=order_value,
         n_buckets=n_buckets,
         bounds=bounds,
+        hot=hot,
     )
 
 
